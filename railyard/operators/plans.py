@@ -188,10 +188,10 @@ def run_plan_scan(spark: SparkSession, tables_dir: str, run_ymd: str = "20260210
 # -------------------------------------------------- reference SQL (DuckDB) ---
 
 LATEST_PLAN_SQL = """
-SELECT run_ymd, trn_no, arg_max(src_seq, src_seq) AS src_seq,
-       arg_max(arvl_stn_nm, src_seq) AS arvl_stn_nm,
-       arg_max(trn_plan_dptre_dt, src_seq) AS trn_plan_dptre_dt,
-       arg_max(trn_plan_arvl_dt, src_seq) AS trn_plan_arvl_dt
+SELECT run_ymd, trn_no, arg_max_null(src_seq, src_seq) AS src_seq,
+       arg_max_null(arvl_stn_nm, src_seq) AS arvl_stn_nm,
+       arg_max_null(trn_plan_dptre_dt, src_seq) AS trn_plan_dptre_dt,
+       arg_max_null(trn_plan_arvl_dt, src_seq) AS trn_plan_arvl_dt
 FROM run_plans WHERE dptre_stn_nm = '한빛'
 GROUP BY run_ymd, trn_no
 """
@@ -228,8 +228,8 @@ HAVING count(*) >= 2
 
 OVERNIGHT_RUNS_SQL = f"""
 WITH runs AS (
-  SELECT run_ymd, trn_no, arg_max(trn_plan_dptre_dt, src_seq) AS dep,
-         arg_max(trn_plan_arvl_dt, src_seq) AS arr
+  SELECT run_ymd, trn_no, arg_max_null(trn_plan_dptre_dt, src_seq) AS dep,
+         arg_max_null(trn_plan_arvl_dt, src_seq) AS arr
   FROM run_plans GROUP BY run_ymd, trn_no),
 t AS (
   SELECT run_ymd, trn_no, {sql_feed_timestamp('dep')} AS dep_ts,

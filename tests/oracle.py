@@ -10,10 +10,8 @@ SPARK_TO_DUCK = {
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (bytes, bytearray)):
@@ -22,7 +20,20 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((v is None, str(type(v).__name__), str(v)) for v in row)
+    return tuple((v is None, type(v).__name__, f"{v:.4f}" if isinstance(v, float) else str(v))
+                 for v in row)
+
+
+def _same(g, e):
+    if len(g) != len(e):
+        return False
+    for a, b in zip(g, e):
+        if isinstance(a, float) and isinstance(b, (float, int)):
+            if not math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif a != b:
+            return False
+    return True
 
 
 def compare(df, con, sql, check_types=True):
@@ -39,5 +50,5 @@ def compare(df, con, sql, check_types=True):
     exp = sorted((tuple(_norm(v) for v in r) for r in rel.fetchall()), key=_key)
     assert len(got) == len(exp), (len(got), len(exp))
     for g, e in zip(got, exp):
-        assert g == e, (g, e)
+        assert _same(g, e), (g, e)
     return len(got)
