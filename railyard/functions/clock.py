@@ -137,3 +137,19 @@ def sql_clock_minute(e: str) -> str:
     m = f"try_cast(regexp_extract({e}, '{p}', 2) AS INTEGER)"
     return (f"(CASE WHEN regexp_matches(coalesce({e}, ''), '{p}') AND {h} <= 23 "
             f"AND {m} <= 59 THEN {h} * 60 + {m} END)")
+
+
+# ISO local timestamp text: date, 'T' or space, time, optional fraction.
+ISO_TS_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?$"
+
+
+def iso_timestamp(col) -> Column:
+    """ISO local timestamp text (optional fraction) as TIMESTAMP_NTZ, else null."""
+    c = _c(col)
+    p = ISO_TS_PATTERN
+    y, mo, d, h, mi, s = (_group(c, p, i) for i in range(1, 7))
+    frac = F.regexp_extract(c, p, 7)
+    sec = F.when(frac == "", s.cast("decimal(8,6)")).otherwise(
+        F.concat(s.cast("string"), frac).try_cast("decimal(8,6)"))
+    return F.when(c.rlike(p) & (s < 60),
+                  F.call_function("try_make_timestamp_ntz", y, mo, d, h, mi, sec))
