@@ -105,15 +105,9 @@ def trip_minutes(plan_dep, plan_arr) -> Column:
     return (arr_m - dep_m).cast("int")
 
 
-def trip_state(now, plan_dep, plan_arr) -> Column:
-    """Struct ``(status_code, status, progress_pct)`` of a run at ``now``."""
-    now = _c(now)
-    dep_m, _ = anchor_minutes(plan_dep, plan_arr)
-    d, a = countdown_minutes(now, plan_dep, plan_arr)
-    p = progress_pct(now, plan_dep, plan_arr)
+def _status_columns(known, d, a, p):
     td = d.cast("int")
     ta = a.cast("int")
-    known = dep_m.isNotNull()
     code = (F.when(~known, F.lit("unknown"))
             .when(d > 15, F.lit("waiting"))
             .when((d > 0) & (d <= 1), F.lit("closing"))
@@ -127,8 +121,47 @@ def trip_state(now, plan_dep, plan_arr) -> Column:
             .when((d <= 0) & (a > 0),
                   F.format_string(STATUS_RUNNING_FMT, p, duration_text(ta)))
             .otherwise(F.format_string(STATUS_ARRIVED_FMT, F.abs(a).cast("int"))))
-    return F.struct(code.alias("status_code"), text.alias("status"),
-                    p.alias("progress_pct"))
+    return code, text
+
+
+def trip_state(now, plan_dep, plan_arr) -> Column:
+    """Struct ``(status_code, status, progress_pct)`` of a run at ``now``.
+
+    One self-contained expression; for wide tables prefer ``with_trip_state``,
+    which computes the countdowns once as columns.
+    """
+    now = _c(now)
+    dep_m, _ = anchor_minutes(plan_dep, plan_arr)
+    d, a = countdown_minutes(now, plan_dep, plan_arr)
+    p = progress_pct(now, plan_dep, plan_arr)
+    code, text = _status_columns(dep_m.isNotNull(), d, a, p)
+    return F.struct(code.alias("status_code"), text.alias("status"), p.alias("progress_pct"))
+
+
+def with_trip_state(df, now, plan_dep, plan_arr):
+    """Add ``status_code``, ``status`` and ``progress_pct`` of each row at ``now``.
+
+    The anchors, countdowns and progress are staged as columns first, so the
+    six-way status choice reads them instead of repeating their arithmetic
+    in every branch (which keeps the generated code small).
+    """
+    now = _c(now)
+    dep_m, arr_m = anchor_minutes(plan_dep, plan_arr)
+    df = df.withColumns({"_dep_m": dep_m, "_arr_m": arr_m, "_now_us": _now_us(now)})
+    dm, am, nu = F.col("_dep_m").cast("bigint"), F.col("_arr_m").cast("bigint"), F.col("_now_us")
+    total = (am - dm) * _US_PER_MIN / 1e6 / 60
+    elapsed = (nu - dm * _US_PER_MIN) / 1e6 / 60
+    pct = F.greatest(F.lit(0.0), F.least(F.lit(100.0), F.bround((elapsed / total) * 100, 0)))
+    df = df.withColumns({
+        "_d": (dm * _US_PER_MIN - nu) / 1e6 / 60,
+        "_a": (am * _US_PER_MIN - nu) / 1e6 / 60,
+        "progress_pct": (F.when(F.col("_dep_m").isNull(), F.lit(0))
+                         .when(total > 0, pct.cast("int")).otherwise(F.lit(0))),
+    })
+    code, text = _status_columns(F.col("_dep_m").isNotNull(), F.col("_d"), F.col("_a"),
+                                 F.col("progress_pct"))
+    return (df.withColumns({"status_code": code, "status": text})
+            .drop("_dep_m", "_arr_m", "_now_us", "_d", "_a"))
 
 
 # ---------------------------------------------------------------- DuckDB ---

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from railyard.functions.clock import clock_minute, clock_text, sql_clock_minute, sql_clock_text
 from railyard.functions.records import (KIND_ESTIMATED, board_default, iso_text_col,
                                         service_local, shift_ymd, ymd)
-from railyard.functions.trip import trip_state, sql_trip_state
+from railyard.functions.trip import sql_trip_state, with_trip_state
 from railyard.operators.board import (board_top_n, departure_window, not_yet_arrived,
                                       plan_at_instants, poll_keys, tracked_train)
 from railyard.operators.plans import latest_plan
@@ -42,14 +42,13 @@ def departure_board(plans: DataFrame, instants: DataFrame, n: int = 5,
         "plan_dep": clock_text("trn_plan_dptre_dt", "--:--"),
         "plan_arr": clock_text("trn_plan_arvl_dt", "--:--"),
     })
-    state = trip_state("as_of", "plan_dep", "plan_arr")
+    rows = with_trip_state(rows, "as_of", "plan_dep", "plan_arr")
     return rows.select(
         "instant_id", F.col("board_pos").cast("int"), "src_seq",
         board_default("trn_no").alias("trn_no"),
         board_default("dptre_stn_nm").alias("dptre_stn_nm"),
         board_default("arvl_stn_nm").alias("arvl_stn_nm"),
-        "plan_dep", "plan_arr", state["status"].alias("status"),
-        state["progress_pct"].alias("progress_pct"),
+        "plan_dep", "plan_arr", "status", "progress_pct",
         F.lit(KIND_ESTIMATED).alias("data_type"),
         iso_text_col("as_of").alias("created_at"))
 

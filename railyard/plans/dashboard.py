@@ -17,7 +17,7 @@ from railyard.functions.records import shift_ymd, to_datetime
 from railyard.functions.trip import (anchor_timestamps, countdown_minutes, duration_text,
                                      progress_pct, sql_anchor_minutes, sql_countdowns,
                                      sql_duration_text, sql_progress, sql_trip_state,
-                                     trip_minutes, trip_state)
+                                     trip_minutes, with_trip_state)
 from railyard.operators.plans import DEFAULT_ORIGIN, latest_plan, with_clock_times
 from railyard.sources.tables import run_plans, stop_records
 
@@ -114,10 +114,8 @@ def trip_durations(plans: DataFrame) -> DataFrame:
 
 
 def trip_status(plans: DataFrame, now) -> DataFrame:
-    st = trip_state(_at(now), "plan_dep", "plan_arr")
-    return with_clock_times(plans).select("src_seq", st["status_code"].alias("status_code"),
-                                          st["status"].alias("status"),
-                                          st["progress_pct"].alias("progress_pct"))
+    rows = with_trip_state(with_clock_times(plans), _at(now), "plan_dep", "plan_arr")
+    return rows.select("src_seq", "status_code", "status", "progress_pct")
 
 
 # ------------------------------------------------------------ run functions ---

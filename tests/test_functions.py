@@ -114,3 +114,12 @@ def test_trip_status(spark):
 def test_duration_text(spark, m, text):
     df = spark.createDataFrame([(m,)], "m int")
     assert df.select(duration_text("m")).first()[0] == text
+
+
+def test_with_trip_state_matches_single_expression(spark):
+    from railyard.functions.trip import with_trip_state
+    rows = [(dt.datetime.combine(dt.date(2026, 2, 10), dt.time.fromisoformat(n)), d, a)
+            for n, d, a, _, _ in STATUS_CASES]
+    df = spark.createDataFrame(rows, "now timestamp_ntz, d string, a string")
+    got = with_trip_state(df, "now", "d", "a").select("progress_pct", "status").collect()
+    assert [tuple(r) for r in got] == [c[3:] for c in STATUS_CASES]
