@@ -40,40 +40,33 @@ def _group(col: Column, pattern: str, idx: int) -> Column:
     return F.regexp_extract(col, pattern, idx).try_cast("int")
 
 
-def _valid_parts(y, mo, d, h, mi, s) -> Column:
-    # try_make_timestamp_ntz rejects impossible dates; second 60 would roll
-    # over to the next minute, so it is excluded explicitly.
-    made = F.call_function("try_make_timestamp_ntz", y, mo, d, h, mi, s)
-    return made.isNotNull() & (s < 60)
+def _guarded_cast(c: Column, pattern: str) -> Column:
+    # The pattern fixes the accepted shape; Spark's native string-to-timestamp
+    # cast (unpadded fields, space or T, optional fraction) then reads it and
+    # rejects impossible dates and times.  Much cheaper than field extraction.
+    return F.when(c.rlike(pattern), c.try_cast("timestamp_ntz"))
+
+
+def _compact_as_iso(c: Column) -> Column:
+    return F.concat(F.substring(c, 1, 4), F.lit("-"), F.substring(c, 5, 2), F.lit("-"),
+                    F.substring(c, 7, 2), F.lit(" "), F.substring(c, 9, 2), F.lit(":"),
+                    F.substring(c, 11, 2), F.lit(":"), F.substring(c, 13, 2))
 
 
 def clock_text(col, default: str) -> Column:
     """``HH:mm`` of a planned or recorded time text, with the feed's fallback."""
     c = _c(col)
-    p = CLOCK_SOURCE_PATTERN
-    y, mo, d, h, mi, s = (_group(c, p, i) for i in range(1, 7))
-    strict = c.rlike(p) & _valid_parts(y, mo, d, h, mi, s)
+    strict = _guarded_cast(c, CLOCK_SOURCE_PATTERN)
     return (F.when(c.isNull() | (F.length(c) < 16), F.lit(default))
-            .when(strict, F.format_string("%02d:%02d", h, mi))
+            .when(strict.isNotNull(), F.date_format(strict, "HH:mm"))
             .otherwise(F.substring(c, 12, 5)))
 
 
 def feed_timestamp(col) -> Column:
     """Strict parse of a feed time text to TIMESTAMP_NTZ; null when unreadable."""
     c = _c(col)
-    p, q = FEED_TS_PATTERN, FEED_TS_COMPACT
-    y, mo, d, h, mi, s = (_group(c, p, i) for i in range(1, 7))
-    frac = F.regexp_extract(c, p, 7)
-    sec = F.when(frac == "", s.cast("decimal(8,6)")).otherwise(
-        F.concat(s.cast("string"), frac).try_cast("decimal(8,6)"))
-    long_form = F.when(
-        c.rlike(p) & (s < 60),
-        F.call_function("try_make_timestamp_ntz", y, mo, d, h, mi, sec))
-    cy, cmo, cd, ch, cmi, cs = (_group(c, q, i) for i in range(1, 7))
-    compact = F.when(
-        c.rlike(q) & (cs < 60),
-        F.call_function("try_make_timestamp_ntz", cy, cmo, cd, ch, cmi, cs))
-    return F.coalesce(long_form, compact)
+    compact = F.when(c.rlike(FEED_TS_COMPACT), _compact_as_iso(c).try_cast("timestamp_ntz"))
+    return F.coalesce(_guarded_cast(c, FEED_TS_PATTERN), compact)
 
 
 def feed_time_state(col) -> Column:
@@ -145,11 +138,4 @@ ISO_TS_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d{1,6}
 
 def iso_timestamp(col) -> Column:
     """ISO local timestamp text (optional fraction) as TIMESTAMP_NTZ, else null."""
-    c = _c(col)
-    p = ISO_TS_PATTERN
-    y, mo, d, h, mi, s = (_group(c, p, i) for i in range(1, 7))
-    frac = F.regexp_extract(c, p, 7)
-    sec = F.when(frac == "", s.cast("decimal(8,6)")).otherwise(
-        F.concat(s.cast("string"), frac).try_cast("decimal(8,6)"))
-    return F.when(c.rlike(p) & (s < 60),
-                  F.call_function("try_make_timestamp_ntz", y, mo, d, h, mi, sec))
+    return _guarded_cast(_c(col), ISO_TS_PATTERN)
