@@ -134,12 +134,32 @@ def quarantine_reason(messages: DataFrame) -> DataFrame:
     return m.withColumn("reason", reason).drop("_doc", "_k")
 
 
+def _rows_where(flagged: DataFrame, keep: Column) -> DataFrame:
+    # Selecting rows through a one-element generator instead of a filter: a
+    # filter on ``reason`` would be pushed below the projection with the
+    # JSON parse inlined into every field test, re-parsing each value dozens
+    # of times.
+    marker = F.explode(F.when(keep, F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>")))
+    return flagged.select("*", marker.alias("_keep")).drop("_keep")
+
+
 def bad_messages(messages: DataFrame) -> DataFrame:
-    return quarantine_reason(messages).where(F.col("reason").isNotNull())
+    """Messages that cannot be loaded faithfully, with the first reason."""
+    flagged = quarantine_reason(messages)
+    return _rows_where(flagged, F.col("reason").isNotNull())
 
 
 def good_messages(messages: DataFrame) -> DataFrame:
-    return quarantine_reason(messages).where(F.col("reason").isNull()).drop("reason")
+    """Messages safe to load downstream."""
+    flagged = quarantine_reason(messages)
+    return _rows_where(flagged, F.col("reason").isNull()).drop("reason")
+
+
+def write_quarantine(messages: DataFrame, path: str) -> None:
+    """Write bad messages with their raw value and reason to a quarantine table."""
+    (bad_messages(messages).select("msg_offset", "topic", "topic_partition", "broker_ts",
+                                   "value", "reason")
+     .write.mode("overwrite").partitionBy("topic").parquet(path))
 
 
 def message_lag(messages: DataFrame, threshold_s: float = 300.0) -> DataFrame:
