@@ -72,7 +72,8 @@ def page_items(pages: DataFrame, fields=("run_ymd", "trn_no")) -> DataFrame:
 
 
 def page_totals(pages: DataFrame) -> DataFrame:
-    """Per distinct page: item objects, ``totalCount`` (0 when absent or not a number) and message."""
+    """Per distinct page: item objects, ``totalCount`` (0 when absent or not a number),
+    the server message, and the parsed item array ``arr``."""
     parsed = parsed_pages(pages)
     n_items = F.size(F.filter("arr", lambda x: F.schema_of_variant(x).startswith("OBJECT")))
     total = F.coalesce(
@@ -81,11 +82,16 @@ def page_totals(pages: DataFrame) -> DataFrame:
     return parsed.select("request_id", "page_no", "endpoint", "run_ymd", "trn_no", "fetched_at",
                          "http_status", F.coalesce(n_items, F.lit(0)).cast("int").alias("items"),
                          total.alias("total_count"), msg.alias("result_msg"),
-                         F.col("doc").isNull().alias("unreadable"))
+                         F.col("doc").isNull().alias("unreadable"), "arr")
 
 
 def paging_state(pages: DataFrame, cap: int = PAGE_CAP) -> DataFrame:
-    """Every distinct page with ``kept`` and ``running_count`` under the paging rule."""
+    """Every distinct page with ``kept`` and ``running_count`` under the paging rule.
+
+    One window per ``request_id``.  The parsed item array rides along, so
+    ingest explodes the kept pages' items without parsing bodies again or
+    joining items back to pages; reports that do not need it prune it away.
+    """
     t = page_totals(pages)
     order = Window.partitionBy("request_id").orderBy("page_no")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
@@ -102,14 +108,14 @@ def paging_state(pages: DataFrame, cap: int = PAGE_CAP) -> DataFrame:
 
 def assemble_pages(pages: DataFrame, cap: int = PAGE_CAP) -> DataFrame:
     """The pages each fetch keeps, with items, running count and the page's total."""
-    s = paging_state(pages, cap)
+    s = paging_state(pages, cap).drop("arr")
     return s.where("kept").select("request_id", "page_no", "items",
                                   F.col("running_count").cast("bigint"), "total_count")
 
 
 def page_audit(pages: DataFrame, cap: int = PAGE_CAP) -> DataFrame:
     """Per fetch: pages landed and kept, rows against the server's total, and why it ended."""
-    s = paging_state(pages, cap)
+    s = paging_state(pages, cap).drop("arr")
     # The page after the last kept one decides how the fetch ended.
     kept = s.groupBy("request_id").agg(
         F.count_if("kept").cast("int").alias("pages_kept"),
@@ -135,41 +141,41 @@ def page_audit(pages: DataFrame, cap: int = PAGE_CAP) -> DataFrame:
         F.when(ended_empty, F.coalesce("next_msg", F.lit(UNKNOWN_MESSAGE))).alias("end_msg"))
 
 
-def _latest_fetch(s: DataFrame, key: list[str]) -> DataFrame:
+def _latest_fetch(kept: DataFrame, key: list[str]) -> DataFrame:
     """The one fetch per ``key`` whose page 1 landed last (ties: higher request_id),
     among fetches that kept at least one item."""
-    firsts = (s.where(F.col("kept"))
-              .groupBy("request_id", *key)
-              .agg(F.max(F.when(F.col("page_no") == 1, F.col("fetched_at"))).alias("p1")))
-    best = firsts.groupBy(*key).agg(F.max_by("request_id", F.struct("p1", "request_id"))
-                                    .alias("request_id"))
+    firsts = kept.where(F.col("page_no") == 1).select("request_id", "fetched_at", *key)
+    best = firsts.groupBy(*key).agg(
+        F.max_by("request_id", F.struct("fetched_at", "request_id")).alias("request_id"))
     return best.select("request_id")
 
 
+def _kept_items(pages: DataFrame, endpoint: str, key: list[str], fields, cap: int) -> DataFrame:
+    s = paging_state(pages.where(F.col("endpoint") == endpoint), cap)
+    kept = s.where("kept")
+    chosen = kept.join(_latest_fetch(kept, key), "request_id", "left_semi")
+    items = (chosen.select("request_id", "page_no", *key,
+                           F.posexplode("arr").alias("pos", "item"))
+             .where(F.schema_of_variant("item").startswith("OBJECT")))
+    return items.select("request_id", "page_no", *key,
+                        (F.col("pos") + 1).cast("int").alias("item_pos"),
+                        *[_item_text(f).alias(f"item_{f}") for f in fields])
+
+
 def plan_ingest(pages: DataFrame, cap: int = PAGE_CAP) -> DataFrame:
     """Typed timetable rows with feed order from the latest fetch of each service date."""
-    plan_pages = pages.where(F.col("endpoint") == ENDPOINT_PLAN)
-    s = paging_state(plan_pages, cap)
-    chosen = _latest_fetch(s, ["run_ymd"])
-    kept_pages = s.where("kept").select("request_id", "page_no").join(chosen, "request_id", "left_semi")
-    items = page_items(plan_pages, PLAN_ITEM_FIELDS).join(
-        kept_pages, ["request_id", "page_no"], "left_semi")
+    items = _kept_items(pages, ENDPOINT_PLAN, ["run_ymd"], PLAN_ITEM_FIELDS, cap)
     src_seq = ((F.col("page_no") - 1).cast("bigint") * FEED_STRIDE + F.col("item_pos"))
     return items.select("request_id", "page_no", "item_pos", src_seq.alias("src_seq"),
-                        *PLAN_ITEM_FIELDS)
+                        *[F.col(f"item_{f}").alias(f) for f in PLAN_ITEM_FIELDS])
 
 
 def stop_ingest(pages: DataFrame, cap: int = PAGE_CAP) -> DataFrame:
     """Typed stop rows with an explicit ``stop_seq`` from the latest fetch of each run."""
-    stop_pages = pages.where(F.col("endpoint") == ENDPOINT_STOPS)
-    s = paging_state(stop_pages, cap)
-    chosen = _latest_fetch(s, ["run_ymd", "trn_no"])
-    kept_pages = (s.where("kept").select("request_id", "page_no", "run_ymd", "trn_no")
-                  .join(chosen, "request_id", "left_semi"))
-    items = page_items(stop_pages, STOP_ITEM_FIELDS).join(kept_pages, ["request_id", "page_no"])
+    items = _kept_items(pages, ENDPOINT_STOPS, ["run_ymd", "trn_no"], STOP_ITEM_FIELDS, cap)
     w = Window.partitionBy("request_id").orderBy("page_no", "item_pos")
     return items.select("run_ymd", "trn_no", F.row_number().over(w).cast("int").alias("stop_seq"),
-                        *STOP_ITEM_FIELDS)
+                        *[F.col(f"item_{f}").alias(f) for f in STOP_ITEM_FIELDS])
 
 
 def quarantine_pages(pages: DataFrame) -> DataFrame:
