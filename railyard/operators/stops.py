@@ -63,27 +63,27 @@ def first_stops(stops: DataFrame, n: int = 5) -> DataFrame:
 def stop_order_check(stops: DataFrame) -> DataFrame:
     """Per run: records, unreadable times, and times going backwards along the listing.
 
-    Each record contributes its arrival then its departure.  Known events
-    (readable times) are compared with the previous known event of the run.
+    Each record contributes its arrival then its departure.  One window per
+    run carries the last readable time seen so far (``last`` ignoring nulls),
+    and one aggregate on the same partitioning counts, so the stop records
+    are shuffled once.
     """
     events = stops.select(
         *RUN_KEY, "stop_seq", "stop_rec_id",
         F.inline(F.array(
-            F.struct(F.lit(0).alias("ord"), F.col("trn_arvl_dt").alias("t")),
-            F.struct(F.lit(1).alias("ord"), F.col("trn_dptre_dt").alias("t")))))
+            F.struct(F.lit(0).alias("ord"), F.lit(1).alias("rec"),
+                     F.col("trn_arvl_dt").alias("t")),
+            F.struct(F.lit(1).alias("ord"), F.lit(0).alias("rec"),
+                     F.col("trn_dptre_dt").alias("t")))))
     events = events.withColumns({"state": feed_time_state("t"), "ts": feed_timestamp("t")})
-    known = events.where(F.col("ts").isNotNull())
-    w = Window.partitionBy(*RUN_KEY).orderBy("stop_seq", "stop_rec_id", "ord")
-    back = (known.withColumn("prev", F.lag("ts").over(w))
-            .groupBy(*RUN_KEY)
-            .agg(F.count_if(F.col("ts") < F.col("prev")).cast("int").alias("backwards")))
-    per_run = stops.groupBy(*RUN_KEY).agg(
-        F.count("*").cast("int").alias("n_records"),
-        (F.count_if(feed_time_state("trn_arvl_dt") == "bad")
-         + F.count_if(feed_time_state("trn_dptre_dt") == "bad")).cast("int").alias("bad_times"))
-    out = per_run.join(back, RUN_KEY, "left").fillna(0, ["backwards"])
-    return out.select(*RUN_KEY, "n_records", "bad_times", "backwards",
-                      ((F.col("bad_times") == 0) & (F.col("backwards") == 0)).alias("ok"))
+    w = (Window.partitionBy(*RUN_KEY).orderBy("stop_seq", "stop_rec_id", "ord")
+         .rowsBetween(Window.unboundedPreceding, -1))
+    events = events.withColumn("prev", F.last("ts", ignorenulls=True).over(w))
+    out = events.groupBy(*RUN_KEY).agg(
+        F.sum("rec").cast("int").alias("n_records"),
+        F.count_if(F.col("state") == "bad").cast("int").alias("bad_times"),
+        F.count_if(F.col("ts") < F.col("prev")).cast("int").alias("backwards"))
+    return out.withColumn("ok", (F.col("bad_times") == 0) & (F.col("backwards") == 0))
 
 
 def late_stop_report(stops: DataFrame) -> DataFrame:
@@ -144,17 +144,39 @@ def segment_run_times(stops: DataFrame) -> DataFrame:
 
 
 def station_headways(stops: DataFrame) -> DataFrame:
-    """Gaps between successive distinct departures at each station, per service date."""
+    """Gaps between successive distinct departures at each station, per service date.
+
+    A busy station-day would be one window partition, so each station-day is
+    split into hour buckets: gaps inside a bucket come from a window per
+    bucket, and the gap across each bucket edge from the bucket's first time
+    and the previous non-empty bucket's last time (a tiny table).  Every gap
+    between consecutive distinct departures is counted exactly once.
+    """
     deps = (stops.where(F.col("stn_nm").isNotNull())
             .select("stn_nm", "run_ymd", feed_timestamp("trn_dptre_dt").alias("ts"))
             .where(F.col("ts").isNotNull())
-            .distinct())
-    w = Window.partitionBy("stn_nm", "run_ymd").orderBy("ts")
-    gaps = deps.withColumn(
-        "gap", F.timestamp_diff("MICROSECOND", F.lag("ts").over(w), F.col("ts")) / 1e6 / 60)
-    return gaps.groupBy("stn_nm").agg(
-        F.count("*").alias("departures"), F.count("gap").alias("headways"),
-        F.avg("gap").alias("mean_headway_min"), F.max("gap").alias("max_headway_min"))
+            .withColumn("bucket", F.date_trunc("hour", F.col("ts").cast("timestamp")))
+            .dropDuplicates(["stn_nm", "run_ymd", "bucket", "ts"]))
+    day = ["stn_nm", "run_ymd"]
+    inner = Window.partitionBy(*day, "bucket").orderBy("ts")
+    inside = deps.select(
+        "stn_nm",
+        (F.timestamp_diff("MICROSECOND", F.lag("ts").over(inner), F.col("ts")) / 1e6 / 60)
+        .alias("gap"))
+    edges = deps.groupBy(*day, "bucket").agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"),
+                                             F.count("*").alias("n"))
+    across_w = Window.partitionBy(*day).orderBy("bucket")
+    across = edges.select(
+        "stn_nm",
+        (F.timestamp_diff("MICROSECOND", F.lag("hi").over(across_w), F.col("lo")) / 1e6 / 60)
+        .alias("gap"))
+    gaps = inside.unionByName(across).where(F.col("gap").isNotNull())
+    per_gap = gaps.groupBy("stn_nm").agg(
+        F.count("*").alias("headways"), F.avg("gap").alias("mean_headway_min"),
+        F.max("gap").alias("max_headway_min"))
+    counts = edges.groupBy("stn_nm").agg(F.sum("n").cast("bigint").alias("departures"))
+    return (counts.join(per_gap, "stn_nm", "left").fillna(0, ["headways"])
+            .select("stn_nm", "departures", "headways", "mean_headway_min", "max_headway_min"))
 
 
 def distinct_trains_approx(stops: DataFrame, lg_config_k: int = 14) -> DataFrame:
