@@ -57,3 +57,17 @@ def test_stop_run_quarantine_holds_only_bad_runs(spark):
     checked = J.quarantine_stop_runs(stop_records(spark, tables_dir("odd")), f"{root}/bad")
     bad = spark.read.parquet(f"{root}/bad")
     assert bad.count() == checked.where(~F.col("ok")).count() > 0
+
+
+def test_end_to_end_serving_loads_every_message_once_with_unique_ids(spark):
+    from railyard.plans.serving import run_end_to_end_serving
+    from railyard.sources.pages import run_plan_ingest
+    from railyard.sources.tables import topic_messages
+    d = tables_dir("sf0.01")
+    served = run_end_to_end_serving(spark, d)
+    assert served.select("table", "id").distinct().count() == served.count()
+    by_table = {r["table"]: r["count"] for r in served.groupBy("table").count().collect()}
+    assert by_table["train_schedule"] == run_plan_ingest(spark, d).count()
+    msgs = topic_messages(spark, d)
+    assert by_table["train_realtime"] == msgs.where(F.col("topic") == "train-realtime").count()
+    assert by_table["train_delay"] == msgs.where(F.col("topic") == "train-delay").count()
