@@ -76,8 +76,14 @@ def page_totals(pages: DataFrame) -> DataFrame:
     the server message, and the parsed item array ``arr``."""
     parsed = parsed_pages(pages)
     n_items = F.size(F.filter("arr", lambda x: F.schema_of_variant(x).startswith("OBJECT")))
+    tv = F.try_variant_get("doc", "$.response.body.totalCount", "variant")
+    tkind = F.schema_of_variant(tv)
+    # A JSON integer, or a string holding one; anything else counts as 0.
     total = F.coalesce(
-        F.try_variant_get("doc", "$.response.body.totalCount", "bigint"), F.lit(0)).cast("bigint")
+        F.when(tkind.isin("TINYINT", "SMALLINT", "INT", "BIGINT"),
+               F.try_variant_get(tv, "$", "bigint"))
+        .when(tkind == "STRING", F.try_variant_get(tv, "$", "string").try_cast("bigint")),
+        F.lit(0)).cast("bigint")
     msg = F.try_variant_get("doc", "$.response.header.resultMsg", "string")
     return parsed.select("request_id", "page_no", "endpoint", "run_ymd", "trn_no", "fetched_at",
                          "http_status", F.coalesce(n_items, F.lit(0)).cast("int").alias("items"),
