@@ -58,7 +58,7 @@ def clock_text(col, default: str) -> Column:
     c = _c(col)
     strict = _guarded_cast(c, CLOCK_SOURCE_PATTERN)
     return (F.when(c.isNull() | (F.length(c) < 16), F.lit(default))
-            .when(strict.isNotNull(), F.date_format(strict, "HH:mm"))
+            .when(strict.isNotNull(), hm_of(strict))
             .otherwise(F.substring(c, 12, 5)))
 
 
@@ -86,8 +86,9 @@ def clock_minute(col) -> Column:
 
 
 def hm_of(ts_col) -> Column:
-    """``HH:mm`` of a timestamp column."""
-    return F.date_format(_c(ts_col), "HH:mm")
+    """``HH:mm`` of a zone-less timestamp column, from its own fields."""
+    ts = _c(ts_col)
+    return F.format_string("%02d:%02d", F.hour(ts), F.minute(ts))
 
 
 # ---------------------------------------------------------------- DuckDB ---

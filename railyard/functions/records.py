@@ -36,8 +36,15 @@ def iso_text(stamp) -> str:
 
 
 def iso_text_col(ts_col) -> Column:
-    """ISO text of a timestamp column, in the same form as ``iso_text``."""
-    return F.date_format(_c(ts_col), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    """ISO text of a zone-less timestamp column, in the same form as ``iso_text``.
+
+    Built from the timestamp's own fields, so the session time zone never
+    enters (formatting would round-trip through it).
+    """
+    ts = _c(ts_col)
+    micros = F.timestamp_diff("MICROSECOND", ts.cast("date").cast("timestamp_ntz"), ts) % 1_000_000
+    return F.format_string("%04d-%02d-%02dT%02d:%02d:%02d.%06d", F.year(ts), F.month(ts),
+                           F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.second(ts), micros)
 
 
 def stamp_col(stamp=None) -> Column:
@@ -65,8 +72,9 @@ def service_local(ts_col, source_zone: str | None = None,
 
 
 def ymd(date_col) -> Column:
-    """``yyyyMMdd`` text of a date or timestamp."""
-    return F.date_format(_c(date_col), "yyyyMMdd")
+    """``yyyyMMdd`` text of a date or zone-less timestamp, from its own fields."""
+    d = _c(date_col)
+    return F.format_string("%04d%02d%02d", F.year(d), F.month(d), F.dayofmonth(d))
 
 
 def ymd_to_date(ymd_col) -> Column:

@@ -123,3 +123,18 @@ def test_with_trip_state_matches_single_expression(spark):
     df = spark.createDataFrame(rows, "now timestamp_ntz, d string, a string")
     got = with_trip_state(df, "now", "d", "a").select("progress_pct", "status").collect()
     assert [tuple(r) for r in got] == [c[3:] for c in STATUS_CASES]
+
+
+def test_wall_time_text_ignores_session_zone(spark):
+    """A wall time inside a DST gap of the session zone keeps its text."""
+    from railyard.functions.clock import hm_of
+    from railyard.functions.records import iso_text_col, ymd
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(dt.datetime(2026, 3, 8, 2, 30, 5, 120),
+                                     "2026-03-08 02:30:00.0")], "ts timestamp_ntz, t string")
+        r = df.select(hm_of("ts"), ymd("ts"), iso_text_col("ts"), clock_text("t", "--:--")).first()
+        assert tuple(r) == ("02:30", "20260308", "2026-03-08T02:30:05.000120", "02:30")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
