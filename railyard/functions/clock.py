@@ -13,7 +13,7 @@ The feeds carry instants as zone-less text that is usually
 
 Every reading is a native Spark expression (no Python UDF), so it stays
 inside whole-stage code generation.  Each helper also has a DuckDB SQL
-fragment of the same rule (``sql_*``), used by the reference queries that
+fragment of the same rule (``sql_*``), used by the DuckDB check queries that
 test the Spark jobs.
 """
 

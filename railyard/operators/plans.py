@@ -185,7 +185,7 @@ def run_plan_scan(spark: SparkSession, tables_dir: str, run_ymd: str = "20260210
     return plan_scan(run_plans(spark, tables_dir), run_ymd)
 
 
-# -------------------------------------------------- reference SQL (DuckDB) ---
+# ------------------------------------------- expected results as DuckDB SQL ---
 
 LATEST_PLAN_SQL = """
 SELECT run_ymd, trn_no, arg_max_null(src_seq, src_seq) AS src_seq,

@@ -237,7 +237,7 @@ def run_distinct_trains_approx(spark: SparkSession, tables_dir: str) -> DataFram
     return distinct_trains_approx(stop_records(spark, tables_dir))
 
 
-# -------------------------------------------------- reference SQL (DuckDB) ---
+# ------------------------------------------- expected results as DuckDB SQL ---
 
 STOP_SCAN_SQL = """
 SELECT stop_rec_id, run_ymd, trn_no,

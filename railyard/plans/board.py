@@ -163,7 +163,7 @@ def run_service_dates(spark: SparkSession, tables_dir: str, source_zone: str | N
     return service_dates(board_instants(spark, tables_dir), source_zone)
 
 
-# -------------------------------------------------- reference SQL (DuckDB) ---
+# ------------------------------------------- expected results as DuckDB SQL ---
 
 _PAIRS = """
 pairs AS (

@@ -168,7 +168,7 @@ def run_trip_status(spark: SparkSession, tables_dir: str, now=REPORT_NOW) -> Dat
     return trip_status(run_plans(spark, tables_dir), now)
 
 
-# -------------------------------------------------- reference SQL (DuckDB) ---
+# ------------------------------------------- expected results as DuckDB SQL ---
 
 _LATEST_ANY = """
 runs AS (

@@ -205,7 +205,7 @@ def run_delay_quantiles_approx(spark: SparkSession, tables_dir: str, origin: str
     return delay_quantiles_approx(_delays(spark, tables_dir, origin))
 
 
-# -------------------------------------------------- reference SQL (DuckDB) ---
+# ------------------------------------------- expected results as DuckDB SQL ---
 
 # The delay rows for the hub as a DuckDB CTE named ``delays``.
 DELAY_ROWS_CTE = f"""

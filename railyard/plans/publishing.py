@@ -218,7 +218,7 @@ def run_delay_backfill(spark: SparkSession, tables_dir: str, origin: str = DEFAU
     return read_delay_table(spark, f"{root}/train_delay")
 
 
-# -------------------------------------------------- reference SQL (DuckDB) ---
+# ------------------------------------------- expected results as DuckDB SQL ---
 
 UNPUBLISHED_DATES_SQL = """
 WITH d AS (SELECT DISTINCT run_ymd FROM run_plans),

@@ -252,7 +252,7 @@ def run_topic_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("run_ymd", "trn_no", to_message(rows, DELAY_COLUMNS).alias("value"))
 
 
-# -------------------------------------------------- reference SQL (DuckDB) ---
+# ------------------------------------------- expected results as DuckDB SQL ---
 
 def _sql_doc(v: str = "value") -> str:
     text = f"try(decode({v}))"

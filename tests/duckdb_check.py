@@ -1,4 +1,4 @@
-"""Comparison of a Spark result with a DuckDB reference query."""
+"""Comparison of a Spark result with a DuckDB query stating the expected rows."""
 
 import datetime as dt
 import math

@@ -2,7 +2,7 @@ import pytest
 
 from railyard.plans import board as B
 from tests.conftest import tables_dir
-from tests.oracle import compare
+from tests.duckdb_check import compare
 
 CASES = [
     (B.run_plan_at_instants, B.PLAN_AT_INSTANTS_SQL),
@@ -19,5 +19,5 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, duck_for, scale, fn, sql):
+def test_matches_duckdb_sql(spark, duck_for, scale, fn, sql):
     compare(fn(spark, tables_dir(scale)), duck_for(scale), sql)

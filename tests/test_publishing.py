@@ -8,7 +8,7 @@ from railyard.plans.delay import run_delay_analysis
 from railyard.session import work_dir
 from railyard.sources.tables import publish_ledger, run_plans, stop_records
 from tests.conftest import tables_dir
-from tests.oracle import compare
+from tests.duckdb_check import compare
 
 CASES = [
     (P.run_unpublished_dates, P.UNPUBLISHED_DATES_SQL),
@@ -22,7 +22,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, duck_for, scale, fn, sql):
+def test_matches_duckdb_sql(spark, duck_for, scale, fn, sql):
     compare(fn(spark, tables_dir(scale)), duck_for(scale), sql)
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from railyard.sources import topics as T
 from tests.conftest import tables_dir
-from tests.oracle import compare
+from tests.duckdb_check import compare
 
 CASES = [
     (T.run_decode_messages, T.DECODE_MESSAGES_SQL),
@@ -18,12 +18,12 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, duck_for, scale, fn, sql):
+def test_matches_duckdb_sql(spark, duck_for, scale, fn, sql):
     compare(fn(spark, tables_dir(scale)), duck_for(scale), sql)
 
 
 @pytest.mark.parametrize("topic", T.TOPICS)
-def test_decode_matches_reference_sql(spark, duck_for, topic):
+def test_decode_matches_duckdb_sql(spark, duck_for, topic):
     from railyard.sources.tables import topic_messages
     df = T.decode(topic_messages(spark, tables_dir("odd")), topic)
     compare(df, duck_for("odd"), T.sql_decode(topic))
