@@ -72,6 +72,23 @@ def unmatched_runs(plans: DataFrame, stops: DataFrame) -> DataFrame:
                     F.coalesce("p_rows", "s_rows").alias("rows"))
 
 
+def run_coverage(plans: DataFrame, stops: DataFrame) -> DataFrame:
+    """Per service date: planned runs, recorded runs, and how many of each are matched.
+
+    One full outer join of per-run presence flags (each side pre-aggregated to
+    one row per run), then one grouped count per date.
+    """
+    p = plans.select(*RUN_KEY).distinct().withColumn("planned", F.lit(1))
+    s = stops.select(*RUN_KEY).distinct().withColumn("recorded", F.lit(1))
+    j = p.join(s, RUN_KEY, "full_outer")
+    both = F.col("planned").isNotNull() & F.col("recorded").isNotNull()
+    return j.groupBy("run_ymd").agg(
+        F.count("planned").alias("planned_runs"), F.count("recorded").alias("recorded_runs"),
+        F.count_if(both).alias("matched_runs"),
+        F.count_if(F.col("recorded").isNull()).alias("plan_only"),
+        F.count_if(F.col("planned").isNull()).alias("stops_only"))
+
+
 def plan_actual_join(plans: DataFrame, stops: DataFrame, origin=DEFAULT_ORIGIN) -> DataFrame:
     """Each latest plan from ``origin`` paired with each of its stop records."""
     latest = latest_plan(plans, origin).select(*RUN_KEY, "src_seq")
@@ -140,6 +157,10 @@ def run_unmatched_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unmatched_runs(run_plans(spark, tables_dir), stop_records(spark, tables_dir))
 
 
+def run_run_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_coverage(run_plans(spark, tables_dir), stop_records(spark, tables_dir))
+
+
 def run_plan_actual_join(spark: SparkSession, tables_dir: str, origin: str = DEFAULT_ORIGIN) -> DataFrame:
     return plan_actual_join(run_plans(spark, tables_dir), stop_records(spark, tables_dir), origin)
 
@@ -268,3 +289,17 @@ TRIP_STATUS_SQL = f"""
 WITH {_CLOCKS}
 SELECT src_seq, {_ST[0]} AS status_code, {_ST[1]} AS status, {_ST[2]} AS progress_pct FROM c
 """
+
+RUN_COVERAGE_SQL = """
+WITH p AS (SELECT DISTINCT run_ymd, trn_no FROM run_plans),
+     s AS (SELECT DISTINCT run_ymd, trn_no FROM stop_records),
+     j AS (SELECT coalesce(p.run_ymd, s.run_ymd) AS run_ymd, p.trn_no IS NOT NULL AS planned,
+                  s.trn_no IS NOT NULL AS recorded
+           FROM p FULL OUTER JOIN s ON p.run_ymd = s.run_ymd AND p.trn_no = s.trn_no)
+SELECT run_ymd, count(*) FILTER (WHERE planned) AS planned_runs,
+       count(*) FILTER (WHERE recorded) AS recorded_runs,
+       count(*) FILTER (WHERE planned AND recorded) AS matched_runs,
+       count(*) FILTER (WHERE planned AND NOT recorded) AS plan_only,
+       count(*) FILTER (WHERE recorded AND NOT planned) AS stops_only
+FROM j GROUP BY run_ymd
+"""

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railyard.functions.clock import clock_minute, clock_text, sql_clock_minute, sql_clock_text
-from railyard.functions.delay import (delay_label, delay_minutes, sql_delay_label,
-                                      sql_delay_minutes)
+from railyard.functions.delay import (delay_code, delay_label, delay_minutes, sql_delay_code,
+                                      sql_delay_label, sql_delay_minutes)
 from railyard.functions.records import KIND_DELAY, delay_default, iso_text
 from railyard.operators.plans import DEFAULT_ORIGIN, latest_plan
 from railyard.operators.stops import run_endpoints
@@ -149,6 +149,14 @@ def station_delay_profile(delays: DataFrame) -> DataFrame:
         F.avg("arr_delay").alias("mean_arr_delay"))
 
 
+def arrival_band_mix(delays: DataFrame) -> DataFrame:
+    """Per date: analysed runs in each arrival delay band and their share of the date."""
+    per = (delays.withColumn("arr_band", delay_code("arr_delay"))
+           .groupBy("run_ymd", "arr_band").agg(F.count("*").alias("runs")))
+    day = Window.partitionBy("run_ymd")
+    return per.withColumn("share", F.col("runs") / F.sum("runs").over(day))
+
+
 def delay_quantiles_approx(delays: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate p50, p90 and p99 arrival delay per line (rank error <= n / accuracy)."""
     known = delays.where(F.col("arr_delay").isNotNull())
@@ -201,6 +209,10 @@ def run_station_delay_profile(spark: SparkSession, tables_dir: str, origin: str
     return station_delay_profile(_delays(spark, tables_dir, origin))
 
 
+def run_arrival_band_mix(spark: SparkSession, tables_dir: str, origin: str = DEFAULT_ORIGIN) -> DataFrame:
+    return arrival_band_mix(_delays(spark, tables_dir, origin))
+
+
 def run_delay_quantiles_approx(spark: SparkSession, tables_dir: str, origin: str = DEFAULT_ORIGIN) -> DataFrame:
     return delay_quantiles_approx(_delays(spark, tables_dir, origin))
 
@@ -298,3 +310,10 @@ SELECT arvl_stn_nm, CAST({sql_clock_minute('plan_dep')} // 60 AS INTEGER) AS hou
        count(arr_delay) AS arr_known, avg(arr_delay) AS mean_arr_delay
 FROM delays WHERE {sql_clock_minute('plan_dep')} IS NOT NULL GROUP BY ALL
 """
+
+ARRIVAL_BAND_MIX_SQL = f"""
+WITH {DELAY_ROWS_CTE}
+SELECT run_ymd, {sql_delay_code('arr_delay')} AS arr_band, count(*) AS runs,
+       count(*) / sum(count(*)) OVER (PARTITION BY run_ymd) AS share
+FROM delays GROUP BY run_ymd, arr_band
+"""

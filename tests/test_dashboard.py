@@ -5,6 +5,7 @@ from tests.conftest import tables_dir
 from tests.duckdb_check import compare
 
 CASES = [
+    (D.run_run_coverage, D.RUN_COVERAGE_SQL),
     (D.run_runs_per_day, D.RUNS_PER_DAY_SQL),
     (D.run_destination_share, D.DESTINATION_SHARE_SQL),
     (D.run_hourly_departures, D.HOURLY_DEPARTURES_SQL),

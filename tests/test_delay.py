@@ -7,6 +7,7 @@ from tests.conftest import tables_dir
 from tests.duckdb_check import compare
 
 CASES = [
+    (D.run_arrival_band_mix, D.ARRIVAL_BAND_MIX_SQL),
     (D.run_delay_analysis, D.DELAY_ANALYSIS_SQL),
     (D.run_on_time_rate, D.ON_TIME_RATE_SQL),
     (D.run_line_delay_trend, D.LINE_DELAY_TREND_SQL),
