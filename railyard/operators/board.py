@@ -13,7 +13,8 @@ runs.  The board selections avoid that fan-out:
   rows passing ``dep >= cutoff`` only if it is among the first ``n`` rows
   with the same departure text, so candidates are cut to ``n`` per
   (date, station, departure text) first; polls are reduced to their
-  distinct (date, station, cutoff) keys before the range join.
+  distinct (date, station, cutoff) keys, and each key meets only the first
+  ``n`` rows of later hours plus its own hour's candidates.
 * ``tracked_train``: the lowest ``src_seq`` with ``arr >= t`` is an as-of
   lookup; a running minimum over distinct arrival texts (descending) is
   unioned with the polls and read back with ``last(..., ignorenulls)``, so
@@ -65,22 +66,49 @@ def board_top_n(plans: DataFrame, instants: DataFrame, n: int = 5,
     """The first ``n`` rows by ``src_seq`` of each poll's departure window.
 
     Returns the poll columns, ``board_pos`` and the plan row.
+
+    Text order decides on the first two characters before the rest, so for a
+    cut-off in hour ``HH`` the rows at or after it are the rows whose
+    two-character prefix is greater than ``HH`` plus the rows with prefix
+    ``HH`` at or after the cut-off.  The first ``n`` of the former are
+    computed once per (date, station, hour); each distinct cut-off then
+    meets at most ``n`` of those and ``n`` rows per departure text of its own
+    hour, instead of the whole station-day.
     """
     dep = clock_text("trn_plan_dptre_dt", "99:99")
     cands = plans.withColumn("win_dep", dep)
     per_text = Window.partitionBy("run_ymd", "dptre_stn_nm", "win_dep").orderBy("src_seq")
     cands = (cands.withColumn("_r", F.row_number().over(per_text))
-             .where(F.col("_r") <= n).drop("_r"))
+             .where(F.col("_r") <= n).drop("_r")
+             .withColumn("prefix", F.substring("win_dep", 1, 2)))
     polls = poll_keys(instants).withColumn(
         "cutoff", hm_of(F.col("as_of") - F.make_dt_interval(mins=F.lit(lookback_min))))
-    keys = polls.select("poll_ymd", "station_nm", "cutoff").distinct()
-    cond = [cands.run_ymd == keys.poll_ymd, cands.dptre_stn_nm == keys.station_nm,
-            cands.win_dep >= keys.cutoff]
+    keys = (polls.select("poll_ymd", "station_nm", "cutoff").distinct()
+            .withColumn("hour", F.substring("cutoff", 1, 2)))
+
+    # First n rows of each (date, station, prefix), then, per key hour, the
+    # first n of all prefixes above it.
+    per_prefix = Window.partitionBy("run_ymd", "dptre_stn_nm", "prefix").orderBy("src_seq")
+    prefix_top = (cands.withColumn("_r", F.row_number().over(per_prefix))
+                  .where(F.col("_r") <= n).drop("_r"))
+    hours = keys.select("poll_ymd", "station_nm", "hour").distinct()
+    above = hours.join(prefix_top, [hours.poll_ymd == prefix_top.run_ymd,
+                                    hours.station_nm == prefix_top.dptre_stn_nm,
+                                    prefix_top.prefix > hours.hour], "inner")
+    per_hour = Window.partitionBy("poll_ymd", "station_nm", "hour").orderBy("src_seq")
+    above = (above.withColumn("_r", F.row_number().over(per_hour))
+             .where(F.col("_r") <= n).drop("_r"))
+    from_above = keys.join(above, ["poll_ymd", "station_nm", "hour"], "inner")
+
+    same_hour = keys.join(cands, [keys.poll_ymd == cands.run_ymd,
+                                  keys.station_nm == cands.dptre_stn_nm,
+                                  keys.hour == cands.prefix,
+                                  cands.win_dep >= keys.cutoff], "inner")
+    both = from_above.unionByName(same_hour)
     per_key = Window.partitionBy("poll_ymd", "station_nm", "cutoff").orderBy("src_seq")
-    boards = (keys.join(cands, cond, "inner")
-              .withColumn("board_pos", F.row_number().over(per_key))
+    boards = (both.withColumn("board_pos", F.row_number().over(per_key))
               .where(F.col("board_pos") <= n)
-              .drop("win_dep"))
+              .drop("win_dep", "prefix", "hour"))
     return polls.join(boards, ["poll_ymd", "station_nm", "cutoff"], "inner")
 
 
