@@ -14,6 +14,15 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Shuffle partitions are sized at run time from this target, so one
+    # setting of spark.sql.shuffle.partitions (high, e.g. 4x the cores) serves
+    # small and very large inputs alike.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Small filtered sides (e.g. one station's plans) are broadcast only when
+    # their measured size at run time is under the threshold.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    # Selective plan-side filters can prune the stop-record scan at run time.
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.ui.enabled": "false",
 }
