@@ -7,16 +7,15 @@ and the clock, since recorded times arrive only the next morning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railyard.functions.clock import clock_minute, clock_text, sql_clock_minute, sql_clock_text
 from railyard.functions.records import (KIND_ESTIMATED, board_default, iso_text_col,
-                                        service_local, shift_ymd, ymd)
+                                        service_local, ymd)
 from railyard.functions.trip import sql_trip_state, with_trip_state
 from railyard.operators.board import (board_top_n, departure_window, not_yet_arrived,
-                                      plan_at_instants, poll_keys, tracked_train)
-from railyard.operators.plans import latest_plan
+                                      plan_at_instants, tracked_train)
 from railyard.operators.stops import first_stops
 from railyard.sources.tables import board_instants, run_plans, stop_records
 

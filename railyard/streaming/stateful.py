@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from railyard.functions.clock import iso_timestamp
+from railyard.functions.records import ymd
 from railyard.plans.board import BOARD_COLUMNS, departure_board
 from railyard.session import work_dir
 from railyard.sources.tables import run_plans
@@ -162,9 +163,20 @@ def run_delay_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merged_delay_table(ups)
 
 
+def board_batch(plans: DataFrame):
+    """``foreachBatch`` transform: the departure board of one batch of poll instants.
+
+    The batch's service dates (a handful per trigger) become a literal filter
+    that reaches the timetable scan, so a batch reads only its own days.
+    """
+    def transform(batch: DataFrame, _batch_id: int) -> DataFrame:
+        dates = [r[0] for r in batch.select(ymd("as_of")).distinct().collect()]
+        return departure_board(plans.where(F.col("run_ymd").isin(dates)), batch)
+    return transform
+
+
 def run_stream_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "stream_board")
     plans = run_plans(spark, tables_dir)
-    _run_batches(instant_stream(spark, tables_dir), root,
-                 lambda b, _: departure_board(plans, b))
+    _run_batches(instant_stream(spark, tables_dir), root, board_batch(plans))
     return read_batches(spark, f"{root}/table").select(*BOARD_COLUMNS)

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from railyard.functions.clock import clock_text, feed_time_state, feed_timestamp
 from railyard.functions.delay import delay_code, delay_label, delay_minutes

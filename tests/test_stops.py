@@ -1,4 +1,3 @@
-import duckdb
 import pytest
 
 from railyard.operators import stops as S

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from railyard.plans import board as B
 from railyard.plans import increments as N
 from railyard.sources import topics as T
-from railyard.sources.tables import board_instants, run_plans, stop_records, topic_messages
+from railyard.sources.tables import stop_records, topic_messages
 from railyard.streaming import ingest as I
 from railyard.streaming import stateful as S
 from railyard.streaming.sources import topic_stream
