@@ -175,7 +175,9 @@ def station_headways(stops: DataFrame) -> DataFrame:
         F.count("*").alias("headways"), F.avg("gap").alias("mean_headway_min"),
         F.max("gap").alias("max_headway_min"))
     counts = edges.groupBy("stn_nm").agg(F.sum("n").cast("bigint").alias("departures"))
-    return (counts.join(per_gap, "stn_nm", "left").fillna(0, ["headways"])
+    stations = stops.where(F.col("stn_nm").isNotNull()).select("stn_nm").distinct()
+    return (stations.join(counts, "stn_nm", "left").join(per_gap, "stn_nm", "left")
+            .fillna(0, ["departures", "headways"])
             .select("stn_nm", "departures", "headways", "mean_headway_min", "max_headway_min"))
 
 
@@ -330,7 +332,8 @@ WITH d AS (
 g AS (
   SELECT stn_nm, (epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY stn_nm, run_ymd ORDER BY ts))) / 1e6 / 60 AS gap
   FROM d WHERE ts IS NOT NULL)
-SELECT stn_nm, count(*) AS departures, count(gap) AS headways, avg(gap) AS mean_headway_min,
+SELECT st.stn_nm, count(g.stn_nm) AS departures, count(gap) AS headways, avg(gap) AS mean_headway_min,
        max(gap) AS max_headway_min
-FROM g GROUP BY stn_nm
+FROM (SELECT DISTINCT stn_nm FROM stop_records WHERE stn_nm IS NOT NULL) st
+LEFT JOIN g ON g.stn_nm = st.stn_nm GROUP BY st.stn_nm
 """
