@@ -71,3 +71,16 @@ def test_end_to_end_serving_loads_every_message_once_with_unique_ids(spark):
     msgs = topic_messages(spark, d)
     assert by_table["train_realtime"] == msgs.where(F.col("topic") == "train-realtime").count()
     assert by_table["train_delay"] == msgs.where(F.col("topic") == "train-delay").count()
+
+
+def test_plan_ingest_job_rerun_leaves_same_table(spark):
+    from railyard.sources.pages import plan_ingest
+    root = work_dir(spark, "test-plan-ingest")
+    pages = landed_pages(spark, tables_dir("sf0.1"))
+    for _ in range(2):
+        J.run_plan_ingest_job(pages, f"{root}/plans", f"{root}/q")
+    t = spark.read.schema("request_id bigint, page_no int, item_pos int, src_seq bigint, "
+                          "trn_no string, dptre_stn_cd string, dptre_stn_nm string, "
+                          "arvl_stn_cd string, arvl_stn_nm string, trn_plan_dptre_dt string, "
+                          "trn_plan_arvl_dt string, run_ymd string").parquet(f"{root}/plans")
+    assert t.count() == plan_ingest(pages).count() > 0
