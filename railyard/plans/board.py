@@ -10,13 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railyard.functions.clock import clock_minute, clock_text, sql_clock_minute, sql_clock_text
+from railyard.functions.clock import (clock_minute, clock_text, feed_timestamp, sql_clock_minute,
+                                      sql_clock_text, sql_feed_timestamp)
+from railyard.functions.delay import delay_minutes, sql_delay_minutes
 from railyard.functions.records import (KIND_ESTIMATED, board_default, iso_text_col,
                                         service_local, ymd)
 from railyard.functions.trip import sql_trip_state, with_trip_state
 from railyard.operators.board import (board_top_n, departure_window, not_yet_arrived,
                                       plan_at_instants, tracked_train)
-from railyard.operators.stops import first_stops
+from railyard.operators.stops import first_stops, run_endpoints
 from railyard.sources.tables import board_instants, run_plans, stop_records
 
 # Placeholders of the train trace: unknown train, unknown origin or
@@ -52,6 +54,33 @@ def departure_board(plans: DataFrame, instants: DataFrame, n: int = 5,
         iso_text_col("as_of").alias("created_at"))
 
 
+def board_accuracy(plans: DataFrame, instants: DataFrame, stops: DataFrame, n: int = 5,
+                   lookback_min: int = 15) -> DataFrame:
+    """Each board row's estimated state against the departure recorded later.
+
+    The board estimates from the timetable and the clock only.  Once the
+    run's stops have landed, its first recorded departure shows whether the
+    train had really left at the poll instant: ``actual_departed`` is null
+    when the run has no readable recorded departure.
+    """
+    rows = board_top_n(plans, instants, n, lookback_min).withColumns({
+        "plan_dep": clock_text("trn_plan_dptre_dt", "--:--"),
+        "plan_arr": clock_text("trn_plan_arvl_dt", "--:--"),
+    })
+    rows = with_trip_state(rows, "as_of", "plan_dep", "plan_arr")
+    ends = run_endpoints(stops).select(F.col("run_ymd").alias("poll_ymd"), "trn_no", "first_dep")
+    j = rows.join(ends, ["poll_ymd", "trn_no"], "left")
+    real_ts = feed_timestamp("first_dep")
+    est = F.col("status_code").isin("running", "arrived")
+    actual = F.when(real_ts.isNotNull(), real_ts <= F.col("as_of"))
+    real_dep = clock_text("first_dep", "--:--")
+    return j.select(
+        "instant_id", F.col("board_pos").cast("int"), "src_seq", "trn_no", "plan_dep",
+        real_dep.alias("real_dep"), delay_minutes("plan_dep", real_dep).alias("dep_delay"),
+        "status_code", est.alias("est_departed"), actual.alias("actual_departed"),
+        (est == actual).alias("agrees"))
+
+
 def train_trace(plans: DataFrame, instants: DataFrame, stops: DataFrame, n: int = 5) -> DataFrame:
     """Per poll, the tracked train and its first ``n`` recorded stops on the previous day."""
     tracked = tracked_train(plans, instants).join(
@@ -154,6 +183,11 @@ def run_train_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     return train_trace(plans, instants, stop_records(spark, tables_dir))
 
 
+def run_board_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    plans, instants = _tables(spark, tables_dir)
+    return board_accuracy(plans, instants, stop_records(spark, tables_dir))
+
+
 def run_live_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live_board(*_tables(spark, tables_dir))
 
@@ -267,3 +301,21 @@ SELECT instant_id,
        strftime(CAST(timezone('Asia/Seoul', timezone('UTC', as_of)) AS DATE) - 1, '%Y%m%d') AS yesterday
 FROM board_instants
 """
+
+BOARD_ACCURACY_SQL = f"""
+WITH {_BOARD},
+c AS (SELECT *, {sql_clock_text('trn_plan_dptre_dt', '--:--')} AS plan_dep,
+             {sql_clock_text('trn_plan_arvl_dt', '--:--')} AS plan_arr FROM b WHERE board_pos <= 5),
+e AS (SELECT run_ymd, trn_no,
+             arg_min(trn_dptre_dt, (stop_seq, stop_rec_id)) FILTER (WHERE coalesce(trn_dptre_dt, '') <> '') AS first_dep
+      FROM stop_records GROUP BY run_ymd, trn_no),
+j AS (SELECT c.*, e.first_dep, {_STATE[0]} AS status_code FROM c
+      LEFT JOIN e ON e.run_ymd = c.run_ymd AND e.trn_no = c.trn_no),
+k AS (SELECT *, {sql_clock_text('first_dep', '--:--')} AS real_dep, {sql_feed_timestamp('first_dep')} AS real_ts,
+             status_code IN ('running', 'arrived') AS est FROM j)
+SELECT instant_id, board_pos, src_seq, trn_no, plan_dep, real_dep,
+       {sql_delay_minutes('plan_dep', 'real_dep')} AS dep_delay, status_code, est AS est_departed,
+       CASE WHEN real_ts IS NOT NULL THEN real_ts <= as_of END AS actual_departed,
+       est = (CASE WHEN real_ts IS NOT NULL THEN real_ts <= as_of END) AS agrees
+FROM k
+"""

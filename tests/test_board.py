@@ -5,6 +5,7 @@ from tests.conftest import tables_dir
 from tests.duckdb_check import compare
 
 CASES = [
+    (B.run_board_accuracy, B.BOARD_ACCURACY_SQL),
     (B.run_plan_at_instants, B.PLAN_AT_INSTANTS_SQL),
     (B.run_departure_window, B.DEPARTURE_WINDOW_SQL),
     (B.run_not_yet_arrived, B.NOT_YET_ARRIVED_SQL),
