@@ -84,3 +84,12 @@ def run_stop_feed_increment(spark: SparkSession, tables_dir: str) -> DataFrame:
         return current_stops(spark, f"{root}/stops").select(
             "stop_rec_id", "run_ymd", "trn_no", "stop_seq", "fetched_at")
     return stops.limit(0).select("stop_rec_id", "run_ymd", "trn_no", "stop_seq", "fetched_at")
+
+
+# ------------------------------------------- expected results as DuckDB SQL ---
+
+STOP_FEED_INCREMENT_SQL = """
+SELECT stop_rec_id, run_ymd, trn_no, stop_seq, fetched_at FROM (
+  SELECT *, max(fetched_at) OVER (PARTITION BY run_ymd, trn_no) AS latest FROM stop_records)
+WHERE fetched_at = latest
+"""

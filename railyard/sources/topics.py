@@ -344,3 +344,9 @@ STAMP_INGEST_TIME_SQL = f"""
 WITH d AS ({sql_decode(TOPIC_DELAY)})
 SELECT msg_offset, created_at AS producer_created_at, TIMESTAMP '2026-03-05 15:00:00' AS created_at FROM d
 """
+
+PROJECT_CONTRACT_SQL = f"""
+SELECT trn_no, dptre_stn_nm, arvl_stn_nm, plan_dep, plan_arr, status, progress_pct, data_type,
+       TIMESTAMP '2026-03-05 06:00:00' AS created_at
+FROM ({sql_decode(TOPIC_REALTIME)})
+"""

@@ -27,7 +27,8 @@ from railyard.functions.records import ymd
 from railyard.plans.board import BOARD_COLUMNS, departure_board
 from railyard.session import work_dir
 from railyard.sources.tables import run_plans
-from railyard.sources.topics import DELAY_FIELDS, TOPIC_DELAY, decode, typed_field, value_doc
+from railyard.sources.topics import (DELAY_FIELDS, TOPIC_DELAY, decode, sql_decode, typed_field,
+                                     value_doc)
 from railyard.streaming.sinks import BatchTableWriter, read_batches
 from railyard.streaming.sources import instant_stream, topic_stream
 
@@ -180,3 +181,36 @@ def run_stream_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     plans = run_plans(spark, tables_dir)
     _run_batches(instant_stream(spark, tables_dir), root, board_batch(plans))
     return read_batches(spark, f"{root}/table").select(*BOARD_COLUMNS)
+
+
+# ------------------------------------------- expected results as DuckDB SQL ---
+
+_DELAY_DECODED = sql_decode(TOPIC_DELAY, "msg_offset, broker_ts, value")
+
+STREAM_DELAY_DEDUP_SQL = f"""
+WITH d AS ({_DELAY_DECODED}),
+f AS (SELECT value, min(msg_offset) AS msg_offset FROM d GROUP BY value)
+SELECT d.msg_offset, d.broker_ts, d.run_ymd, d.trn_no, d.arr_delay FROM d JOIN f USING (msg_offset)
+"""
+
+STREAM_LINE_DELAY_SQL = f"""
+WITH d AS ({_DELAY_DECODED}),
+f AS (SELECT DISTINCT ON (value) * FROM d ORDER BY value, msg_offset)
+SELECT mrnt_nm, count(*) AS messages, count(arr_delay) AS arr_known,
+       count(*) FILTER (WHERE arr_delay > 0) AS arr_late, avg(arr_delay) AS mean_arr_delay
+FROM f GROUP BY mrnt_nm
+"""
+
+DELAY_UPSERT_SQL = f"""
+WITH d AS ({sql_decode(TOPIC_DELAY)}),
+t AS (SELECT *, CASE WHEN regexp_matches(coalesce(created_at, ''),
+                      '^\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,6}})?$')
+                      THEN try_cast(replace(created_at, 'T', ' ') AS TIMESTAMP) END AS created_ts
+      FROM d WHERE run_ymd IS NOT NULL AND trn_no IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY run_ymd, trn_no
+                                   ORDER BY created_ts IS NOT NULL DESC, created_ts DESC, msg_offset DESC) AS k
+      FROM t)
+SELECT run_ymd, trn_no, msg_offset, mrnt_nm, dptre_stn_nm, arvl_stn_nm, plan_dep, plan_arr, real_dep,
+       real_arr, dep_delay, arr_delay, dep_status, arr_status
+FROM r WHERE k = 1
+"""

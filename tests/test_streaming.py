@@ -128,3 +128,17 @@ def test_topic_source_equals_batch(spark):
     want = msgs.select("msg_offset", "topic_partition", "broker_ts",
                        F.make_valid_utf8(F.col("value").cast("string")).alias("value_text"))
     _same_rows(got, want)
+
+
+@pytest.mark.parametrize("fn,sql", [
+    (I.run_table_sink, I.TABLE_SINK_SQL),
+    (I.run_stream_resume, I.STREAM_RESUME_SQL),
+    (S.run_stream_board, B.DEPARTURE_BOARD_SQL),
+    (S.run_stream_delay_dedup, S.STREAM_DELAY_DEDUP_SQL),
+    (S.run_stream_line_delay, S.STREAM_LINE_DELAY_SQL),
+    (S.run_delay_upsert, S.DELAY_UPSERT_SQL),
+    (N.run_stop_feed_increment, N.STOP_FEED_INCREMENT_SQL),
+], ids=lambda x: getattr(x, "__name__", "sql"))
+def test_stream_jobs_match_duckdb_sql(spark, duck_for, fn, sql):
+    from tests.duckdb_check import compare
+    compare(fn(spark, tables_dir(ODD)), duck_for(ODD), sql)

@@ -13,6 +13,7 @@ CASES = [
     (T.run_delay_minutes, T.DELAY_MINUTES_SQL),
     (T.run_delay_bands, T.DELAY_BANDS_SQL),
     (T.run_stamp_ingest_time, T.STAMP_INGEST_TIME_SQL),
+    (T.run_project_contract, T.PROJECT_CONTRACT_SQL),
 ]
 
 
