@@ -101,6 +101,10 @@ def paging_state(pages: DataFrame, cap: int = PAGE_CAP) -> DataFrame:
     t = page_totals(pages)
     order = Window.partitionBy("request_id").orderBy("page_no")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # A fetch's parameters are those of its first page that carries them.
+    t = t.withColumns({c: F.first(c, ignorenulls=True).over(whole)
+                       for c in ("endpoint", "run_ymd", "trn_no")})
     t = t.withColumns({
         "running_count": F.sum("items").over(order.rowsBetween(Window.unboundedPreceding, 0)),
         "gapless": F.col("page_no") == F.row_number().over(order),
@@ -223,3 +227,94 @@ def run_plan_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_stop_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stop_ingest(landed_pages(spark, tables_dir))
+
+
+# ------------------------------------------- expected results as DuckDB SQL ---
+
+# Distinct pages with their item objects, total, message and paging state.
+PAGING_CTE = """
+pg0 AS (SELECT DISTINCT ON (request_id, page_no) * FROM landed_pages ORDER BY request_id, page_no),
+rq AS (SELECT request_id, arg_min(endpoint, page_no) FILTER (WHERE endpoint IS NOT NULL) AS endpoint,
+              arg_min(run_ymd, page_no) FILTER (WHERE run_ymd IS NOT NULL) AS run_ymd,
+              arg_min(trn_no, page_no) FILTER (WHERE trn_no IS NOT NULL) AS trn_no
+       FROM pg0 GROUP BY request_id),
+pg AS (SELECT pg0.request_id, pg0.page_no, rq.endpoint, rq.run_ymd, rq.trn_no, pg0.fetched_at, pg0.body
+       FROM pg0 JOIN rq USING (request_id)),
+p AS (SELECT request_id, page_no, endpoint, run_ymd, trn_no, fetched_at,
+             CASE WHEN json_valid(body) THEN body END AS doc FROM pg),
+q AS (SELECT *, json_extract(doc, '$.response.body.items.item') AS it,
+             json_type(doc, '$.response.body.totalCount') AS tt,
+             json_extract_string(doc, '$.response.header.resultMsg') AS result_msg FROM p),
+r AS (SELECT *, CASE json_type(it) WHEN 'ARRAY' THEN it WHEN 'OBJECT' THEN json_array(it) END AS arr,
+             CASE WHEN tt IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(doc, '$.response.body.totalCount') AS BIGINT)
+                  WHEN tt = 'VARCHAR' THEN coalesce(try_cast(trim(json_extract_string(doc, '$.response.body.totalCount')) AS BIGINT), 0)
+                  ELSE 0 END AS total_count FROM q),
+s AS (SELECT *, CAST(coalesce(len(list_filter(CAST(arr AS JSON[]), lambda x: json_type(x) = 'OBJECT')), 0) AS INTEGER) AS items
+      FROM r),
+w AS (SELECT *, sum(items) OVER (PARTITION BY request_id ORDER BY page_no) AS running_count,
+             page_no = row_number() OVER (PARTITION BY request_id ORDER BY page_no) AS gapless FROM s),
+x AS (SELECT *, items = 0 OR NOT gapless AS bad,
+             running_count >= total_count OR page_no >= 10 AS stop_after FROM w),
+paging AS (
+  SELECT *, NOT bad AND coalesce(max(CASE WHEN bad OR stop_after THEN 1 ELSE 0 END) OVER (
+                PARTITION BY request_id ORDER BY page_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) = 0 AS kept
+  FROM x)
+"""
+
+ASSEMBLE_PAGES_SQL = f"""
+WITH {PAGING_CTE}
+SELECT request_id, page_no, items, CAST(running_count AS BIGINT) AS running_count, total_count
+FROM paging WHERE kept
+"""
+
+PAGE_AUDIT_SQL = f"""
+WITH {PAGING_CTE},
+a AS (
+  SELECT request_id, any_value(endpoint) AS endpoint, any_value(run_ymd) AS run_ymd, any_value(trn_no) AS trn_no,
+         CAST(count(DISTINCT page_no) AS INTEGER) AS pages_landed,
+         CAST(count(*) FILTER (WHERE kept) AS INTEGER) AS pages_kept,
+         CAST(coalesce(sum(items) FILTER (WHERE kept), 0) AS BIGINT) AS rows_collected,
+         arg_max(total_count, page_no) FILTER (WHERE kept) AS total_count,
+         arg_max(stop_after, page_no) FILTER (WHERE kept) AS stopped
+  FROM paging GROUP BY request_id)
+SELECT a.request_id, a.endpoint, a.run_ymd, a.trn_no, pages_landed, pages_kept, rows_collected,
+       a.total_count, pages_kept = 10 AND rows_collected < a.total_count AS cap_hit,
+       coalesce(rows_collected < a.total_count, false) AS short,
+       CASE WHEN NOT coalesce(stopped, false) THEN coalesce(n.result_msg, '알수없음') END AS end_msg
+FROM a LEFT JOIN paging n ON n.request_id = a.request_id AND n.page_no = a.pages_kept + 1
+"""
+
+_KEPT_ITEMS = """
+k AS (SELECT * FROM paging WHERE kept),
+items AS (
+  SELECT request_id, page_no, endpoint, run_ymd AS req_ymd, trn_no AS req_trn, fetched_at, i + 1 AS item_pos,
+         arr->>('$[' || i || ']') AS item_text, json_extract(arr, '$[' || i || ']') AS item
+  FROM k, range(CAST(json_array_length(arr) AS BIGINT)) t(i)),
+objs AS (SELECT * FROM items WHERE json_type(item) = 'OBJECT')
+"""
+
+
+def _sql_item(field: str) -> str:
+    return (f"CASE WHEN json_type(item, '$.{field}') IN ('NULL') OR json_type(item, '$.{field}') IS NULL "
+            f"THEN NULL ELSE json_extract_string(item, '$.{field}') END")
+
+
+STOP_INGEST_SQL = f"""
+WITH {PAGING_CTE}, {_KEPT_ITEMS},
+firsts AS (SELECT request_id, run_ymd, trn_no, fetched_at FROM k WHERE page_no = 1 AND endpoint = 'runInfo'),
+chosen AS (SELECT arg_max(request_id, (fetched_at, request_id)) AS request_id FROM firsts GROUP BY run_ymd, trn_no)
+SELECT req_ymd AS run_ymd, req_trn AS trn_no,
+       CAST(row_number() OVER (PARTITION BY request_id ORDER BY page_no, item_pos) AS INTEGER) AS stop_seq,
+       {", ".join(f"{_sql_item(f)} AS {f}" for f in STOP_ITEM_FIELDS)}
+FROM objs WHERE request_id IN (SELECT request_id FROM chosen)
+"""
+
+PLAN_INGEST_SQL = f"""
+WITH {PAGING_CTE}, {_KEPT_ITEMS},
+firsts AS (SELECT request_id, run_ymd, fetched_at FROM k WHERE page_no = 1 AND endpoint = 'runPlan'),
+chosen AS (SELECT arg_max(request_id, (fetched_at, request_id)) AS request_id FROM firsts GROUP BY run_ymd)
+SELECT request_id, page_no, CAST(item_pos AS INTEGER) AS item_pos,
+       CAST((page_no - 1) * 100000 + item_pos AS BIGINT) AS src_seq,
+       {", ".join(f"{_sql_item(f)} AS {f}" for f in PLAN_ITEM_FIELDS)}
+FROM objs WHERE request_id IN (SELECT request_id FROM chosen)
+"""

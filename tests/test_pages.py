@@ -54,6 +54,18 @@ def total_of(doc):
     return 0
 
 
+def request_params(pages):
+    """Per fetch: endpoint, run_ymd, trn_no of its first page that carries each."""
+    out = {}
+    for (rid, pno) in sorted(pages):
+        r = pages[(rid, pno)]
+        cur = out.setdefault(rid, {"endpoint": None, "run_ymd": None, "trn_no": None})
+        for f in ("endpoint", "run_ymd", "trn_no"):
+            if cur.get(f) is None and r[f] is not None:
+                cur[f] = r[f]
+    return out
+
+
 def walk(pages, cap=10):
     """Kept pages per request: [(page_no, n_items, running, total)], and the ending page."""
     by_req = defaultdict(dict)
@@ -133,12 +145,13 @@ def test_page_audit(spark, scale):
 
 
 def _latest(pages, walked, endpoint, key):
+    params = request_params(pages)
     best = {}
     for rid, (ks, _) in walked.items():
         p1 = pages.get((rid, 1))
-        if not ks or p1["endpoint"] != endpoint:
+        if not ks or params[rid]["endpoint"] != endpoint:
             continue
-        k = key(p1)
+        k = key(params[rid])
         cand = (p1["fetched_at"], rid)
         if k not in best or cand > best[k]:
             best[k] = cand
@@ -151,13 +164,14 @@ def test_stop_ingest(spark, scale):
     walked = walk(pages)
     chosen = _latest(pages, walked, "runInfo", lambda r: (r["run_ymd"], r["trn_no"]))
     exp = set()
+    params = request_params(pages)
     for rid in chosen:
         seq = 0
         for p, _, _, _ in walked[rid][0]:
             r = pages[(rid, p)]
             for _, it in items_of(parse(r["body"])):
                 seq += 1
-                exp.add((r["run_ymd"], r["trn_no"], seq) + tuple(
+                exp.add((params[rid]["run_ymd"], params[rid]["trn_no"], seq) + tuple(
                     None if it.get(f) is None else str(it.get(f)) for f in P.STOP_ITEM_FIELDS))
     got = {tuple(r) for r in P.run_stop_ingest(spark, tables_dir(scale)).collect()}
     assert got == exp
@@ -176,3 +190,12 @@ def test_plan_ingest(spark, scale):
                     None if it.get(f) is None else str(it.get(f)) for f in P.PLAN_ITEM_FIELDS))
     got = {tuple(r) for r in P.run_plan_ingest(spark, tables_dir(scale)).collect()}
     assert got == exp
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
+@pytest.mark.parametrize("name", ["assemble_pages", "page_audit", "stop_ingest", "plan_ingest"])
+def test_pages_match_duckdb_sql(spark, duck_for, scale, name):
+    from tests.duckdb_check import compare
+    fn = getattr(P, f"run_{name}")
+    sql = getattr(P, f"{name.upper()}_SQL")
+    compare(fn(spark, tables_dir(scale)), duck_for(scale), sql)
