@@ -64,25 +64,27 @@ def stop_order_check(stops: DataFrame) -> DataFrame:
     """Per run: records, unreadable times, and times going backwards along the listing.
 
     Each record contributes its arrival then its departure.  One window per
-    run carries the last readable time seen so far (``last`` ignoring nulls),
-    and one aggregate on the same partitioning counts, so the stop records
-    are shuffled once.
+    run over the records (not over exploded events) carries the last
+    readable time before each record: that record's departure if readable,
+    else its arrival.  A record's arrival is compared with it, its departure
+    with its own arrival when readable, else with it.  One aggregate on the
+    same partitioning then counts, so stop records are shuffled once.
     """
-    events = stops.select(
-        *RUN_KEY, "stop_seq", "stop_rec_id",
-        F.inline(F.array(
-            F.struct(F.lit(0).alias("ord"), F.lit(1).alias("rec"),
-                     F.col("trn_arvl_dt").alias("t")),
-            F.struct(F.lit(1).alias("ord"), F.lit(0).alias("rec"),
-                     F.col("trn_dptre_dt").alias("t")))))
-    events = events.withColumns({"state": feed_time_state("t"), "ts": feed_timestamp("t")})
-    w = (Window.partitionBy(*RUN_KEY).orderBy("stop_seq", "stop_rec_id", "ord")
+    rec = stops.select(*RUN_KEY, "stop_seq", "stop_rec_id",
+                       feed_timestamp("trn_arvl_dt").alias("arr_ts"),
+                       feed_timestamp("trn_dptre_dt").alias("dep_ts"),
+                       feed_time_state("trn_arvl_dt").alias("arr_state"),
+                       feed_time_state("trn_dptre_dt").alias("dep_state"))
+    w = (Window.partitionBy(*RUN_KEY).orderBy("stop_seq", "stop_rec_id")
          .rowsBetween(Window.unboundedPreceding, -1))
-    events = events.withColumn("prev", F.last("ts", ignorenulls=True).over(w))
-    out = events.groupBy(*RUN_KEY).agg(
-        F.sum("rec").cast("int").alias("n_records"),
-        F.count_if(F.col("state") == "bad").cast("int").alias("bad_times"),
-        F.count_if(F.col("ts") < F.col("prev")).cast("int").alias("backwards"))
+    rec = rec.withColumn("prev", F.last(F.coalesce("dep_ts", "arr_ts"), ignorenulls=True).over(w))
+    arr_back = F.col("arr_ts") < F.col("prev")
+    dep_back = F.col("dep_ts") < F.coalesce("arr_ts", "prev")
+    out = rec.groupBy(*RUN_KEY).agg(
+        F.count("*").cast("int").alias("n_records"),
+        (F.count_if(F.col("arr_state") == "bad") + F.count_if(F.col("dep_state") == "bad"))
+        .cast("int").alias("bad_times"),
+        (F.count_if(arr_back) + F.count_if(dep_back)).cast("int").alias("backwards"))
     return out.withColumn("ok", (F.col("bad_times") == 0) & (F.col("backwards") == 0))
 
 
