@@ -152,12 +152,14 @@ def station_headways(stops: DataFrame) -> DataFrame:
     split into hour buckets: gaps inside a bucket come from a window per
     bucket, and the gap across each bucket edge from the bucket's first time
     and the previous non-empty bucket's last time (a tiny table).  Every gap
-    between consecutive distinct departures is counted exactly once.
+    between consecutive distinct departures is counted exactly once.  Records
+    without a readable departure form an empty bucket, so every named station
+    gets a row.
     """
+    ts = feed_timestamp("trn_dptre_dt")
     deps = (stops.where(F.col("stn_nm").isNotNull())
-            .select("stn_nm", "run_ymd", feed_timestamp("trn_dptre_dt").alias("ts"))
-            .where(F.col("ts").isNotNull())
-            .withColumn("bucket", F.date_trunc("hour", F.col("ts").cast("timestamp")))
+            .select("stn_nm", "run_ymd", ts.alias("ts"),
+                    F.date_trunc("hour", ts.cast("timestamp")).alias("bucket"))
             .dropDuplicates(["stn_nm", "run_ymd", "bucket", "ts"]))
     day = ["stn_nm", "run_ymd"]
     inner = Window.partitionBy(*day, "bucket").orderBy("ts")
@@ -166,9 +168,9 @@ def station_headways(stops: DataFrame) -> DataFrame:
         (F.timestamp_diff("MICROSECOND", F.lag("ts").over(inner), F.col("ts")) / 1e6 / 60)
         .alias("gap"))
     edges = deps.groupBy(*day, "bucket").agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"),
-                                             F.count("*").alias("n"))
+                                             F.count("ts").alias("n"))
     across_w = Window.partitionBy(*day).orderBy("bucket")
-    across = edges.select(
+    across = edges.where(F.col("n") > 0).select(
         "stn_nm",
         (F.timestamp_diff("MICROSECOND", F.lag("hi").over(across_w), F.col("lo")) / 1e6 / 60)
         .alias("gap"))
@@ -177,9 +179,7 @@ def station_headways(stops: DataFrame) -> DataFrame:
         F.count("*").alias("headways"), F.avg("gap").alias("mean_headway_min"),
         F.max("gap").alias("max_headway_min"))
     counts = edges.groupBy("stn_nm").agg(F.sum("n").cast("bigint").alias("departures"))
-    stations = stops.where(F.col("stn_nm").isNotNull()).select("stn_nm").distinct()
-    return (stations.join(counts, "stn_nm", "left").join(per_gap, "stn_nm", "left")
-            .fillna(0, ["departures", "headways"])
+    return (counts.join(per_gap, "stn_nm", "left").fillna(0, ["headways"])
             .select("stn_nm", "departures", "headways", "mean_headway_min", "max_headway_min"))
 
 
