@@ -58,3 +58,43 @@ def test_clock_text_matches_strptime_rule(spark):
     want = [_python_clock(t, "--:--") for t in texts]
     bad = [(t, g, w) for t, g, w in zip(texts, got, want) if g != w]
     assert not bad, bad[:10]
+
+
+def _python_delay(plan_hm, actual_hm):
+    """The delay rule in plain Python: two integers around one colon, asymmetric wrap."""
+    import re
+    pattern = re.compile(r"^(\d+):(\d+)$")
+    if plan_hm is None or actual_hm is None:
+        return None
+    p, a = pattern.match(plan_hm), pattern.match(actual_hm)
+    if not p or not a:
+        return None
+    diff = (int(a[1]) * 60 + int(a[2])) - (int(p[1]) * 60 + int(p[2]))
+    if diff < -720:
+        diff += 1440
+    elif diff > 730:
+        diff -= 1440
+    return diff
+
+
+def test_delay_minutes_match_python_rule(spark):
+    from railyard.functions.delay import delay_minutes
+    rng = random.Random(9)
+
+    def hm():
+        r = rng.random()
+        if r < 0.05:
+            return None
+        if r < 0.1:
+            return rng.choice(["--:--", "", "lmnop", "5:7", "24:10", "1:2:3", "ab:cd"])
+        return f"{rng.randint(0, 23):02d}:{rng.randint(0, 59):02d}"
+    pairs = [(hm(), hm()) for _ in range(3000)]
+    df = spark.createDataFrame(pairs, "p string, a string")
+    got = [r[0] for r in df.select(delay_minutes("p", "a")).collect()]
+    assert got == [_python_delay(p, a) for p, a in pairs]
+
+
+def test_command_line_lists_jobs():
+    from railyard.__main__ import jobs
+    table = jobs()
+    assert {"delay_analysis", "departure_board", "stream_resume"} <= set(table)
