@@ -138,17 +138,32 @@ def trip_state(now, plan_dep, plan_arr) -> Column:
     return F.struct(code.alias("status_code"), text.alias("status"), p.alias("progress_pct"))
 
 
-def with_trip_state(df, now, plan_dep, plan_arr):
+def with_trip_state(df, now, plan_dep, plan_arr, dep_ts=None, arr_ts=None):
     """Add ``status_code``, ``status`` and ``progress_pct`` of each row at ``now``.
 
+    By default the clock texts are anchored on ``now``'s date.  Given full
+    planned instants ``dep_ts`` and ``arr_ts`` (timestamp mode), those are used
+    instead, so runs of another service date and trips across midnight are
+    placed where they really are.
+
     The anchors, countdowns and progress are staged as columns first, so the
     six-way status choice reads them instead of repeating their arithmetic
     in every branch (which keeps the generated code small).
     """
     now = _c(now)
-    dep_m, arr_m = anchor_minutes(plan_dep, plan_arr)
-    df = df.withColumns({"_dep_m": dep_m, "_arr_m": arr_m, "_now_us": _now_us(now)})
-    dm, am, nu = F.col("_dep_m").cast("bigint"), F.col("_arr_m").cast("bigint"), F.col("_now_us")
+    if dep_ts is not None:
+        day0 = _day_start(now)
+        dep_us = F.timestamp_diff("MICROSECOND", day0, _c(dep_ts))
+        arr_us = F.timestamp_diff("MICROSECOND", day0, _c(arr_ts))
+        known = dep_us.isNotNull() & arr_us.isNotNull()
+        df = df.withColumns({"_dep_m": F.when(known, dep_us / _US_PER_MIN),
+                             "_arr_m": F.when(known, arr_us / _US_PER_MIN),
+                             "_now_us": _now_us(now)})
+        dm, am, nu = F.col("_dep_m"), F.col("_arr_m"), F.col("_now_us")
+    else:
+        dep_m, arr_m = anchor_minutes(plan_dep, plan_arr)
+        df = df.withColumns({"_dep_m": dep_m, "_arr_m": arr_m, "_now_us": _now_us(now)})
+        dm, am, nu = F.col("_dep_m").cast("bigint"), F.col("_arr_m").cast("bigint"), F.col("_now_us")
     total = (am - dm) * _US_PER_MIN / 1e6 / 60
     elapsed = (nu - dm * _US_PER_MIN) / 1e6 / 60
     pct = F.greatest(F.lit(0.0), F.least(F.lit(100.0), F.bround((elapsed / total) * 100, 0)))

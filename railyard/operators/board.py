@@ -26,8 +26,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railyard.functions.clock import clock_text, hm_of
-from railyard.functions.records import ymd
+from railyard.functions.clock import clock_text, feed_timestamp, hm_of
+from railyard.functions.records import shift_ymd, ymd
+
+TIME_MODES = ("clock", "timestamp")
 
 PAIR_KEY = ["run_ymd", "dptre_stn_nm"]
 
@@ -61,11 +63,60 @@ def not_yet_arrived(plans: DataFrame, instants: DataFrame) -> DataFrame:
     return _pairs(p, poll_keys(instants)).where(F.col("plan_arr") >= F.col("now_hm"))
 
 
+def _around_poll_dates(plans: DataFrame, ts_col: str) -> DataFrame:
+    """Plan rows with a readable instant, offered to polls of their service
+    date and of the next date (a run may leave or arrive after midnight)."""
+    return (plans.where(F.col(ts_col).isNotNull())
+            .withColumn("_shift", F.explode(F.array(F.lit(0), F.lit(1))))
+            .withColumn("poll_ymd", F.when(F.col("_shift") == 0, F.col("run_ymd"))
+                        .otherwise(shift_ymd("run_ymd", 1)))
+            .drop("_shift"))
+
+
+def _board_by_instant(plans: DataFrame, instants: DataFrame, n: int,
+                      lookback_min: int) -> DataFrame:
+    """Timestamp mode: the next ``n`` departures at or after the poll minus the
+    look-back, by planned departure instant (ties by feed order).
+
+    Candidates are ranked per (poll date, station); each poll finds the rank
+    of its first candidate with an as-of scan and meets exactly the ``n``
+    ranks from there, so no poll is paired with the whole timetable.
+    """
+    cands = _around_poll_dates(plans.withColumn("dep_ts", feed_timestamp("trn_plan_dptre_dt")),
+                               "dep_ts")
+    key = ["poll_ymd", "dptre_stn_nm"]
+    cands = cands.withColumn(
+        "rk", F.row_number().over(Window.partitionBy(*key).orderBy("dep_ts", "src_seq")))
+    polls = poll_keys(instants).withColumn(
+        "cutoff_ts", F.col("as_of") - F.make_dt_interval(mins=F.lit(lookback_min)))
+    marks = (cands.select(*key, F.col("dep_ts").alias("t"), F.lit(0).alias("kind"), "rk",
+                          F.lit(None).cast("bigint").alias("instant_id"))
+             .unionByName(polls.select("poll_ymd", F.col("station_nm").alias("dptre_stn_nm"),
+                                       F.col("cutoff_ts").alias("t"), F.lit(-1).alias("kind"),
+                                       F.lit(None).cast("int").alias("rk"), "instant_id")))
+    ahead = (Window.partitionBy(*key).orderBy("t", "kind")
+             .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    first_rank = (marks.withColumn("k", F.first("rk", ignorenulls=True).over(ahead))
+                  .where((F.col("kind") == -1) & F.col("k").isNotNull())
+                  .select("instant_id", "k"))
+    slots = first_rank.select("instant_id", "k",
+                              F.explode(F.sequence(F.col("k"), F.col("k") + n - 1)).alias("slot"))
+    c = cands.select(F.col("poll_ymd").alias("_c_ymd"), F.col("dptre_stn_nm").alias("_c_stn"),
+                     F.col("rk").alias("_c_rk"), *plans.columns, "dep_ts")
+    boards = polls.join(slots, "instant_id").join(
+        c, [F.col("poll_ymd") == F.col("_c_ymd"), F.col("station_nm") == F.col("_c_stn"),
+            F.col("slot") == F.col("_c_rk")], "inner")
+    return (boards.withColumn("board_pos", (F.col("slot") - F.col("k") + 1).cast("int"))
+            .drop("_c_ymd", "_c_stn", "_c_rk", "slot", "k"))
+
+
 def board_top_n(plans: DataFrame, instants: DataFrame, n: int = 5,
-                lookback_min: int = 15) -> DataFrame:
+                lookback_min: int = 15, time_mode: str = "clock") -> DataFrame:
     """The first ``n`` rows by ``src_seq`` of each poll's departure window.
 
-    Returns the poll columns, ``board_pos`` and the plan row.
+    Returns the poll columns, ``board_pos`` and the plan row.  With
+    ``time_mode="timestamp"`` the window and order use full planned instants
+    instead (see ``_board_by_instant``).
 
     Text order decides on the first two characters before the rest, so for a
     cut-off in hour ``HH`` the rows at or after it are the rows whose
@@ -75,6 +126,10 @@ def board_top_n(plans: DataFrame, instants: DataFrame, n: int = 5,
     meets at most ``n`` of those and ``n`` rows per departure text of its own
     hour, instead of the whole station-day.
     """
+    if time_mode not in TIME_MODES:
+        raise ValueError(f"time_mode must be one of {TIME_MODES}")
+    if time_mode == "timestamp":
+        return _board_by_instant(plans, instants, n, lookback_min)
     dep = clock_text("trn_plan_dptre_dt", "99:99")
     cands = plans.withColumn("win_dep", dep)
     per_text = Window.partitionBy("run_ymd", "dptre_stn_nm", "win_dep").orderBy("src_seq")
@@ -112,22 +167,31 @@ def board_top_n(plans: DataFrame, instants: DataFrame, n: int = 5,
     return polls.join(boards, ["poll_ymd", "station_nm", "cutoff"], "inner")
 
 
-def tracked_train(plans: DataFrame, instants: DataFrame) -> DataFrame:
+def tracked_train(plans: DataFrame, instants: DataFrame, time_mode: str = "clock") -> DataFrame:
     """Per poll, the lowest-``src_seq`` row whose arrival text (missing: ``00:00``) is not past.
 
     Returns ``instant_id`` plus the chosen plan row's columns; polls without
-    such a row are absent.
+    such a row are absent.  With ``time_mode="timestamp"`` the planned arrival
+    instant is compared with the poll instant, over runs of the poll's date
+    and the day before, so a run arriving after midnight is not taken as past.
     """
-    arr = clock_text("trn_plan_arvl_dt", "00:00")
-    firsts = (plans.withColumn("thr", arr)
-              .groupBy("run_ymd", "dptre_stn_nm", "thr")
+    if time_mode not in TIME_MODES:
+        raise ValueError(f"time_mode must be one of {TIME_MODES}")
+    if time_mode == "timestamp":
+        rows = _around_poll_dates(plans.withColumn("thr", feed_timestamp("trn_plan_arvl_dt")),
+                                  "thr").drop("run_ymd").withColumnRenamed("poll_ymd", "run_ymd")
+        now = F.col("as_of")
+    else:
+        rows = plans.withColumn("thr", clock_text("trn_plan_arvl_dt", "00:00"))
+        now = F.col("now_hm")
+    firsts = (rows.groupBy("run_ymd", "dptre_stn_nm", "thr")
               .agg(F.min("src_seq").alias("best")))
     desc = Window.partitionBy("run_ymd", "dptre_stn_nm").orderBy(F.col("thr").desc()) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     firsts = firsts.withColumn("best", F.min("best").over(desc))
     polls = poll_keys(instants).select(
         F.col("poll_ymd").alias("run_ymd"), F.col("station_nm").alias("dptre_stn_nm"),
-        F.col("now_hm").alias("thr"), "instant_id")
+        now.alias("thr"), "instant_id")
     both = (firsts.select("run_ymd", "dptre_stn_nm", "thr", "best",
                           F.lit(None).cast("bigint").alias("instant_id"), F.lit(0).alias("kind"))
             .unionByName(polls.withColumns({"best": F.lit(None).cast("bigint"),

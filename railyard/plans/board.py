@@ -36,14 +36,24 @@ BOARD_COLUMNS = ["instant_id", "board_pos", "src_seq", "trn_no", "dptre_stn_nm",
 
 
 def departure_board(plans: DataFrame, instants: DataFrame, n: int = 5,
-                    lookback_min: int = 15) -> DataFrame:
-    """For every poll, up to ``n`` next departures with status and progress."""
-    rows = board_top_n(plans, instants, n, lookback_min)
+                    lookback_min: int = 15, time_mode: str = "clock") -> DataFrame:
+    """For every poll, up to ``n`` next departures with status and progress.
+
+    ``time_mode="clock"`` follows the board's clock-text rules (feed order,
+    ``HH:mm`` comparisons, anchors on the poll's date); ``"timestamp"`` uses
+    the full planned instants for selection, order and status.
+    """
+    rows = board_top_n(plans, instants, n, lookback_min, time_mode)
     rows = rows.withColumns({
         "plan_dep": clock_text("trn_plan_dptre_dt", "--:--"),
         "plan_arr": clock_text("trn_plan_arvl_dt", "--:--"),
     })
-    rows = with_trip_state(rows, "as_of", "plan_dep", "plan_arr")
+    if time_mode == "timestamp":
+        rows = with_trip_state(rows, "as_of", "plan_dep", "plan_arr",
+                               feed_timestamp("trn_plan_dptre_dt"),
+                               feed_timestamp("trn_plan_arvl_dt"))
+    else:
+        rows = with_trip_state(rows, "as_of", "plan_dep", "plan_arr")
     return rows.select(
         "instant_id", F.col("board_pos").cast("int"), "src_seq",
         board_default("trn_no").alias("trn_no"),
@@ -81,9 +91,10 @@ def board_accuracy(plans: DataFrame, instants: DataFrame, stops: DataFrame, n: i
         (est == actual).alias("agrees"))
 
 
-def train_trace(plans: DataFrame, instants: DataFrame, stops: DataFrame, n: int = 5) -> DataFrame:
+def train_trace(plans: DataFrame, instants: DataFrame, stops: DataFrame, n: int = 5,
+                time_mode: str = "clock") -> DataFrame:
     """Per poll, the tracked train and its first ``n`` recorded stops on the previous day."""
-    tracked = tracked_train(plans, instants).join(
+    tracked = tracked_train(plans, instants, time_mode).join(
         instants.select("instant_id", "as_of"), "instant_id")
     tracked = tracked.withColumn("prev_ymd", ymd(F.date_sub(F.to_date("as_of"), 1)))
     keys = tracked.select(F.col("prev_ymd").alias("run_ymd"), "trn_no").distinct()

@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from railyard.functions.clock import clock_minute, clock_text, sql_clock_minute, sql_clock_text
+from railyard.functions.clock import (clock_minute, clock_text, feed_timestamp, sql_clock_minute,
+                                      sql_clock_text)
 from railyard.functions.delay import (delay_code, delay_label, delay_minutes, sql_delay_code,
                                       sql_delay_label, sql_delay_minutes)
 from railyard.functions.records import KIND_DELAY, delay_default, iso_text
@@ -32,9 +33,22 @@ DELAY_COLUMNS = ["run_ymd", "trn_no", "mrnt_nm", "dptre_stn_nm", "arvl_stn_nm",
                  "dep_status", "arr_status", "data_type", "created_at"]
 
 
+def _epoch_minute(ts):
+    # Whole minutes since 1970-01-01 of a zone-less timestamp (seconds dropped).
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.floor(F.timestamp_diff("SECOND", epoch, ts) / 60)
+
+
 def delay_analysis(plans: DataFrame, stops: DataFrame, origin=DEFAULT_ORIGIN,
-                   stamp=REPORT_STAMP) -> DataFrame:
-    """One delay row per latest plan from ``origin`` that has recorded stops."""
+                   stamp=REPORT_STAMP, time_mode: str = "clock") -> DataFrame:
+    """One delay row per latest plan from ``origin`` that has recorded stops.
+
+    ``time_mode="clock"`` subtracts ``HH:mm`` texts with the feed's asymmetric
+    midnight correction; ``"timestamp"`` subtracts the full instants (seconds
+    dropped), which needs no correction and has no range limit.
+    """
+    if time_mode not in ("clock", "timestamp"):
+        raise ValueError("time_mode must be 'clock' or 'timestamp'")
     latest = latest_plan(plans, origin).select(
         "run_ymd", "trn_no", "dptre_stn_nm", "arvl_stn_nm",
         "trn_plan_dptre_dt", "trn_plan_arvl_dt")
@@ -48,11 +62,22 @@ def delay_analysis(plans: DataFrame, stops: DataFrame, origin=DEFAULT_ORIGIN,
         clock_text("trn_plan_dptre_dt", "--:--").alias("plan_dep"),
         clock_text("trn_plan_arvl_dt", "--:--").alias("plan_arr"),
         clock_text("first_dep", "--:--").alias("real_dep"),
-        clock_text("last_arr", "--:--").alias("real_arr"))
-    delays = timed.withColumns({
-        "dep_delay": delay_minutes("plan_dep", "real_dep"),
-        "arr_delay": delay_minutes("plan_arr", "real_arr"),
-    })
+        clock_text("last_arr", "--:--").alias("real_arr"),
+        *([feed_timestamp(c).alias(f"_{c}") for c in
+           ("trn_plan_dptre_dt", "trn_plan_arvl_dt", "first_dep", "last_arr")]
+          if time_mode == "timestamp" else []))
+    if time_mode == "timestamp":
+        delays = timed.withColumns({
+            "dep_delay": (_epoch_minute(F.col("_first_dep"))
+                          - _epoch_minute(F.col("_trn_plan_dptre_dt"))).cast("int"),
+            "arr_delay": (_epoch_minute(F.col("_last_arr"))
+                          - _epoch_minute(F.col("_trn_plan_arvl_dt"))).cast("int"),
+        }).drop("_trn_plan_dptre_dt", "_trn_plan_arvl_dt", "_first_dep", "_last_arr")
+    else:
+        delays = timed.withColumns({
+            "dep_delay": delay_minutes("plan_dep", "real_dep"),
+            "arr_delay": delay_minutes("plan_arr", "real_arr"),
+        })
     return delays.select(
         *delays.columns,
         delay_label("dep_delay").alias("dep_status"),
