@@ -3,7 +3,9 @@
 A poll ``(instant_id, station_nm, as_of)`` sees the timetable rows of its
 own service date (``as_of``'s date) leaving its station, so the timetable
 switches at midnight.  Comparisons follow the board's clock-text rules:
-departures and arrivals are ``HH:mm`` text compared as text.
+departures and arrivals are ``HH:mm`` text compared as text.  The board and
+tracked-train selections also offer ``time_mode="timestamp"``, which compares
+full planned instants over runs of the poll's date and the day before.
 
 The full pair lists (``plan_at_instants``, ``departure_window``,
 ``not_yet_arrived``) are the operators' output and grow as polls times
@@ -31,8 +33,6 @@ from railyard.functions.records import shift_ymd, ymd
 
 TIME_MODES = ("clock", "timestamp")
 
-PAIR_KEY = ["run_ymd", "dptre_stn_nm"]
-
 
 def poll_keys(instants: DataFrame) -> DataFrame:
     """Polls with their service date and clock time."""
