@@ -142,3 +142,11 @@ def test_topic_source_equals_batch(spark):
 def test_stream_jobs_match_duckdb_sql(spark, duck_for, fn, sql):
     from tests.duckdb_check import compare
     compare(fn(spark, tables_dir(ODD)), duck_for(ODD), sql)
+
+
+def test_topic_source_text_matches_python_replacement(spark):
+    got = {r.msg_offset: r.value_text for r in I.run_topic_source(spark, tables_dir(ODD)).collect()}
+    t = pq.read_table(os.path.join(tables_dir(ODD), "topic_messages.parquet")).to_pylist()
+    want = {r["msg_offset"]: r["value"].decode("utf-8", "replace")
+            for r in t if r["topic"] == T.TOPIC_DELAY}
+    assert got == want
