@@ -40,7 +40,10 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
-    """Pages with the body parsed once (``doc``) and their item array (``arr``)."""
+    """Pages with the body parsed once (``doc``) and their item array (``arr``).
+
+    The body column is kept (Catalyst drops it wherever it is not used).
+    """
     doc = F.try_parse_json("body")
     item = F.try_variant_get(doc, "$.response.body.items.item", "variant")
     kind = F.schema_of_variant(item)
@@ -61,14 +64,34 @@ def _item_text(field: str):
             .otherwise(F.to_json(v)))
 
 
+def _raw_item_texts():
+    """The item array's elements as their original JSON text (key order kept).
+
+    Only evaluated for bodies that parsed as JSON, so the lenient path
+    reader never sees a cut-off body.
+    """
+    raw = F.get_json_object("body", "$.response.body.items.item")
+    kind = F.schema_of_variant(F.try_variant_get("doc", "$.response.body.items.item", "variant"))
+    return (F.when(kind.startswith("ARRAY"), F.from_json(raw, "array<string>"))
+            .when(kind.startswith("OBJECT"), F.array(raw)))
+
+
 def page_items(pages: DataFrame, fields=("run_ymd", "trn_no")) -> DataFrame:
-    """One row per item object of each distinct page, ``item_pos`` 1-based in the list."""
-    parsed = parsed_pages(pages)
-    items = (parsed.select("request_id", "page_no", F.posexplode("arr").alias("pos", "item"))
+    """One row per item object of each distinct page, ``item_pos`` 1-based in the list.
+
+    ``item_json`` is the item object's own JSON text, as the server sent it
+    (compact, key order kept).
+    """
+    parsed = parsed_pages(pages).withColumn("texts", _raw_item_texts())
+    items = (parsed.select("request_id", "page_no",
+                           F.posexplode(F.arrays_zip(F.col("arr").alias("item"),
+                                                     F.col("texts").alias("text")))
+                           .alias("pos", "z"))
+             .select("request_id", "page_no", "pos", "z.item", "z.text")
              .where(F.schema_of_variant("item").startswith("OBJECT")))
     return items.select("request_id", "page_no", (F.col("pos") + 1).cast("int").alias("item_pos"),
                         *[_item_text(f).alias(f) for f in fields],
-                        F.to_json("item").alias("item_json"))
+                        F.col("text").alias("item_json"))
 
 
 def page_totals(pages: DataFrame) -> DataFrame:
@@ -318,3 +341,19 @@ SELECT request_id, page_no, CAST(item_pos AS INTEGER) AS item_pos,
        {", ".join(f"{_sql_item(f)} AS {f}" for f in PLAN_ITEM_FIELDS)}
 FROM objs WHERE request_id IN (SELECT request_id FROM chosen)
 """
+
+PAGE_ITEMS_SQL = """
+WITH pg AS (SELECT DISTINCT ON (request_id, page_no) * FROM landed_pages ORDER BY request_id, page_no),
+q AS (SELECT request_id, page_no,
+             json_extract(CASE WHEN json_valid(body) THEN body END, '$.response.body.items.item') AS it FROM pg),
+r AS (SELECT *, CASE json_type(it) WHEN 'ARRAY' THEN it WHEN 'OBJECT' THEN json_array(it) END AS arr FROM q),
+i AS (SELECT request_id, page_no, CAST(i + 1 AS INTEGER) AS item_pos, json_extract(arr, '$[' || i || ']') AS item
+      FROM r, range(CAST(json_array_length(arr) AS BIGINT)) t(i))
+SELECT request_id, page_no, item_pos,
+       CASE WHEN coalesce(json_type(item, '$.run_ymd'), 'NULL') = 'NULL' THEN NULL
+            ELSE json_extract_string(item, '$.run_ymd') END AS run_ymd,
+       CASE WHEN coalesce(json_type(item, '$.trn_no'), 'NULL') = 'NULL' THEN NULL
+            ELSE json_extract_string(item, '$.trn_no') END AS trn_no,
+       CAST(item AS VARCHAR) AS item_json
+FROM i WHERE json_type(item) = 'OBJECT'
+"""

@@ -199,3 +199,9 @@ def test_pages_match_duckdb_sql(spark, duck_for, scale, name):
     fn = getattr(P, f"run_{name}")
     sql = getattr(P, f"{name.upper()}_SQL")
     compare(fn(spark, tables_dir(scale)), duck_for(scale), sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_page_items_match_duckdb_sql(spark, duck_for, scale):
+    from tests.duckdb_check import compare
+    compare(P.run_page_items(spark, tables_dir(scale)), duck_for(scale), P.PAGE_ITEMS_SQL)
