@@ -350,3 +350,13 @@ SELECT trn_no, dptre_stn_nm, arvl_stn_nm, plan_dep, plan_arr, status, progress_p
        TIMESTAMP '2026-03-05 06:00:00' AS created_at
 FROM ({sql_decode(TOPIC_REALTIME)})
 """
+
+
+def _sql_topic_sink() -> str:
+    from railyard.plans.delay import DELAY_COLUMNS, DELAY_ROWS_CTE
+    fields = ", ".join(f"'{c}': {c}" for c in DELAY_COLUMNS)
+    return (f"WITH {DELAY_ROWS_CTE} SELECT run_ymd, trn_no, "
+            f"CAST(to_json({{{fields}}}) AS VARCHAR) AS value FROM delays")
+
+
+TOPIC_SINK_SQL = _sql_topic_sink()

@@ -47,3 +47,8 @@ def test_topic_sink_round_trip(spark):
         assert list(msg) == DELAY_COLUMNS
         assert msg == rows[(r.run_ymd, r.trn_no)]
         assert "\\u" not in r.value
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_topic_sink_matches_duckdb_sql(spark, duck_for, scale):
+    compare(T.run_topic_sink(spark, tables_dir(scale)), duck_for(scale), T.TOPIC_SINK_SQL)
