@@ -98,3 +98,10 @@ def test_command_line_lists_jobs():
     from railyard.__main__ import jobs
     table = jobs()
     assert {"delay_analysis", "departure_board", "stream_resume"} <= set(table)
+
+
+def test_progress_stays_within_bounds(spark):
+    from railyard.plans.dashboard import run_trip_status
+    rows = run_trip_status(spark, tables_dir("sf0.01"), now="2026-02-10 23:45:00")
+    bad = rows.where((F.col("progress_pct") < 0) | (F.col("progress_pct") > 100)).count()
+    assert bad == 0 and rows.where(F.col("status_code") == "running").count() > 0
