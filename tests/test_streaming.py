@@ -150,3 +150,25 @@ def test_topic_source_text_matches_python_replacement(spark):
     want = {r["msg_offset"]: r["value"].decode("utf-8", "replace")
             for r in t if r["topic"] == T.TOPIC_DELAY}
     assert got == want
+
+
+def test_batch_report_counts_every_written_row(spark):
+    from railyard.streaming.sinks import batch_report
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    q = I.start_ingest(topic_stream(spark, tables_dir(ODD)), T.TOPIC_REALTIME, root, "availableNow")
+    q.awaitTermination()
+    served = I.read_serving(spark, root, T.TOPIC_REALTIME).count()
+    report = batch_report(spark, f"{root}/_batches/train_realtime").collect()
+    assert report and sum(r.row_count for r in report) == served
+    assert all(r.row_count > 0 for r in report)
+
+
+def test_quarantine_table_holds_raw_bad_messages(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    msgs = topic_messages(spark, tables_dir(ODD))
+    T.write_quarantine(msgs, f"{root}/quarantine")
+    q = spark.read.parquet(f"{root}/quarantine")
+    assert q.count() == T.bad_messages(msgs).count() > 0
+    assert q.where(F.col("value").isNull() | F.col("reason").isNull()).count() == 0
+    good = T.good_messages(msgs).count()
+    assert good + q.count() == msgs.where(F.col("topic").isin(T.TOPICS)).count()
