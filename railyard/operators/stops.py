@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from railyard.functions.clock import feed_time_state, feed_timestamp, sql_feed_timestamp
+from railyard.functions.clock import feed_timestamp, sql_feed_timestamp
 from railyard.sources.tables import stop_records
 
 RUN_KEY = ["run_ymd", "trn_no"]
@@ -70,11 +70,13 @@ def stop_order_check(stops: DataFrame) -> DataFrame:
     with its own arrival when readable, else with it.  One aggregate on the
     same partitioning then counts, so stop records are shuffled once.
     """
-    rec = stops.select(*RUN_KEY, "stop_seq", "stop_rec_id",
+    rec = stops.select(*RUN_KEY, "stop_seq", "stop_rec_id", "trn_arvl_dt", "trn_dptre_dt",
                        feed_timestamp("trn_arvl_dt").alias("arr_ts"),
-                       feed_timestamp("trn_dptre_dt").alias("dep_ts"),
-                       feed_time_state("trn_arvl_dt").alias("arr_state"),
-                       feed_time_state("trn_dptre_dt").alias("dep_state"))
+                       feed_timestamp("trn_dptre_dt").alias("dep_ts"))
+
+    def bad(text, ts):
+        # Present (not null, not empty) but unreadable; reuses the parsed column.
+        return F.col(text).isNotNull() & (F.col(text) != "") & F.col(ts).isNull()
     w = (Window.partitionBy(*RUN_KEY).orderBy("stop_seq", "stop_rec_id")
          .rowsBetween(Window.unboundedPreceding, -1))
     rec = rec.withColumn("prev", F.last(F.coalesce("dep_ts", "arr_ts"), ignorenulls=True).over(w))
@@ -82,7 +84,7 @@ def stop_order_check(stops: DataFrame) -> DataFrame:
     dep_back = F.col("dep_ts") < F.coalesce("arr_ts", "prev")
     out = rec.groupBy(*RUN_KEY).agg(
         F.count("*").cast("int").alias("n_records"),
-        (F.count_if(F.col("arr_state") == "bad") + F.count_if(F.col("dep_state") == "bad"))
+        (F.count_if(bad("trn_arvl_dt", "arr_ts")) + F.count_if(bad("trn_dptre_dt", "dep_ts")))
         .cast("int").alias("bad_times"),
         (F.count_if(arr_back) + F.count_if(dep_back)).cast("int").alias("backwards"))
     return out.withColumn("ok", (F.col("bad_times") == 0) & (F.col("backwards") == 0))
