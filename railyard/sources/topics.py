@@ -197,6 +197,41 @@ def _msgs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic_messages(spark, tables_dir)
 
 
+# Opening words of each board status text, in the order the states are tested.
+STATUS_TEXT_PREFIXES = [("unknown", "시각 정보 없음"), ("waiting", "출발 "), ("closing", "곧 출발 (탑승 마감)"),
+                        ("boarding", "곧 출발 ("), ("running", "운행 중 ("), ("arrived", "도착 완료 (")]
+
+
+def status_code_of(text_col) -> Column:
+    """The board state of a status text, from its fixed opening words; null if none fits."""
+    c = F.col(text_col) if isinstance(text_col, str) else text_col
+    out = F.lit(None).cast("string")
+    for code, prefix in reversed(STATUS_TEXT_PREFIXES):
+        out = F.when(c.startswith(prefix), F.lit(code)).otherwise(out)
+    return out
+
+
+def status_mix(messages: DataFrame) -> DataFrame:
+    """Per train number and poll day: board snapshots in each state.
+
+    Realtime messages carry no service date; the day is the date of the
+    producer's ``created_at``.  Snapshots without a readable time or train
+    number are left out; replays count as snapshots of their own.
+    """
+    d = decode(messages, TOPIC_REALTIME)
+    d = d.select("trn_no", iso_timestamp("created_at").cast("date").alias("poll_date"),
+                 status_code_of("status").alias("state"))
+    d = d.where(F.col("trn_no").isNotNull() & F.col("poll_date").isNotNull())
+    return d.groupBy("trn_no", "poll_date").agg(
+        F.count("*").alias("snapshots"),
+        *[F.count_if(F.col("state") == code).alias(code) for code, _ in STATUS_TEXT_PREFIXES],
+        F.count_if(F.col("state").isNull()).alias("unrecognised"))
+
+
+def run_status_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return status_mix(_msgs(spark, tables_dir))
+
+
 def run_decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_messages(_msgs(spark, tables_dir))
 
@@ -360,3 +395,22 @@ def _sql_topic_sink() -> str:
 
 
 TOPIC_SINK_SQL = _sql_topic_sink()
+
+
+def _sql_status_code(e: str) -> str:
+    parts = " ".join(f"WHEN starts_with({e}, '{prefix}') THEN '{code}'"
+                     for code, prefix in STATUS_TEXT_PREFIXES)
+    return f"(CASE {parts} END)"
+
+
+STATUS_MIX_SQL = f"""
+WITH d AS ({sql_decode(TOPIC_REALTIME)}),
+t AS (SELECT trn_no, CAST(CASE WHEN regexp_matches(coalesce(created_at, ''),
+                   '^\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,6}})?$')
+                   THEN try_cast(replace(created_at, 'T', ' ') AS TIMESTAMP) END AS DATE) AS poll_date,
+             {_sql_status_code('status')} AS state FROM d)
+SELECT trn_no, poll_date, count(*) AS snapshots,
+       {", ".join(f"count(*) FILTER (WHERE state = '{c}') AS {c}" for c, _ in STATUS_TEXT_PREFIXES)},
+       count(*) FILTER (WHERE state IS NULL) AS unrecognised
+FROM t WHERE trn_no IS NOT NULL AND poll_date IS NOT NULL GROUP BY trn_no, poll_date
+"""

@@ -7,6 +7,7 @@ from tests.conftest import tables_dir
 from tests.duckdb_check import compare
 
 CASES = [
+    (T.run_status_mix, T.STATUS_MIX_SQL),
     (T.run_decode_messages, T.DECODE_MESSAGES_SQL),
     (T.run_bad_message_quarantine, T.BAD_MESSAGE_QUARANTINE_SQL),
     (T.run_message_lag, T.MESSAGE_LAG_SQL),
