@@ -172,3 +172,14 @@ def test_quarantine_table_holds_raw_bad_messages(spark):
     assert q.where(F.col("value").isNull() | F.col("reason").isNull()).count() == 0
     good = T.good_messages(msgs).count()
     assert good + q.count() == msgs.where(F.col("topic").isin(T.TOPICS)).count()
+
+
+def test_topic_table_as_a_folder_of_part_files(spark):
+    """The same ingest reads a tables folder whose topic table is a folder."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{root}/tables/topic_messages.parquet")
+    for path, piece in _split_topic_files(f"{root}/tables/topic_messages.parquet"):
+        pq.write_table(piece, path)
+    got = I.run_stream_delay(spark, f"{root}/tables").drop("created_at")
+    want = T.decode(topic_messages(spark, tables_dir(ODD)), T.TOPIC_DELAY).drop("created_at")
+    _same_rows(got, want)
