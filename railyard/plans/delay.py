@@ -137,7 +137,7 @@ def worst_trains(delays: DataFrame, k: int = 10, min_known: int = 5) -> DataFram
         F.count("arr_delay").alias("known"),
         F.count_if(F.col("arr_delay") > 5).alias("late"))
     per = (per.where(F.col("known") >= min_known)
-           .withColumn("late_share", F.col("late") / F.col("known")))
+           .withColumn("late_share", F.try_divide(F.col("late").cast("double"), F.col("known"))))
     order = [F.col("late_share").desc(), F.col("late").desc(), F.col("trn_no").asc()]
     top = per.orderBy(*order).limit(k)
     w = Window.orderBy(*order)
