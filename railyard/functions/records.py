@@ -47,11 +47,21 @@ def iso_text_col(ts_col) -> Column:
                            F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.second(ts), micros)
 
 
+def ntz_lit(value) -> Column:
+    """A zone-less timestamp literal of a datetime or ISO text.
+
+    Built from text: a Python datetime literal would be read in a time zone
+    and shift when cast to a zone-less timestamp under another session zone.
+    """
+    text = to_datetime(value).replace(tzinfo=None).isoformat(sep=" ")
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def stamp_col(stamp=None) -> Column:
     """The stamp as a zone-less timestamp literal, or the current time when None."""
     if stamp is None:
         return F.localtimestamp()
-    return F.lit(to_datetime(stamp).replace(tzinfo=None)).cast("timestamp_ntz")
+    return ntz_lit(stamp)
 
 
 def board_default(col) -> Column:

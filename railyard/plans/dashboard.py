@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railyard.functions.clock import clock_minute, sql_clock_minute, sql_clock_text
-from railyard.functions.records import shift_ymd, to_datetime
+from railyard.functions.records import ntz_lit, shift_ymd
 from railyard.functions.trip import (anchor_timestamps, countdown_minutes, duration_text,
                                      progress_pct, sql_anchor_minutes, sql_countdowns,
                                      sql_duration_text, sql_progress, sql_trip_state,
@@ -106,7 +106,7 @@ def previous_day_stops(plans: DataFrame, stops: DataFrame) -> DataFrame:
 
 
 def _at(now) -> F.Column:
-    return F.lit(to_datetime(now)).cast("timestamp_ntz")
+    return ntz_lit(now)
 
 
 def anchor_trips(plans: DataFrame, now) -> DataFrame:

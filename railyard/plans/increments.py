@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from railyard.functions.records import to_datetime
+from railyard.functions.records import ntz_lit, to_datetime
 from railyard.session import work_dir
 from railyard.sources.tables import stop_records
 
@@ -42,9 +42,9 @@ def load_increment(spark: SparkSession, stops: DataFrame, table_path: str, mark_
     """Load records with ``mark < fetched_at <= upto`` and then advance the mark."""
     upto = to_datetime(upto)
     mark = read_mark(spark, mark_path)
-    inc = stops.where(F.col("fetched_at") <= F.lit(upto).cast("timestamp_ntz"))
+    inc = stops.where(F.col("fetched_at") <= ntz_lit(upto))
     if mark is not None:
-        inc = inc.where(F.col("fetched_at") > F.lit(mark).cast("timestamp_ntz"))
+        inc = inc.where(F.col("fetched_at") > ntz_lit(mark))
     tag = upto.strftime("%Y%m%dT%H%M%S%f")
     (inc.select(*INCREMENT_COLUMNS).withColumn("upto", F.lit(tag))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

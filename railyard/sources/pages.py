@@ -98,7 +98,8 @@ def page_totals(pages: DataFrame) -> DataFrame:
     """Per distinct page: item objects, ``totalCount`` (0 when absent or not a number),
     the server message, and the parsed item array ``arr``."""
     parsed = parsed_pages(pages)
-    n_items = F.size(F.filter("arr", lambda x: F.schema_of_variant(x).startswith("OBJECT")))
+    # array_size gives null for a missing array whatever the legacy size setting.
+    n_items = F.array_size(F.filter("arr", lambda x: F.schema_of_variant(x).startswith("OBJECT")))
     tv = F.try_variant_get("doc", "$.response.body.totalCount", "variant")
     tkind = F.schema_of_variant(tv)
     # A JSON integer, or a string holding one; anything else counts as 0.

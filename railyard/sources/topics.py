@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from railyard.functions.clock import iso_timestamp
 from railyard.functions.delay import (delay_code, delay_label, delay_minutes, sql_delay_code,
                                       sql_delay_label, sql_delay_minutes)
-from railyard.functions.records import to_datetime
+from railyard.functions.records import ntz_lit, to_datetime
 from railyard.sources.tables import topic_messages
 
 TOPIC_SCHEDULE = "train-schedule"
@@ -269,7 +269,7 @@ def run_stamp_ingest_time(spark: SparkSession, tables_dir: str,
     instant = to_datetime(stamp)
     if instant.tzinfo is not None:
         instant = instant.astimezone(dt.timezone.utc)
-    utc_wall = F.lit(instant.replace(tzinfo=None)).cast("timestamp_ntz")
+    utc_wall = ntz_lit(instant.replace(tzinfo=None))
     created = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall) if shift else utc_wall
     return d.select("msg_offset", F.col("created_at").alias("producer_created_at"),
                     created.alias("created_at"))
