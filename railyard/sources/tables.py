@@ -8,25 +8,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-RAIL_TABLES = {
-    "run_plans": [
-        "src_seq", "run_ymd", "trn_no", "dptre_stn_cd", "dptre_stn_nm",
-        "arvl_stn_cd", "arvl_stn_nm", "trn_plan_dptre_dt", "trn_plan_arvl_dt",
-    ],
-    "stop_records": [
-        "stop_rec_id", "run_ymd", "trn_no", "stop_seq", "mrnt_nm", "stn_nm",
-        "stop_se_nm", "trn_dptre_dt", "trn_arvl_dt", "fetched_at",
-    ],
-    "landed_pages": [
-        "request_id", "page_no", "endpoint", "run_ymd", "trn_no", "fetched_at",
-        "http_status", "body",
-    ],
-    "topic_messages": [
-        "msg_offset", "topic", "topic_partition", "broker_ts", "msg_key", "value",
-    ],
-    "board_instants": ["instant_id", "station_nm", "as_of"],
-    "publish_ledger": ["job", "run_ymd", "row_count", "published_at"],
+# Column types of the raw tables.  Timestamps are zone-less local service time.
+RAIL_SCHEMAS = {
+    "run_plans": "src_seq bigint, run_ymd string, trn_no string, dptre_stn_cd string, "
+                 "dptre_stn_nm string, arvl_stn_cd string, arvl_stn_nm string, "
+                 "trn_plan_dptre_dt string, trn_plan_arvl_dt string",
+    "stop_records": "stop_rec_id bigint, run_ymd string, trn_no string, stop_seq int, "
+                    "mrnt_nm string, stn_nm string, stop_se_nm string, trn_dptre_dt string, "
+                    "trn_arvl_dt string, fetched_at timestamp_ntz",
+    "landed_pages": "request_id bigint, page_no int, endpoint string, run_ymd string, "
+                    "trn_no string, fetched_at timestamp_ntz, http_status int, body string",
+    "topic_messages": "msg_offset bigint, topic string, topic_partition int, "
+                      "broker_ts timestamp_ntz, msg_key binary, value binary",
+    "board_instants": "instant_id bigint, station_nm string, as_of timestamp_ntz",
+    "publish_ledger": "job string, run_ymd string, row_count bigint, published_at timestamp_ntz",
 }
+RAIL_TABLES = {name: [c.split()[0] for c in ddl.split(", ")] for name, ddl in RAIL_SCHEMAS.items()}
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -34,10 +31,15 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one raw table with its documented columns."""
-    df = spark.read.parquet(table_path(tables_dir, name))
-    cols = RAIL_TABLES.get(name)
-    return df.select(*cols) if cols else df
+    """Read one raw table with its documented columns and types.
+
+    The explicit schema asks Parquet for zone-less timestamps directly, so
+    the result does not depend on the session's timestamp inference setting.
+    """
+    ddl = RAIL_SCHEMAS.get(name)
+    if ddl is None:
+        return spark.read.parquet(table_path(tables_dir, name))
+    return spark.read.schema(ddl).parquet(table_path(tables_dir, name))
 
 
 def run_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
