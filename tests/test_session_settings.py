@@ -1,4 +1,4 @@
-"""Results do not depend on the session's ANSI mode or time zone."""
+"""Results do not depend on the session's ANSI mode, time zone or timestamp inference."""
 
 import pytest
 
@@ -27,7 +27,8 @@ CASES = [
 
 @pytest.fixture
 def other_settings(spark):
-    keys = {"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "America/New_York"}
+    keys = {"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.parquet.inferTimestampNTZ.enabled": "false"}
     old = {k: spark.conf.get(k) for k in keys}
     for k, v in keys.items():
         spark.conf.set(k, v)
