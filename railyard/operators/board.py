@@ -131,11 +131,15 @@ def board_top_n(plans: DataFrame, instants: DataFrame, n: int = 5,
     if time_mode == "timestamp":
         return _board_by_instant(plans, instants, n, lookback_min)
     dep = clock_text("trn_plan_dptre_dt", "99:99")
-    cands = plans.withColumn("win_dep", dep)
-    per_text = Window.partitionBy("run_ymd", "dptre_stn_nm", "win_dep").orderBy("src_seq")
+    # One hash partitioning by (date, station, hour prefix) serves both
+    # reductions below: a departure text determines its prefix, so adding the
+    # prefix to the per-text window keys leaves its groups unchanged.
+    cands = (plans.withColumn("win_dep", dep)
+             .withColumn("prefix", F.substring("win_dep", 1, 2))
+             .repartition("run_ymd", "dptre_stn_nm", "prefix"))
+    per_text = Window.partitionBy("run_ymd", "dptre_stn_nm", "prefix", "win_dep").orderBy("src_seq")
     cands = (cands.withColumn("_r", F.row_number().over(per_text))
-             .where(F.col("_r") <= n).drop("_r")
-             .withColumn("prefix", F.substring("win_dep", 1, 2)))
+             .where(F.col("_r") <= n).drop("_r"))
     polls = poll_keys(instants).withColumn(
         "cutoff", hm_of(F.col("as_of") - F.make_dt_interval(mins=F.lit(lookback_min))))
     keys = (polls.select("poll_ymd", "station_nm", "cutoff").distinct()
