@@ -105,3 +105,15 @@ def test_progress_stays_within_bounds(spark):
     rows = run_trip_status(spark, tables_dir("sf0.01"), now="2026-02-10 23:45:00")
     bad = rows.where((F.col("progress_pct") < 0) | (F.col("progress_pct") > 100)).count()
     assert bad == 0 and rows.where(F.col("status_code") == "running").count() > 0
+
+
+def test_command_line_writes_a_job_result(spark):
+    import tempfile
+
+    from railyard.__main__ import main
+    from railyard.plans.dashboard import run_runs_per_day
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/runs_per_day"
+    assert main(["runs_per_day", "--tables", tables_dir("sf0.01"), "--out", out]) == 0
+    written = spark.read.parquet(out)
+    assert sorted(map(tuple, written.collect())) == \
+        sorted(map(tuple, run_runs_per_day(spark, tables_dir("sf0.01")).collect()))
