@@ -51,8 +51,9 @@ def _keep_first_copy(key, batches, state):
         return
     i = rows["msg_offset"].idxmin()
     state.update((int(rows.at[i, "msg_offset"]),))
-    seen_ms = int(pd.Timestamp(rows.at[i, "event_ts"]).timestamp() * 1000)
-    state.setTimeoutTimestamp(seen_ms + _REPLAY_BOUND_MS)
+    # Epoch milliseconds computed by Spark: the same basis as the watermark,
+    # whatever the session time zone.
+    state.setTimeoutTimestamp(int(rows.at[i, "event_ms"]) + _REPLAY_BOUND_MS)
     yield rows.loc[[i], ["msg_offset", "broker_ts", "value"]]
 
 
@@ -60,7 +61,8 @@ def first_copies(stream: DataFrame, topic: str = TOPIC_DELAY) -> DataFrame:
     """The first copy (lowest offset) of each distinct payload of ``topic``."""
     m = (stream.where(F.col("topic") == topic)
          .select("msg_offset", "broker_ts", "value",
-                 F.col("broker_ts").cast("timestamp").alias("event_ts"))
+                 F.col("broker_ts").cast("timestamp").alias("event_ts"),
+                 F.unix_millis(F.col("broker_ts").cast("timestamp")).alias("event_ms"))
          .withWatermark("event_ts", REPLAY_BOUND))
     return m.groupBy("value").applyInPandasWithState(
         _keep_first_copy, FIRST_COPY_SCHEMA, "first_offset bigint", "append",

@@ -183,3 +183,30 @@ def test_topic_table_as_a_folder_of_part_files(spark):
     got = I.run_stream_delay(spark, f"{root}/tables").drop("created_at")
     want = T.decode(topic_messages(spark, tables_dir(ODD)), T.TOPIC_DELAY).drop("created_at")
     _same_rows(got, want)
+
+
+def test_dedup_across_batches_in_another_zone(spark):
+    """Replays split over several micro-batches are still dropped, with state timeouts
+    computed the same way whatever the session zone."""
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        for path, piece in _split_topic_files(src, parts=4):
+            pq.write_table(piece, path)
+        stream = topic_stream(spark, src, glob="*.parquet", max_files_per_trigger=1)
+        (S.first_copies(stream).writeStream
+         .foreachBatch(S.BatchTableWriter(f"{root}/table", transform=lambda b, _: S.dedup_rows(b)))
+         .option("checkpointLocation", f"{root}/_checkpoint")
+         .trigger(availableNow=True).start().awaitTermination())
+        got = S.read_batches(spark, f"{root}/table").drop("batch_id")
+        msgs = topic_messages(spark, tables_dir(ODD)).where(F.col("topic") == T.TOPIC_DELAY)
+        first = msgs.groupBy("value").agg(F.min("msg_offset").alias("msg_offset"))
+        want = S.dedup_rows(msgs.join(first, ["value", "msg_offset"], "left_semi")
+                            .select("msg_offset", "broker_ts", "value"))
+        _same_rows(got.select(*want.columns), want)
+        batches = S.read_batches(spark, f"{root}/table").select("batch_id").distinct().count()
+        assert batches > 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
