@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from railyard.llm.tables import read_table, text_slices, with_field
 
 LEAF_CHARS = 4096
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 300_000
 
 
 @lru_cache(maxsize=1)
@@ -124,7 +124,7 @@ def pack_ids(texts: pa.Array, words: _Words) -> pa.Array:
 def _encode(path: str, leaf_chars: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _Words(load_tokenizer(path), leaf_chars)
-        for part in text_slices(batches, "text"):
+        for part in text_slices(batches, "text", 2 << 20):
             ids = pack_ids(part["text"], words).cast(pa.binary())
             yield pa.RecordBatch.from_arrays([*part.columns, ids], [*part.schema.names, "token_ids"])
     return run

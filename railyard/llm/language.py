@@ -35,11 +35,15 @@ _CELLS = 1 << 16
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Cell of the trigram that starts at each byte, and where each text starts."""
+    """Cell of the trigram around each byte, and where each text starts.
+
+    Cell 0 is for bytes that are no letter: numbers and signs tell no language.
+    """
     body, starts = joined_bytes(pc.ascii_lower(pc.fill_null(texts, "")))
     x = body.astype(np.uint32)
     cells = np.zeros(len(x), np.uint32)
-    cells[:-2] = (x[:-2] * 40503 + x[1:-1] * 10007 + x[2:] * 251) % _CELLS
+    cells[1:-1] = (x[:-2] * 40503 + x[1:-1] * 10007 + x[2:] * 251) % (_CELLS - 1) + 1
+    cells[~(((x >= 97) & (x <= 122)) | (x >= 128))] = 0
     return cells, starts
 
 
@@ -69,15 +73,18 @@ def fit_profiles(docs: DataFrame, languages: tuple[str, ...] = LANGUAGES, fit_ro
         mine = seen[seen["lang"] == lang]
         table[k, mine["cell"].to_numpy(np.int64)] += mine["seen"].to_numpy(np.float64)
     table[-1] = 1
-    return np.log(table / table.sum(1, keepdims=True)).astype(np.float32)
+    table[:, 0] = 0
+    table = table / table.sum(1, keepdims=True)
+    table[:, 0] = 1  # log 0: no evidence
+    return np.log(table).astype(np.float32)
 
 
 def _text_evidence(profiles, limit: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = profiles.value
-        for part in text_slices(batches, "text", 4 << 20):
+        for part in text_slices(batches, "text"):
             cells, starts = _trigrams(part["text"])
-            n = np.maximum(np.diff(starts) - 1, 1)
+            n = np.maximum(np.add.reduceat(cells > 0, starts[:-1], dtype=np.int64), 1)
             fit = np.stack([np.add.reduceat(row[cells], starts[:-1], dtype=np.float64) for row in table], 1)
             fit *= (np.minimum(n, limit) / n)[:, None]
             text = pa.FixedSizeListArray.from_arrays(pa.array(fit.ravel()), len(table)).cast(pa.list_(pa.float64()))
@@ -93,9 +100,20 @@ def _told(value: Column, trust: float, languages: tuple[str, ...]) -> Column:
                      .otherwise(0.0) for lang in (*languages, UNKNOWN)])
 
 
-def _posterior(logs: Column) -> Column:
-    raised = F.transform(logs, lambda x: F.exp(x - F.array_max(logs)))
-    return F.transform(raised, lambda x: x / F.aggregate(raised, F.lit(0.0), lambda a, b: a + b))
+def _posterior(rows: DataFrame, logs: str, name: str) -> DataFrame:
+    """``rows`` with the log evidence in column ``logs`` turned into probabilities, step by step."""
+    rows = rows.withColumn("_top", F.array_max(logs))
+    rows = rows.withColumn("_raised", F.transform(logs, lambda x: F.exp(x - F.col("_top"))))
+    rows = rows.withColumn("_all", F.aggregate("_raised", F.lit(0.0), lambda a, b: a + b))
+    return rows.withColumn(name, F.transform("_raised", lambda x: x / F.col("_all"))).drop("_top", "_raised", "_all")
+
+
+def _smoothed(rows: DataFrame, held: str, above: str, name: str) -> DataFrame:
+    """``rows`` with counts ``held``, less the row's own share, smoothed towards ``above``."""
+    rows = rows.withColumn("_rest", F.zip_with(held, "own", lambda a, b: F.greatest(a - b, F.lit(0.0))))
+    rows = rows.withColumn("_n", F.aggregate("_rest", F.lit(PRIOR_WEIGHT), lambda a, b: a + b))
+    return rows.withColumn(name, F.zip_with(
+        "_rest", above, lambda a, b: (a + PRIOR_WEIGHT * b) / F.col("_n"))).drop("_rest", "_n")
 
 
 def identify_languages(texts: DataFrame, profiles: np.ndarray, languages: tuple[str, ...] = LANGUAGES) -> DataFrame:
@@ -123,9 +141,8 @@ def identify_languages(texts: DataFrame, profiles: np.ndarray, languages: tuple[
     unknown = F.array(*[F.lit(0.0)] * (size - 1), F.log(F.lit(UNKNOWN_PRIOR)))
     logs = F.zip_with(F.zip_with("fit", unknown, lambda a, b: a + b),
                       F.zip_with("told", "placed", lambda a, b: a + b), lambda a, b: a + b)
-    seen = save_table(seen.select(*keys, "host", "lettered", logs.alias("logs"))
-                      .withColumn("own", _posterior(F.col("logs")))
-                      .withColumn("domain", F.substring_index("host", ".", -2)), "evidence")
+    seen = _posterior(seen.select(*keys, "host", "lettered", logs.alias("logs")), "logs", "own")
+    seen = save_table(seen.withColumn("domain", F.substring_index("host", ".", -2)), "evidence")
 
     counted = [F.sum(F.when(F.col("lettered"), F.col("own")[k]).otherwise(0.0)) for k in range(size)]
     counts = save_table(seen.rollup("domain", "host").agg(F.grouping_id().alias("level"), F.array(*counted).alias("held")),
@@ -138,17 +155,12 @@ def identify_languages(texts: DataFrame, profiles: np.ndarray, languages: tuple[
     hosts = save_table(counts.filter("level = 0").join(domains, "domain").select(
         "host", F.col("held").alias("host_held"), "domain_held"), "hosts")
 
-    def smoothed(held: Column, own: Column, above: Column) -> Column:
-        rest = F.zip_with(held, own, lambda a, b: F.greatest(a - b, F.lit(0.0)))
-        n = F.aggregate(rest, F.lit(PRIOR_WEIGHT), lambda a, b: a + b)
-        return F.zip_with(rest, above, lambda a, b: (a + PRIOR_WEIGHT * b) / n)
-
-    joined = seen.join(hosts, "host", "left")
-    prior = smoothed(F.col("host_held"), F.col("own"), smoothed(F.col("domain_held"), F.col("own"), overall))
-    fused = _posterior(F.zip_with("logs", prior, lambda a, b: a + F.log(b)))
+    joined = seen.join(hosts, "host", "left").withColumn("overall", overall)
+    joined = _smoothed(_smoothed(joined, "domain_held", "overall", "above"), "host_held", "above", "prior")
+    joined = joined.withColumn("fused", F.zip_with("logs", "prior", lambda a, b: a + F.log(b)))
     names = F.array(*[F.lit(x) for x in (*languages, UNKNOWN)])
     best = F.array_position("posterior", F.array_max("posterior")).cast("int")
-    return joined.withColumn("posterior", fused).select(
+    return _posterior(joined, "fused", "posterior").select(
         *keys, F.when(F.col("lettered"), F.element_at(names, best)).otherwise(UNKNOWN).alias("language"),
         F.when(F.col("lettered"), F.array_max("posterior")).otherwise(1.0).alias("probability"), "posterior")
 

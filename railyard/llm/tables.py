@@ -36,13 +36,13 @@ def spread_sample(df: DataFrame, rows: int, *columns: str) -> DataFrame:
     return df.filter(F.expr(f"pmod(xxhash64({', '.join(columns)}), 1000000)") < int(share * 1_000_000))
 
 
-def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All texts as one run of bytes, a line feed after each, and where each one starts."""
+def joined_bytes(texts: pa.Array, gap: bytes = b"\n") -> tuple[np.ndarray, np.ndarray]:
+    """All texts as one run of bytes, ``gap`` after each, and where each one starts."""
     raw = texts.cast(pa.large_binary())
     sizes = pc.binary_length(raw).to_numpy(zero_copy_only=False)
-    starts = np.concatenate([[0], np.cumsum(sizes + 1)]).astype(np.int64)
+    starts = np.concatenate([[0], np.cumsum(sizes + len(gap))]).astype(np.int64)
     row = pa.LargeListArray.from_arrays(pa.array([0, len(raw)], pa.int64()), raw)
-    body = pc.binary_join(row, pa.scalar(b"\n", pa.large_binary()))[0].as_py() + b"\n"
+    body = pc.binary_join(row, pa.scalar(gap, pa.large_binary()))[0].as_py() + gap
     return np.frombuffer(body, np.uint8), starts
 
 
@@ -55,11 +55,11 @@ def drop_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def with_field(df: DataFrame, name: str, kind: str) -> StructType:
     """The columns of ``df`` and one more, as a schema of its own."""
-    return StructType(list(df.schema.fields)).add(name, kind)
+    return StructType([*df.schema.fields, *StructType.fromDDL(f"{name} {kind}").fields])
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str,
-                max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+                max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into runs of whole rows of at most ``max_bytes`` of text.
 
     A single longer text is a slice of its own, so memory follows the longest
