@@ -57,7 +57,7 @@ class ByteNetwork:
         chunk = np.maximum(best, np.concatenate([best[1:], best[-1:]]))
         last = first + halves - 1
         chunk[last] = best[last]  # a text's last half is a chunk of its own
-        logit = np.maximum(chunk, 0) @ self.weights + self.bias
+        logit = (np.maximum(chunk, 0) * self.weights).sum(1, dtype=np.float64) + self.bias
         mean = np.add.reduceat(logit, first, dtype=np.float64) / halves
         return 1 / (1 + np.exp(-np.clip(mean, -30, 30)))
 
