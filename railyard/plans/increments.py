@@ -1,12 +1,9 @@
 """Incremental stop-record loading by landing time.
 
 Stop records land in increments of ``fetched_at``.  Each increment
-``(mark, upto]`` is written to its own folder per service date,
-``run_ymd=<d>/upto=<t>``, in overwrite mode, and only then is the mark
-advanced; rerunning an increment replaces its folder, so nothing is
-appended twice.  Reading the table keeps, per run, the records of its
-latest landing, so a run landed again (even days later) replaces its
-earlier stops.
+``(mark, upto]`` is merged into the partitions of its own service dates, where
+a run's latest landing replaces its earlier ones, and only then is the mark
+advanced; merging an increment again changes nothing.
 """
 
 from __future__ import annotations
@@ -16,6 +13,7 @@ from pyspark.sql import functions as F
 
 from railyard.functions.records import ntz_lit, to_datetime
 from railyard.session import work_dir
+from railyard.sources.partitioned import merge_partitions, read_partitions
 from railyard.sources.tables import stop_records
 
 MARK_SCHEMA = "upto timestamp_ntz, rows bigint, marked_at timestamp"
@@ -23,7 +21,7 @@ INCREMENT_COLUMNS = ["stop_rec_id", "run_ymd", "trn_no", "stop_seq", "mrnt_nm",
                      "stop_se_nm", "trn_dptre_dt", "trn_arvl_dt", "fetched_at"]
 TABLE_SCHEMA = ("stop_rec_id bigint, trn_no string, stop_seq int, mrnt_nm string, stn_nm string, "
                 "stop_se_nm string, trn_dptre_dt string, trn_arvl_dt string, "
-                "fetched_at timestamp_ntz, run_ymd string, upto string")
+                "fetched_at timestamp_ntz, run_ymd string")
 
 
 def read_mark(spark: SparkSession, mark_path: str):
@@ -45,10 +43,9 @@ def load_increment(spark: SparkSession, stops: DataFrame, table_path: str, mark_
     inc = stops.where(F.col("fetched_at") <= ntz_lit(upto))
     if mark is not None:
         inc = inc.where(F.col("fetched_at") > ntz_lit(mark))
-    tag = upto.strftime("%Y%m%dT%H%M%S%f")
-    (inc.select(*INCREMENT_COLUMNS).withColumn("upto", F.lit(tag))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_ymd", "upto").parquet(table_path))
+    inc = inc.select(*INCREMENT_COLUMNS)
+    merge_partitions(inc, inc.select("run_ymd"), table_path,
+                     lambda t: latest_landing(t.dropDuplicates(["stop_rec_id"])))
     rows = inc.count()
     (spark.createDataFrame([(upto, rows)], "upto timestamp_ntz, rows bigint")
      .withColumn("marked_at", F.current_timestamp())
@@ -57,12 +54,8 @@ def load_increment(spark: SparkSession, stops: DataFrame, table_path: str, mark_
 
 
 def current_stops(spark: SparkSession, table_path: str) -> DataFrame:
-    """Per run, the records of its latest landing (a record loaded twice counts once)."""
-    t = spark.read.schema(TABLE_SCHEMA).parquet(table_path).dropDuplicates(["stop_rec_id"])
-    w = Window.partitionBy("run_ymd", "trn_no")
-    return (t.withColumn("_latest", F.max("fetched_at").over(w))
-            .where(F.col("fetched_at") == F.col("_latest"))
-            .select(*INCREMENT_COLUMNS))
+    """The stop table: per run, the records of its latest landing."""
+    return read_partitions(spark, table_path, TABLE_SCHEMA).select(*INCREMENT_COLUMNS)
 
 
 def latest_landing(stops: DataFrame) -> DataFrame:

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from railyard.functions.records import stamp_col
 from railyard.operators.plans import PLAN_SERVING_WIDTHS, conform_rows
 from railyard.operators.stops import stop_order_check
-from railyard.plans.board import BOARD_COLUMNS
 from railyard.plans.delay import DELAY_COLUMNS, REPORT_STAMP
 from railyard.plans.publishing import (JOB_DELAY, append_ledger, published_dates,
                                        read_ledger)
 from railyard.sources.pages import plan_ingest, quarantine_pages, stop_ingest, write_by_date
+from railyard.sources.partitioned import read_partitions, replace_partitions
 from railyard.sources.topics import publish_json, to_message
 
 # Board message fields, in the status serving table's order.
@@ -71,14 +71,20 @@ def run_plan_ingest_job(pages: DataFrame, table_path: str, quarantine_path: str)
 
 
 def run_stop_ingest_job(pages: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Typed stop table by service date.
+    """Typed stop table by service date, in which a run fetched again replaces its own stops.
 
-    ``pages`` should hold every landed page of the dates to refresh: each
-    run's latest fetch is chosen among them, and the dates present are
-    overwritten whole, so a run fetched again replaces its stops.
+    Other runs of the same dates stay as they are, so ``pages`` may hold any
+    set of fetches.
     """
-    rows = stop_ingest(pages)
-    write_by_date(rows.select(*[c for c in rows.columns if c != "run_ymd"], "run_ymd"), table_path)
+    rows = stop_ingest(pages).persist()
+    touched = rows.select("run_ymd").distinct()
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
+    stored = read_partitions(pages.sparkSession, table_path, schema).join(touched, "run_ymd", "left_semi")
+    again = rows.select(F.col("run_ymd").alias("_date"), F.col("trn_no").alias("_train")).distinct()
+    others = stored.join(again, (F.col("run_ymd") == F.col("_date")) & F.col("trn_no").eqNullSafe(F.col("_train")),
+                         "left_anti")
+    replace_partitions(others.select(*rows.columns).unionByName(rows), touched, table_path)
+    rows.unpersist()
     quarantine_pages(pages.where(F.col("endpoint") == "runInfo")) \
         .write.mode("overwrite").parquet(quarantine_path)
 
@@ -89,6 +95,3 @@ def quarantine_stop_runs(stops: DataFrame, path: str) -> DataFrame:
     checked.where(~F.col("ok")).write.mode("overwrite").parquet(path)
     return checked
 
-
-def board_messages(board: DataFrame) -> DataFrame:
-    return board.select(*BOARD_COLUMNS[:1], to_message(board, BOARD_MESSAGE_FIELDS).alias("value"))

@@ -18,7 +18,7 @@ from railyard.functions.records import KIND_SCHEDULE, iso_text, stamp_col
 from railyard.operators.plans import DEFAULT_ORIGIN
 from railyard.plans.delay import DELAY_COLUMNS, DELAY_ROWS_CTE, REPORT_STAMP, delay_analysis
 from railyard.session import work_dir
-from railyard.sources.pages import write_by_date
+from railyard.sources.partitioned import read_partitions, replace_partitions
 from railyard.sources.tables import (publish_ledger, run_plans, stop_records, table_path,
                                      topic_messages)
 from railyard.sources.topics import (TOPIC_DELAY, TOPIC_SCHEDULE, decode, publish_json,
@@ -154,24 +154,30 @@ def run_delay_backfill_job(spark: SparkSession, plans: DataFrame, stops: DataFra
     """Recompute the delay table for service dates ``first..last`` and overwrite them.
 
     Dates are ``yyyyMMdd`` text, so text order is date order and the range
-    filter reaches the scans.  Only the dates present in the result are
-    overwritten; a ledger row is appended per date with rows, after the data.
-    Returns the requested dates that produced no rows.
+    filter reaches the scans.  The table is partitioned by origin station and
+    date: each requested date's partition of ``origin`` is replaced, also when
+    it no longer has rows, and other stations keep theirs.  A ledger row is
+    appended per date with rows, after the data.  Returns the requested dates
+    that produced no rows.
     """
     in_range = F.col("run_ymd").between(first, last)
     p, s = plans.where(in_range), stops.where(in_range)
-    rows = delay_analysis(p, s, origin, stamp).select(*DELAY_COLUMNS)
-    write_by_date(rows.select(*[c for c in DELAY_COLUMNS if c != "run_ymd"], "run_ymd"),
-                  table_path)
-    written = read_delay_table(spark, table_path).where(in_range)
-    counts = written.groupBy("run_ymd").agg(F.count("*").alias("row_count"))
+    rows = delay_analysis(p, s, origin, stamp).select(*DELAY_COLUMNS).persist()
+    station = F.lit(origin if isinstance(origin, str) else ",".join(sorted(origin)))
+    stored = read_partitions(spark, table_path, f"{DELAY_TABLE_SCHEMA}, origin string").where(in_range)
+    requested = p.select("run_ymd").union(stored.select("run_ymd")).distinct().persist()
+    replace_partitions(rows.withColumn("origin", station),
+                       requested.select(station.alias("origin"), "run_ymd"), table_path)
+    counts = rows.groupBy("run_ymd").agg(F.count("*").alias("row_count"))
     append_ledger(counts, JOB_DELAY, ledger_path, stamp)
-    requested = p.select("run_ymd").distinct()
-    return requested.join(counts, "run_ymd", "left_anti")
+    empty = [r[0] for r in requested.join(counts, "run_ymd", "left_anti").collect()]
+    rows.unpersist()
+    requested.unpersist()
+    return spark.createDataFrame([(d,) for d in empty], "run_ymd string")
 
 
 def read_delay_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(DELAY_TABLE_SCHEMA).parquet(path).select(*DELAY_COLUMNS)
+    return read_partitions(spark, path, f"{DELAY_TABLE_SCHEMA}, origin string").select(*DELAY_COLUMNS)
 
 
 def date_span(plans: DataFrame) -> tuple[str, str]:

@@ -1,72 +1,37 @@
-"""Stateful stream jobs: replay dedup, per-line summary, delay upsert, board stream.
-
-* Replays of a delay message carry identical value bytes and reach the
-  broker within five minutes of the first copy.  ``first_copies`` keeps, per
-  payload, the copy with the lowest offset, remembering a payload in
-  ``applyInPandasWithState`` state only until the event-time watermark on
-  ``broker_ts`` has passed it by that bound, so state stays bounded.
-* The per-line summary adds per-batch partial counts of first copies; the
-  summary is the sum over batches, so it is exact and order-free.
+"""Stream jobs that keep tables up to date: replay dedup, per-line summary, delay upsert, board stream.
+
+* Replays of a delay message carry identical value bytes and reach the broker
+  within five minutes of the first copy. Each batch is merged into a table
+  with one row per payload, the copy with the lowest offset; only the days
+  that lie within five minutes of the batch's own messages are read. A message
+  is never late: files may come in any order, and a first copy that comes
+  after its replay takes the replay's place.
+* The per-line summary is computed from that table.
 * The delay upsert keeps, per run, the message with the latest producer
-  ``created_at`` (ties: higher offset).  That choice is associative and
-  commutative, so merging batches in any order or twice gives one answer.
+  ``created_at`` (ties: higher offset), merged by service date.
 """
 
 from __future__ import annotations
 
-import sys
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from railyard.functions.clock import iso_timestamp
 from railyard.functions.records import ymd
 from railyard.plans.board import BOARD_COLUMNS, departure_board
 from railyard.session import work_dir
+from railyard.sources.partitioned import merge_partitions, read_partitions
 from railyard.sources.tables import run_plans
 from railyard.sources.topics import (DELAY_FIELDS, TOPIC_DELAY, decode, sql_decode, typed_field,
                                      value_doc)
 from railyard.streaming.sinks import BatchTableWriter, read_batches
 from railyard.streaming.sources import instant_stream, topic_stream
 
-# Ship this module's per-group pandas function to the Python workers by value,
-# so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-REPLAY_BOUND = "5 minutes"
-_REPLAY_BOUND_MS = 5 * 60 * 1000
-FIRST_COPY_SCHEMA = "msg_offset bigint, broker_ts timestamp_ntz, value binary"
-
-
-def _keep_first_copy(key, batches, state):
-    """Emit the lowest-offset copy of a payload the first time it is seen."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        return
-    i = rows["msg_offset"].idxmin()
-    state.update((int(rows.at[i, "msg_offset"]),))
-    # Epoch milliseconds computed by Spark: the same basis as the watermark,
-    # whatever the session time zone.
-    state.setTimeoutTimestamp(int(rows.at[i, "event_ms"]) + _REPLAY_BOUND_MS)
-    yield rows.loc[[i], ["msg_offset", "broker_ts", "value"]]
-
-
-def first_copies(stream: DataFrame, topic: str = TOPIC_DELAY) -> DataFrame:
-    """The first copy (lowest offset) of each distinct payload of ``topic``."""
-    m = (stream.where(F.col("topic") == topic)
-         .select("msg_offset", "broker_ts", "value",
-                 F.col("broker_ts").cast("timestamp").alias("event_ts"),
-                 F.unix_millis(F.col("broker_ts").cast("timestamp")).alias("event_ms"))
-         .withWatermark("event_ts", REPLAY_BOUND))
-    return m.groupBy("value").applyInPandasWithState(
-        _keep_first_copy, FIRST_COPY_SCHEMA, "first_offset bigint", "append",
-        GroupStateTimeout.EventTimeTimeout)
+REPLAY_BOUND = "INTERVAL 5 MINUTES"
+FIRST_COPY_SCHEMA = ("payload string, msg_offset bigint, broker_ts timestamp_ntz, run_ymd string, "
+                     "trn_no string, mrnt_nm string, arr_delay int, broker_ymd string")
 
 
 def _delay_fields(df: DataFrame, names) -> DataFrame:
@@ -75,30 +40,31 @@ def _delay_fields(df: DataFrame, names) -> DataFrame:
     return df.select("*", *[typed_field(doc, n, kinds[n]).alias(n) for n in names])
 
 
-def dedup_rows(first: DataFrame) -> DataFrame:
-    return _delay_fields(first, ["run_ymd", "trn_no", "arr_delay"]).select(
-        "msg_offset", "broker_ts", "run_ymd", "trn_no", "arr_delay")
+def first_copies(rows: DataFrame) -> DataFrame:
+    """Of the rows of each payload, the one with the lowest offset."""
+    others = F.struct(*[c for c in rows.columns if c != "payload"])
+    return rows.groupBy("payload").agg(F.min_by(others, "msg_offset").alias("first")).select("payload", "first.*")
 
 
-def line_partials(first: DataFrame) -> DataFrame:
-    """Per-line partial counts of one batch of first copies (null line is its own group)."""
-    rows = _delay_fields(first, ["mrnt_nm", "arr_delay"])
-    return rows.groupBy("mrnt_nm").agg(
-        F.count("*").alias("messages"), F.count("arr_delay").alias("arr_known"),
-        F.count_if(F.col("arr_delay") > 0).alias("arr_late"),
-        F.sum("arr_delay").cast("bigint").alias("arr_sum"))
+def merge_first_copies(messages: DataFrame, path: str) -> None:
+    """Merge a batch of delay messages into the table of first copies at ``path``."""
+    rows = _delay_fields(messages.select("msg_offset", "broker_ts", "value"),
+                         ["run_ymd", "trn_no", "mrnt_nm", "arr_delay"])
+    rows = rows.withColumns({"payload": F.sha2("value", 256), "broker_ymd": ymd("broker_ts")}).drop("value")
+    near = F.array(*[ymd(F.expr(f"broker_ts {sign} {REPLAY_BOUND}")) for sign in "-+"])
+    touched = messages.select(F.explode(near).alias("broker_ymd"))
+    merge_partitions(rows, touched, path, first_copies)
+
+
+def read_first_copies(spark: SparkSession, path: str) -> DataFrame:
+    return read_partitions(spark, path, FIRST_COPY_SCHEMA)
 
 
-def line_summary(partials: DataFrame) -> DataFrame:
-    """The running per-line summary from all partial batches."""
-    g = partials.groupBy("mrnt_nm").agg(
-        F.sum("messages").cast("bigint").alias("messages"),
-        F.sum("arr_known").cast("bigint").alias("arr_known"),
-        F.sum("arr_late").cast("bigint").alias("arr_late"),
-        F.sum("arr_sum").alias("arr_sum"))
-    return g.select("mrnt_nm", "messages", "arr_known", "arr_late",
-                    F.try_divide(F.col("arr_sum").cast("double"), F.col("arr_known"))
-                    .alias("mean_arr_delay"))
+def line_summary(first: DataFrame) -> DataFrame:
+    """Messages, known and late arrivals and mean arrival delay per line (a missing line is its own group)."""
+    return first.groupBy("mrnt_nm").agg(
+        F.count("*").alias("messages"), F.count("arr_delay").alias("arr_known"),
+        F.count_if(F.col("arr_delay") > 0).alias("arr_late"), F.avg("arr_delay").alias("mean_arr_delay"))
 
 
 UPSERT_COLUMNS = ["run_ymd", "trn_no", "msg_offset", "mrnt_nm", "dptre_stn_nm", "arvl_stn_nm",
@@ -126,9 +92,17 @@ def delay_upserts(messages: DataFrame) -> DataFrame:
     return latest_per_run(d.select(*UPSERT_COLUMNS, "created_ts"))
 
 
-def merged_delay_table(upserts: DataFrame) -> DataFrame:
-    """The serving table after merging any set of upsert batches (replays included)."""
-    return latest_per_run(upserts).select(*UPSERT_COLUMNS)
+def merge_delays(messages: DataFrame, path: str) -> None:
+    """Merge a batch of delay messages into the serving table at ``path``, one row per run."""
+    rows = delay_upserts(messages)
+    merge_partitions(rows, rows.select("run_ymd"), path, latest_per_run)
+
+
+def read_delays(spark: SparkSession, path: str) -> DataFrame:
+    """The delay serving table: one current row per run."""
+    kinds = dict(DELAY_FIELDS) | {"msg_offset": "bigint"}
+    schema = ", ".join(f"{c} {kinds[c] if kinds[c] in ('int', 'bigint') else 'string'}" for c in UPSERT_COLUMNS)
+    return read_partitions(spark, path, schema).select(*UPSERT_COLUMNS)
 
 
 # ------------------------------------------------------------ run functions ---
@@ -139,31 +113,40 @@ def _run_batches(query_df: DataFrame, root: str, transform) -> None:
      .trigger(availableNow=True).start().awaitTermination())
 
 
+def merge_topic(stream: DataFrame, root: str, merge: Callable[[DataFrame, str], None],
+                topic: str = TOPIC_DELAY) -> None:
+    """Merge every batch of one topic that has arrived into the table ``root/table``.
+
+    Merging a batch twice changes nothing, so a restart may replay the last one.
+    """
+    def each(batch: DataFrame, _batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            if not batch.isEmpty():
+                merge(batch, f"{root}/table")
+        finally:
+            batch.unpersist()
+    (stream.where(F.col("topic") == topic).writeStream.foreachBatch(each)
+     .option("checkpointLocation", f"{root}/_checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+
+
 def run_stream_delay_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "stream_delay_dedup")
-    _run_batches(first_copies(topic_stream(spark, tables_dir)), root,
-                 lambda b, _: dedup_rows(b))
-    return read_batches(spark, f"{root}/table",
-                        "msg_offset bigint, broker_ts timestamp_ntz, run_ymd string, "
-                        "trn_no string, arr_delay int").drop("batch_id")
+    merge_topic(topic_stream(spark, tables_dir), root, merge_first_copies)
+    return read_first_copies(spark, f"{root}/table").select("msg_offset", "broker_ts", "run_ymd", "trn_no", "arr_delay")
 
 
 def run_stream_line_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "stream_line_delay")
-    _run_batches(first_copies(topic_stream(spark, tables_dir)), root,
-                 lambda b, _: line_partials(b))
-    parts = read_batches(spark, f"{root}/table",
-                         "mrnt_nm string, messages bigint, arr_known bigint, arr_late bigint, "
-                         "arr_sum bigint")
-    return line_summary(parts)
+    merge_topic(topic_stream(spark, tables_dir), root, merge_first_copies)
+    return line_summary(read_first_copies(spark, f"{root}/table"))
 
 
 def run_delay_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "delay_upsert")
-    stream = topic_stream(spark, tables_dir).where(F.col("topic") == TOPIC_DELAY)
-    _run_batches(stream, root, lambda b, _: delay_upserts(b))
-    ups = read_batches(spark, f"{root}/table").drop("batch_id")
-    return merged_delay_table(ups)
+    merge_topic(topic_stream(spark, tables_dir), root, merge_delays)
+    return read_delays(spark, f"{root}/table")
 
 
 def board_batch(plans: DataFrame):

@@ -84,3 +84,14 @@ def test_plan_ingest_job_rerun_leaves_same_table(spark):
                           "arvl_stn_cd string, arvl_stn_nm string, trn_plan_dptre_dt string, "
                           "trn_plan_arvl_dt string, run_ymd string").parquet(f"{root}/plans")
     assert t.count() == plan_ingest(pages).count() > 0
+
+
+def test_refetching_one_run_keeps_the_other_runs_of_its_date(spark):
+    root = work_dir(spark, "test-refetch")
+    pages = landed_pages(spark, tables_dir("sf0.01"))
+    J.run_stop_ingest_job(pages, f"{root}/stops", f"{root}/q")
+    before = sorted(map(str, spark.read.parquet(f"{root}/stops").where("not filler").collect()))
+    one = pages.where("endpoint = 'runInfo' and trn_no is not null").agg(F.max("request_id")).first()[0]
+    J.run_stop_ingest_job(pages.where(F.col("trn_no").isin(
+        [r[0] for r in pages.where(F.col("request_id") == one).select("trn_no").distinct().collect()])), f"{root}/stops", f"{root}/q2")
+    assert sorted(map(str, spark.read.parquet(f"{root}/stops").where("not filler").collect())) == before

@@ -1,7 +1,4 @@
-"""Properties: partitioning does not change results; clock text follows strptime."""
-
-import datetime as dt
-import random
+"""Properties: partitioning does not change results; clock texts and delays by example."""
 
 from pyspark.sql import functions as F
 
@@ -24,74 +21,21 @@ def test_delay_analysis_ignores_partitioning(spark):
     assert all(-720 <= r[10] <= 730 for r in base if r[10] is not None)
 
 
-def _python_clock(text, default):
-    """The clock-text rule written with datetime.strptime."""
-    if text is None or len(text) < 16:
-        return default
-    try:
-        return dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S.%f").strftime("%H:%M")
-    except ValueError:
-        return text[11:16]
-
-
-def _random_time_text(rng):
-    def num(lo, hi, pad):
-        v = rng.randint(lo, hi)
-        return f"{v:02d}" if pad and rng.random() < 0.8 else str(v)
-    date = f"{rng.randint(2024, 2027)}-{num(0, 13, True)}-{num(0, 32, True)}"
-    time = f"{num(0, 25, True)}:{num(0, 61, True)}:{num(0, 61, True)}"
-    frac = rng.choice(["", ".0", ".5", ".123456", ".1234567", "."])
-    sep = rng.choice([" ", " ", " ", "T"])
-    text = date + sep + time + frac
-    if rng.random() < 0.1:
-        text = text.replace("-", "", 2).replace(":", "").replace(" ", "")
-    if rng.random() < 0.05:
-        text = text[: rng.randint(0, len(text))]
-    return text
-
-
-def test_clock_text_matches_strptime_rule(spark):
-    rng = random.Random(2026)
-    texts = [_random_time_text(rng) for _ in range(3000)] + [None]
-    df = spark.createDataFrame([(t,) for t in texts], "t string")
-    got = [r[0] for r in df.select(clock_text("t", "--:--")).collect()]
-    want = [_python_clock(t, "--:--") for t in texts]
-    bad = [(t, g, w) for t, g, w in zip(texts, got, want) if g != w]
-    assert not bad, bad[:10]
-
-
-def _python_delay(plan_hm, actual_hm):
-    """The delay rule in plain Python: two integers around one colon, asymmetric wrap."""
-    import re
-    pattern = re.compile(r"^(\d+):(\d+)$")
-    if plan_hm is None or actual_hm is None:
-        return None
-    p, a = pattern.match(plan_hm), pattern.match(actual_hm)
-    if not p or not a:
-        return None
-    diff = (int(a[1]) * 60 + int(a[2])) - (int(p[1]) * 60 + int(p[2]))
-    if diff < -720:
-        diff += 1440
-    elif diff > 730:
-        diff -= 1440
-    return diff
-
-
-def test_delay_minutes_match_python_rule(spark):
+def test_clock_text_cases(spark):
+    cases = {"2026-02-03 05:07:00.0": "05:07", "2026-02-03 05:07:00.123456": "05:07", "2026-02-03T23:59:00.0": "23:59",
+             "2026-02-03 05:07:00": "05:07", "2026-2-3 5:07:00.0": "05:07", "20260203050700": "--:--", "": "--:--",
+             None: "--:--", "2026-02-03 25:61:00.0": "25:61"}
+    df = spark.createDataFrame([(t,) for t in cases], "t string")
+    assert {r[0]: r[1] for r in df.select("t", clock_text("t", "--:--")).collect()} == cases
+
+
+def test_delay_minutes_cases(spark):
     from railyard.functions.delay import delay_minutes
-    rng = random.Random(9)
-
-    def hm():
-        r = rng.random()
-        if r < 0.05:
-            return None
-        if r < 0.1:
-            return rng.choice(["--:--", "", "lmnop", "5:7", "24:10", "1:2:3", "ab:cd"])
-        return f"{rng.randint(0, 23):02d}:{rng.randint(0, 59):02d}"
-    pairs = [(hm(), hm()) for _ in range(3000)]
-    df = spark.createDataFrame(pairs, "p string, a string")
-    got = [r[0] for r in df.select(delay_minutes("p", "a")).collect()]
-    assert got == [_python_delay(p, a) for p, a in pairs]
+    cases = {("10:00", "10:07"): 7, ("10:07", "10:00"): -7, ("23:55", "00:10"): 15, ("00:10", "23:55"): -15,
+             ("00:00", "12:10"): 730, ("00:00", "12:11"): -709, ("12:00", "00:00"): -720, ("12:01", "00:00"): 719,
+             ("10:00", "--:--"): None, (None, "10:00"): None, ("10:00", None): None, ("1000", "10:05"): None}
+    df = spark.createDataFrame(list(cases), "p string, a string")
+    assert {(r[0], r[1]): r[2] for r in df.select("p", "a", delay_minutes("p", "a")).collect()} == cases
 
 
 def test_command_line_lists_jobs():

@@ -60,3 +60,23 @@ def test_backfill_in_pieces_any_order_equals_one_run(spark):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     led = P.read_ledger(spark, ledger)
     assert led.where(F.col("row_count") <= 0).count() == 0
+
+
+def test_backfill_drops_dates_without_rows_and_keeps_other_stations(spark):
+    d = tables_dir("odd")
+    plans, stops = run_plans(spark, d), stop_records(spark, d)
+    lo, hi = P.date_span(plans)
+    root = work_dir(spark, "test-backfill-stations")
+    table, ledger = f"{root}/t", f"{root}/l"
+    other = plans.where(F.col("dptre_stn_nm") != P.DEFAULT_ORIGIN).groupBy("dptre_stn_nm").count().orderBy(F.desc("count")).first()[0]
+    P.run_delay_backfill_job(spark, plans, stops, table, ledger, lo, hi)
+    first = P.read_delay_table(spark, table).count()
+    P.run_delay_backfill_job(spark, plans, stops, table, ledger, lo, hi, origin=other)
+    both = P.read_delay_table(spark, table).count()
+    assert both >= first > 0
+    gone = P.read_delay_table(spark, table).first().run_ymd
+    left = stops.where(F.col("run_ymd") != gone)
+    for station in (P.DEFAULT_ORIGIN, other):
+        empty = P.run_delay_backfill_job(spark, plans, left, table, ledger, lo, hi, origin=station)
+        assert gone in [r.run_ymd for r in empty.collect()]
+    assert P.read_delay_table(spark, table).where(F.col("run_ymd") == gone).count() == 0

@@ -79,7 +79,7 @@ def test_stream_dedup_keeps_lowest_offset_per_payload(spark):
     got = S.run_stream_delay_dedup(spark, tables_dir(ODD))
     msgs = topic_messages(spark, tables_dir(ODD)).where(F.col("topic") == T.TOPIC_DELAY)
     first = msgs.groupBy("value").agg(F.min("msg_offset").alias("msg_offset"))
-    want = S.dedup_rows(msgs.join(first, ["value", "msg_offset"], "left_semi")
+    want = _first_rows(msgs.join(first, ["value", "msg_offset"], "left_semi")
                         .select("msg_offset", "broker_ts", "value"))
     _same_rows(got, want)
 
@@ -87,21 +87,19 @@ def test_stream_dedup_keeps_lowest_offset_per_payload(spark):
 def test_stream_line_summary_equals_batch(spark):
     got = S.run_stream_line_delay(spark, tables_dir(ODD))
     msgs = topic_messages(spark, tables_dir(ODD)).where(F.col("topic") == T.TOPIC_DELAY)
-    distinct = msgs.dropDuplicates(["value"]).select("value")
-    want = S.line_summary(S.line_partials(distinct))
+    want = S.line_summary(S._delay_fields(msgs.dropDuplicates(["value"]), ["mrnt_nm", "arr_delay"]))
     _same_rows(got, want)
 
 
 def test_delay_upsert_is_order_free_and_idempotent(spark):
     msgs = topic_messages(spark, tables_dir(ODD)).where(F.col("topic") == T.TOPIC_DELAY)
     parts = msgs.randomSplit([1.0, 1.0, 1.0], seed=7)
-    batches = [S.delay_upserts(p) for p in parts]
-    forward = S.merged_delay_table(batches[0].unionByName(batches[1]).unionByName(batches[2]))
-    replayed = S.merged_delay_table(
-        batches[2].unionByName(batches[0]).unionByName(batches[1]).unionByName(batches[2]))
-    whole = S.merged_delay_table(S.delay_upserts(msgs))
-    _same_rows(forward, whole)
-    _same_rows(replayed, whole)
+    whole = S.latest_per_run(S.delay_upserts(msgs)).select(*S.UPSERT_COLUMNS)
+    for order in ((0, 1, 2), (2, 0, 1, 2)):
+        table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+        for k in order:
+            S.merge_delays(parts[k], table)
+        _same_rows(S.read_delays(spark, table), whole)
     assert whole.select("run_ymd", "trn_no").distinct().count() == whole.count()
     _same_rows(S.run_delay_upsert(spark, tables_dir(ODD)), whole)
 
@@ -185,28 +183,62 @@ def test_topic_table_as_a_folder_of_part_files(spark):
     _same_rows(got, want)
 
 
-def test_dedup_across_batches_in_another_zone(spark):
-    """Replays split over several micro-batches are still dropped, with state timeouts
-    computed the same way whatever the session zone."""
+def _first_rows(messages):
+    return S._delay_fields(messages, ["run_ymd", "trn_no", "arr_delay"]).select(
+        "msg_offset", "broker_ts", "run_ymd", "trn_no", "arr_delay")
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2, 3), (1, 2, 0, 3), (0, 1, 3, 2), (3, 2, 1, 0)])
+def test_dedup_is_exact_for_files_in_any_order(spark, order):
+    """One file per batch; modification times fix the order in which they are read."""
     old = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        for path, piece in _split_topic_files(src, parts=4):
+        src, root = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+        for k, (path, piece) in enumerate(_split_topic_files(src, parts=4)):
             pq.write_table(piece, path)
+            os.utime(path, (1_700_000_000 + 60 * order.index(k),) * 2)
         stream = topic_stream(spark, src, glob="*.parquet", max_files_per_trigger=1)
-        (S.first_copies(stream).writeStream
-         .foreachBatch(S.BatchTableWriter(f"{root}/table", transform=lambda b, _: S.dedup_rows(b)))
-         .option("checkpointLocation", f"{root}/_checkpoint")
-         .trigger(availableNow=True).start().awaitTermination())
-        got = S.read_batches(spark, f"{root}/table").drop("batch_id")
+        S.merge_topic(stream, root, S.merge_first_copies)
         msgs = topic_messages(spark, tables_dir(ODD)).where(F.col("topic") == T.TOPIC_DELAY)
         first = msgs.groupBy("value").agg(F.min("msg_offset").alias("msg_offset"))
-        want = S.dedup_rows(msgs.join(first, ["value", "msg_offset"], "left_semi")
-                            .select("msg_offset", "broker_ts", "value"))
-        _same_rows(got.select(*want.columns), want)
-        batches = S.read_batches(spark, f"{root}/table").select("batch_id").distinct().count()
-        assert batches > 1
+        want = _first_rows(msgs.join(first, ["value", "msg_offset"], "left_semi").select("msg_offset", "broker_ts", "value"))
+        _same_rows(S.read_first_copies(spark, f"{root}/table").select(*want.columns), want)
+        S.merge_first_copies(msgs, f"{root}/table")  # a replayed batch changes nothing
+        _same_rows(S.read_first_copies(spark, f"{root}/table").select(*want.columns), want)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_load_ids_go_on_from_batch_to_batch_and_survive_replays(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+
+    def numbered(batch, batch_id):
+        return I.with_load_ids(batch, I.next_load_id(spark, root, batch_id))
+    write = S.BatchTableWriter(root, transform=numbered)
+    for batch_id, rows in [(0, 10), (1 << 21, 1500), ((1 << 21) + 1, 7), ((1 << 21) + 1, 7)]:
+        write(spark.range(0, rows, 1, min(rows, 1200)).select(F.col("id").alias("n")), batch_id)
+    ids = sorted(r.id for r in S.read_batches(spark, root, "n bigint, id bigint").collect())
+    assert ids == list(range(1517))
+
+
+@pytest.mark.parametrize("trigger", ["availableNow", "1 second"])
+def test_one_failing_ingest_stops_all_and_a_restart_goes_on(spark, monkeypatch, trigger):
+    done = (spark.readStream.format("rate").load().writeStream.format("noop").trigger(availableNow=True).start())
+    done.awaitTermination()  # a stream that ended earlier in the session
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write = S.BatchTableWriter.__call__
+
+    def failing(self, batch, batch_id):
+        if self.table_path.endswith("train_delay"):
+            raise ValueError("made-up failure")
+        write(self, batch, batch_id)
+    with monkeypatch.context() as patch:
+        patch.setattr(S.BatchTableWriter, "__call__", failing)
+        with pytest.raises(Exception, match="made-up failure"):
+            I.run_ingests(spark, topic_stream(spark, tables_dir(ODD)), root, trigger)
+    assert not spark.streams.active
+    I.run_ingests(spark, topic_stream(spark, tables_dir(ODD)), root, "availableNow")
+    loaded = sum(I.read_serving(spark, root, t).count() for t in I.SERVING_TABLES)
+    assert loaded == topic_messages(spark, tables_dir(ODD)).where(F.col("topic").isin(*I.SERVING_TABLES)).count()
+
