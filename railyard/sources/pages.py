@@ -49,7 +49,7 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
     kind = F.schema_of_variant(item)
     arr = (F.when(kind.startswith("ARRAY"), F.try_variant_get(item, "$", "array<variant>"))
            .when(kind.startswith("OBJECT"), F.array(item)))
-    return (distinct_pages(pages)
+    return (pages
             .withColumn("doc", doc)
             .withColumn("arr", arr))
 
@@ -82,7 +82,7 @@ def page_items(pages: DataFrame, fields=("run_ymd", "trn_no")) -> DataFrame:
     ``item_json`` is the item object's own JSON text, as the server sent it
     (compact, key order kept).
     """
-    parsed = parsed_pages(pages).withColumn("texts", _raw_item_texts())
+    parsed = parsed_pages(distinct_pages(pages)).withColumn("texts", _raw_item_texts())
     items = (parsed.select("request_id", "page_no",
                            F.posexplode(F.arrays_zip(F.col("arr").alias("item"),
                                                      F.col("texts").alias("text")))
@@ -96,7 +96,11 @@ def page_items(pages: DataFrame, fields=("run_ymd", "trn_no")) -> DataFrame:
 
 def page_totals(pages: DataFrame) -> DataFrame:
     """Per distinct page: item objects, ``totalCount`` (0 when absent or not a number),
-    the server message, and the parsed item array ``arr``."""
+    the server message, and the parsed item array ``arr``.
+
+    Bodies are parsed where they are read; only what came of them is moved,
+    once, to bring the pages of a request together.
+    """
     parsed = parsed_pages(pages)
     # array_size gives null for a missing array whatever the legacy size setting.
     n_items = F.array_size(F.filter("arr", lambda x: F.schema_of_variant(x).startswith("OBJECT")))
@@ -109,10 +113,11 @@ def page_totals(pages: DataFrame) -> DataFrame:
         .when(tkind == "STRING", F.try_variant_get(tv, "$", "string").try_cast("bigint")),
         F.lit(0)).cast("bigint")
     msg = F.try_variant_get("doc", "$.response.header.resultMsg", "string")
-    return parsed.select("request_id", "page_no", "endpoint", "run_ymd", "trn_no", "fetched_at",
+    read = parsed.select("request_id", "page_no", "endpoint", "run_ymd", "trn_no", "fetched_at",
                          "http_status", F.coalesce(n_items, F.lit(0)).cast("int").alias("items"),
                          total.alias("total_count"), msg.alias("result_msg"),
                          F.col("doc").isNull().alias("unreadable"), "arr")
+    return distinct_pages(read.repartition("request_id"))
 
 
 def paging_state(pages: DataFrame, cap: int = PAGE_CAP) -> DataFrame:

@@ -66,3 +66,12 @@ def test_backfill_range_reaches_the_scan(spark):
     df = DL.delay_analysis(run_plans(spark, d).where(in_range), stop_records(spark, d).where(in_range))
     plan = _plan(df)
     assert plan.count("GreaterThanOrEqual(run_ymd,20260205)") >= 2
+
+
+@pytest.mark.parametrize("fn", [PG.run_page_audit, PG.run_assemble_pages, PG.run_stop_ingest], ids=lambda f: f.__name__)
+def test_page_bodies_are_parsed_before_the_shuffle(spark, fn):
+    df = fn(spark, tables_dir("sf0.01"))
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    nodes = df._jdf.queryExecution().explainString(mode).split("\n\n")
+    moved = [n for n in nodes if ") Exchange" in n]
+    assert moved and not any("body#" in n for n in moved)
