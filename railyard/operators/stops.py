@@ -162,9 +162,7 @@ def station_headways(stops: DataFrame) -> DataFrame:
     deps = (stops.where(F.col("stn_nm").isNotNull())
             .select("stn_nm", "run_ymd", ts.alias("ts"),
                     F.date_trunc("hour", ts.cast("timestamp")).alias("bucket"))
-            # One shuffle by bucket serves both the de-duplication and the
-            # per-bucket window (hash keys that are a subset cluster both).
-            .repartition("stn_nm", "run_ymd", "bucket")
+            # Repeated times are dropped before the shuffle already.
             .dropDuplicates(["stn_nm", "run_ymd", "bucket", "ts"]))
     day = ["stn_nm", "run_ymd"]
     inner = Window.partitionBy(*day, "bucket").orderBy("ts")

@@ -91,7 +91,7 @@ def publish_reconcile(ledger: DataFrame, messages: DataFrame) -> DataFrame:
     counts = []
     for job, topic in JOB_TOPICS.items():
         d = decode(messages, topic, keep=("value",)).where(F.col("run_ymd").isNotNull())
-        counts.append(d.select("run_ymd", "value").distinct().groupBy("run_ymd")
+        counts.append(d.select("run_ymd", F.sha2("value", 256).alias("digest")).distinct().groupBy("run_ymd")
                       .agg(F.count("*").alias("message_count"))
                       .withColumn("job", F.lit(job)))
     msg = counts[0].unionByName(counts[1])
