@@ -18,17 +18,23 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of equal texts keep the one with the smallest doc_id; rows that repeat an id and a text count once."""
+    """Of equal texts keep the one with the smallest doc_id, and one row of it where several share that id."""
     groups = save_table(exact_copies.exact_copy_groups(docs), "groups")
-    if not groups.groupBy("doc_id", "text_key").count().filter("count > 1").isEmpty():
+    dropped = groups.filter(~F.col("kept")).select("doc_id", "text_key")
+    stay = groups.filter("kept")
+    several = save_table(stay.groupBy("text_sha256").agg(
+        F.count("*").alias("rows"), F.min("text_key").alias("first_text")).filter("rows > 1"), "several")
+    if not several.isEmpty():
         docs = docs.dropDuplicates(["doc_id", "text"])
-    return drop_rows(docs, groups.filter(~F.col("kept")))
+        rest = stay.join(several, "text_sha256").filter("text_key > first_text")
+        dropped = dropped.union(rest.select("doc_id", "text_key"))
+    return drop_rows(docs, dropped)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of documents linked by close fingerprints keep the one with the smallest doc_id."""
     groups = near_copies.near_copy_groups(docs)
-    return drop_rows(docs, groups.filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    return drop_rows(docs, groups.filter(~F.col("kept")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railyard.llm.components import component_roots
@@ -128,24 +128,33 @@ def close_pairs(prints: DataFrame, max_distance: int = 3) -> DataFrame:
     return pairs.distinct()
 
 
+def _text_of_first(text: str, doc_id: str) -> Column:
+    """The text key that goes with the smallest id; where all ids are null, the smallest key."""
+    return F.coalesce(F.min_by(text, doc_id), F.min(text))
+
+
 def near_copy_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Every document with the group of documents it is linked to by close fingerprints.
 
     Returns one row per input row: doc_id, text_key, bits, fingerprint (16 hex
-    digits) and component_id, the smallest doc_id reachable over links, its own
-    included. Equal fingerprints are linked. Null ids are carried but never
-    name a group that has another id; an empty table gives an empty result.
+    digits), component_id, the smallest doc_id reachable over links, its own
+    included, and kept. Equal fingerprints are linked. Null ids are carried but
+    never name a group that has another id; an empty table gives an empty
+    result. One text of each group is kept, also where several rows have the
+    smallest id; rows that repeat both id and text are alike in every column.
     """
     rows = save_table(fingerprints(docs, shingle_words), "fingerprints")
-    prints = save_table(rows.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "prints")
+    prints = save_table(rows.groupBy("bits").agg(
+        F.min("doc_id").alias("first_id"), _text_of_first("text_key", "doc_id").alias("first_text")), "prints")
     roots = component_roots(close_pairs(prints, max_distance))
     linked = prints.join(roots.withColumnRenamed("node", "bits"), "bits", "left").withColumn(
         "root", F.coalesce("root", "bits"))
-    named = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = save_table(linked.join(named, "root").select("bits", "component_id"), "groups")
+    named = linked.groupBy("root").agg(
+        F.min("first_id").alias("component_id"), _text_of_first("first_text", "first_id").alias("kept_text"))
+    groups = save_table(linked.join(named, "root").select("bits", "component_id", "kept_text"), "groups")
     return rows.join(groups, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id",
-        "text_key")
+        "text_key", (F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_key") == F.col("kept_text"))).alias("kept"))
 
 
 def run_near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
