@@ -18,9 +18,9 @@ runs.  The board selections avoid that fan-out:
   distinct (date, station, cutoff) keys, and each key meets only the first
   ``n`` rows of later hours plus its own hour's candidates.
 * ``tracked_train``: the lowest ``src_seq`` with ``arr >= t`` is an as-of
-  lookup; a running minimum over distinct arrival texts (descending) is
-  unioned with the polls and read back with ``last(..., ignorenulls)``, so
-  no poll is ever paired with more than one row.
+  lookup: a running minimum over the distinct arrival texts and the distinct
+  poll times of a (date, station), latest first.  It carries the plan row
+  along, so the timetable is read once and no poll meets more than one row.
 """
 
 from __future__ import annotations
@@ -89,21 +89,19 @@ def _board_by_instant(plans: DataFrame, instants: DataFrame, n: int,
         "rk", F.row_number().over(Window.partitionBy(*key).orderBy("dep_ts", "src_seq")))
     polls = poll_keys(instants).withColumn(
         "cutoff_ts", F.col("as_of") - F.make_dt_interval(mins=F.lit(lookback_min)))
-    marks = (cands.select(*key, F.col("dep_ts").alias("t"), F.lit(0).alias("kind"), "rk",
-                          F.lit(None).cast("bigint").alias("instant_id"))
-             .unionByName(polls.select("poll_ymd", F.col("station_nm").alias("dptre_stn_nm"),
-                                       F.col("cutoff_ts").alias("t"), F.lit(-1).alias("kind"),
-                                       F.lit(None).cast("int").alias("rk"), "instant_id")))
+    cutoffs = polls.select("poll_ymd", "station_nm", "cutoff_ts").distinct()
+    marks = (cands.select(*key, F.col("dep_ts").alias("t"), F.lit(0).alias("kind"), "rk")
+             .union(cutoffs.select("*", F.lit(-1), F.lit(None).cast("int"))))
     ahead = (Window.partitionBy(*key).orderBy("t", "kind")
              .rowsBetween(Window.currentRow, Window.unboundedFollowing))
     first_rank = (marks.withColumn("k", F.first("rk", ignorenulls=True).over(ahead))
                   .where((F.col("kind") == -1) & F.col("k").isNotNull())
-                  .select("instant_id", "k"))
-    slots = first_rank.select("instant_id", "k",
-                              F.explode(F.sequence(F.col("k"), F.col("k") + n - 1)).alias("slot"))
+                  .select("poll_ymd", F.col("dptre_stn_nm").alias("station_nm"),
+                          F.col("t").alias("cutoff_ts"), "k"))
+    slots = first_rank.select("*", F.explode(F.sequence(F.col("k"), F.col("k") + n - 1)).alias("slot"))
     c = cands.select(F.col("poll_ymd").alias("_c_ymd"), F.col("dptre_stn_nm").alias("_c_stn"),
                      F.col("rk").alias("_c_rk"), *plans.columns, "dep_ts")
-    boards = polls.join(slots, "instant_id").join(
+    boards = polls.join(slots, ["poll_ymd", "station_nm", "cutoff_ts"]).join(
         c, [F.col("poll_ymd") == F.col("_c_ymd"), F.col("station_nm") == F.col("_c_stn"),
             F.col("slot") == F.col("_c_rk")], "inner")
     return (boards.withColumn("board_pos", (F.col("slot") - F.col("k") + 1).cast("int"))
@@ -131,17 +129,20 @@ def board_top_n(plans: DataFrame, instants: DataFrame, n: int = 5,
     if time_mode == "timestamp":
         return _board_by_instant(plans, instants, n, lookback_min)
     dep = clock_text("trn_plan_dptre_dt", "99:99")
+    polls = poll_keys(instants).withColumn(
+        "cutoff", hm_of(F.col("as_of") - F.make_dt_interval(mins=F.lit(lookback_min))))
+    polled = polls.select(F.col("poll_ymd").alias("run_ymd"),
+                          F.col("station_nm").alias("dptre_stn_nm")).distinct()
     # One hash partitioning by (date, station, hour prefix) serves both
     # reductions below: a departure text determines its prefix, so adding the
     # prefix to the per-text window keys leaves its groups unchanged.
-    cands = (plans.withColumn("win_dep", dep)
+    cands = (plans.join(polled, ["run_ymd", "dptre_stn_nm"], "left_semi")
+             .withColumn("win_dep", dep)
              .withColumn("prefix", F.substring("win_dep", 1, 2))
              .repartition("run_ymd", "dptre_stn_nm", "prefix"))
     per_text = Window.partitionBy("run_ymd", "dptre_stn_nm", "prefix", "win_dep").orderBy("src_seq")
     cands = (cands.withColumn("_r", F.row_number().over(per_text))
              .where(F.col("_r") <= n).drop("_r"))
-    polls = poll_keys(instants).withColumn(
-        "cutoff", hm_of(F.col("as_of") - F.make_dt_interval(mins=F.lit(lookback_min))))
     keys = (polls.select("poll_ymd", "station_nm", "cutoff").distinct()
             .withColumn("hour", F.substring("cutoff", 1, 2)))
 
@@ -181,29 +182,22 @@ def tracked_train(plans: DataFrame, instants: DataFrame, time_mode: str = "clock
     """
     if time_mode not in TIME_MODES:
         raise ValueError(f"time_mode must be one of {TIME_MODES}")
+    key = ["poll_ymd", "station_nm", "thr"]
+    rows = plans.select("run_ymd", F.col("dptre_stn_nm").alias("station_nm"), "trn_plan_arvl_dt", F.struct(
+        "src_seq", *[c for c in plans.columns if c != "src_seq"]).alias("best"))
     if time_mode == "timestamp":
-        rows = _around_poll_dates(plans.withColumn("thr", feed_timestamp("trn_plan_arvl_dt")),
-                                  "thr").drop("run_ymd").withColumnRenamed("poll_ymd", "run_ymd")
-        now = F.col("as_of")
+        rows = _around_poll_dates(rows.withColumn("thr", feed_timestamp("trn_plan_arvl_dt")), "thr")
+        now = "as_of"
     else:
-        rows = plans.withColumn("thr", clock_text("trn_plan_arvl_dt", "00:00"))
-        now = F.col("now_hm")
-    firsts = (rows.groupBy("run_ymd", "dptre_stn_nm", "thr")
-              .agg(F.min("src_seq").alias("best")))
-    desc = Window.partitionBy("run_ymd", "dptre_stn_nm").orderBy(F.col("thr").desc()) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    firsts = firsts.withColumn("best", F.min("best").over(desc))
-    polls = poll_keys(instants).select(
-        F.col("poll_ymd").alias("run_ymd"), F.col("station_nm").alias("dptre_stn_nm"),
-        now.alias("thr"), "instant_id")
-    both = (firsts.select("run_ymd", "dptre_stn_nm", "thr", "best",
-                          F.lit(None).cast("bigint").alias("instant_id"), F.lit(0).alias("kind"))
-            .unionByName(polls.withColumns({"best": F.lit(None).cast("bigint"),
-                                            "kind": F.lit(1)})))
-    scan = (Window.partitionBy("run_ymd", "dptre_stn_nm")
-            .orderBy(F.col("thr").desc(), F.col("kind").asc())
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    found = (both.withColumn("src_seq", F.last("best", ignorenulls=True).over(scan))
-             .where((F.col("kind") == 1) & F.col("src_seq").isNotNull())
-             .select("instant_id", "src_seq"))
-    return found.join(plans, "src_seq", "inner")
+        rows = rows.withColumns({"thr": clock_text("trn_plan_arvl_dt", "00:00"), "poll_ymd": F.col("run_ymd")})
+        now = "now_hm"
+    polls = poll_keys(instants).withColumn("thr", F.col(now))
+    firsts = rows.groupBy(*key).agg(F.min("best").alias("best"), F.lit(0).alias("kind"))
+    both = firsts.unionByName(polls.select(*key).distinct().withColumn("kind", F.lit(1)),
+                              allowMissingColumns=True)
+    latest_first = (Window.partitionBy("poll_ymd", "station_nm")
+                    .orderBy(F.col("thr").desc(), "kind")
+                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = (both.withColumn("best", F.min("best").over(latest_first))
+             .where((F.col("kind") == 1) & F.col("best").isNotNull()).drop("kind"))
+    return polls.join(found, key).select("instant_id", "best.*")

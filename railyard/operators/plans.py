@@ -10,7 +10,7 @@ the rows never lands in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railyard.functions.clock import clock_text, feed_timestamp, sql_clock_text, sql_feed_timestamp
@@ -21,6 +21,9 @@ from railyard.sources.tables import run_plans
 # The origin station the standard reports run for: the network's hub.
 DEFAULT_ORIGIN = "한빛"
 
+# Feed positions that one task numbers.
+SCAN_RANGE = 1_000_000
+
 PLAN_CONTENT_COLS = ["dptre_stn_cd", "dptre_stn_nm", "arvl_stn_cd", "arvl_stn_nm",
                      "trn_plan_dptre_dt", "trn_plan_arvl_dt"]
 
@@ -127,17 +130,22 @@ def fill_defaults(plans: DataFrame) -> DataFrame:
         delay_default("arvl_stn_nm").alias("delay_arvl_stn_nm"))
 
 
-def plan_scan(plans: DataFrame, run_ymd: str) -> DataFrame:
+def plan_scan(plans: DataFrame, run_ymd: str, range_rows: int = SCAN_RANGE) -> DataFrame:
     """One date's rows in feed order with a 1-based feed position.
 
-    The date filter reaches the Parquet scan; the window is per date only.
+    Rows are numbered within ranges of ``src_seq`` and moved on by the rows of
+    earlier ranges, so no task sorts the whole date.  The date filter reaches
+    the Parquet scan.
     """
-    from pyspark.sql import Window
-    day = plans.where(F.col("run_ymd") == run_ymd)
-    w = Window.partitionBy("run_ymd").orderBy("src_seq")
-    return day.select("src_seq", F.row_number().over(w).alias("feed_pos"), "trn_no",
-                      "dptre_stn_nm", "arvl_stn_nm", "trn_plan_dptre_dt",
-                      "trn_plan_arvl_dt")
+    day = plans.where(F.col("run_ymd") == run_ymd).withColumn(
+        "_range", F.coalesce(F.floor(F.col("src_seq") / range_rows), F.lit(-1)))
+    earlier = Window.partitionBy("run_ymd").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = (day.groupBy("run_ymd", "_range").agg(F.count("*").alias("_held"))
+              .select("_range", F.coalesce(F.sum("_held").over(earlier), F.lit(0)).alias("_before")))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy("src_seq"))
+    return day.withColumn("_within", within).join(before, "_range").select(
+        "src_seq", (F.col("_before") + F.col("_within")).cast("int").alias("feed_pos"), "trn_no",
+        "dptre_stn_nm", "arvl_stn_nm", "trn_plan_dptre_dt", "trn_plan_arvl_dt")
 
 
 # ------------------------------------------------------------ run functions ---

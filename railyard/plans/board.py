@@ -94,6 +94,7 @@ def board_accuracy(plans: DataFrame, instants: DataFrame, stops: DataFrame, n: i
 def train_trace(plans: DataFrame, instants: DataFrame, stops: DataFrame, n: int = 5,
                 time_mode: str = "clock") -> DataFrame:
     """Per poll, the tracked train and its first ``n`` recorded stops on the previous day."""
+    plans = plans.select("src_seq", "run_ymd", "trn_no", "dptre_stn_nm", "arvl_stn_nm", "trn_plan_arvl_dt")
     tracked = tracked_train(plans, instants, time_mode).join(
         instants.select("instant_id", "as_of"), "instant_id")
     tracked = tracked.withColumn("prev_ymd", ymd(F.date_sub(F.to_date("as_of"), 1)))
@@ -182,7 +183,9 @@ def run_board_top_n(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFra
 
 
 def run_tracked_train(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tracked_train(*_tables(spark, tables_dir)).select("instant_id", "src_seq", "trn_no")
+    plans, instants = _tables(spark, tables_dir)
+    plans = plans.select("src_seq", "run_ymd", "dptre_stn_nm", "trn_no", "trn_plan_arvl_dt")
+    return tracked_train(plans, instants).select("instant_id", "src_seq", "trn_no")
 
 
 def run_departure_board(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:

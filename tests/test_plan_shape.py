@@ -1,6 +1,8 @@
 """Physical plans: no Python per row, no single-partition shuffles of fact rows,
 filters and column pruning reach the Parquet scan."""
 
+import re
+
 import pytest
 
 from railyard.operators import plans as P
@@ -75,3 +77,14 @@ def test_page_bodies_are_parsed_before_the_shuffle(spark, fn):
     nodes = df._jdf.queryExecution().explainString(mode).split("\n\n")
     moved = [n for n in nodes if ") Exchange" in n]
     assert moved and not any("body#" in n for n in moved)
+
+
+def test_board_moves_only_polled_stations(spark):
+    plan = _plan(B.run_board_top_n(spark, tables_dir("sf0.001")))
+    assert "LeftSemi" in plan[plan.index("REPARTITION_BY_COL"):]
+
+
+def test_no_task_sorts_a_whole_date(spark):
+    plan = _plan(P.run_plan_scan(spark, tables_dir("sf0.001")))
+    assert "windowspecdefinition(_range#" in plan
+    assert not re.search(r"windowspecdefinition\(run_ymd#\d+, src_seq", plan)
