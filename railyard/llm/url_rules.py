@@ -16,7 +16,8 @@ from railyard.llm.tables import read_table, save_table
 #: (host, path, verdict): a rule fits its host, all subdomains, and paths that start with its own.
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
          ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
-DAMPING, ROUNDS, SETTLED = 0.85, 20, 1e-4
+#: Share of a host's weight that its links pass on, and how far from its final value any host may stay.
+DAMPING, SETTLED = 0.85, 1e-4
 #: Distrust a host must have gathered from others to be blocked, where a fully blocked host starts with 1.
 BLOCK_FROM = 0.25
 
@@ -64,24 +65,24 @@ def reversed_edges(edges: DataFrame) -> DataFrame:
         F.col("b").alias("a"), F.col("a").alias("b"), (F.col("share") / F.col("all_shares")).alias("share")), "edges")
 
 
-def propagate(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, rounds: int = ROUNDS) -> DataFrame:
+def propagate(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, settled: float = SETTLED) -> DataFrame:
     """(host, received): what reaches each host from ``seeds`` (host, weight) over ``edges``.
 
-    A host's own weight is what it passes on, not what it receives. Stops when
-    a round changes the total by less than one part in ten thousand.
+    A host's own weight is what it passes on, not what it receives. Every round
+    passes on what the last one brought, less the damping. Stops when all that
+    later rounds could still bring, to all hosts together, is at most
+    ``settled``: many hosts may link to one, so small changes can meet there.
     """
-    received = seeds.select("host", F.lit(0.0).alias("received")).limit(0)
-    before = 0.0
-    for _ in range(rounds):
-        held = seeds.select("host", F.col("weight").alias("held")).union(received).groupBy("host").agg(F.sum("held").alias("held"))
-        held = save_table(held, "held")
-        received = save_table(edges.join(held, edges["a"] == held["host"]).groupBy("b").agg(
-            F.sum(damping * F.col("share") * F.col("held")).alias("received")).withColumnRenamed("b", "host"), "received")
-        now = received.agg(F.sum("received")).first()[0] or 0.0
-        if abs(now - before) <= SETTLED * now:
-            break
-        before = now
-    return received
+    reached = seeds.select("host", F.lit(0.0).alias("received"), F.col("weight").cast("double").alias("new"))
+    left = None
+    while left is None or left > settled:
+        passed = edges.join(reached.filter("new > 0"), F.col("a") == F.col("host")).select(
+            F.col("b").alias("host"), (damping * F.col("share") * F.col("new")).alias("new"))
+        reached = save_table(reached.select("host", "received", F.lit(0.0).alias("new")).union(
+            passed.select("host", F.col("new").alias("received"), "new")).groupBy("host").agg(
+                F.sum("received").alias("received"), F.sum("new").alias("new")), "reached")
+        left = (reached.agg(F.sum("new")).first()[0] or 0.0) * damping / (1 - damping)
+    return reached.filter("received > 0").select("host", "received")
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, block_from: float = BLOCK_FROM) -> DataFrame:

@@ -37,6 +37,24 @@ def test_hosts_that_link_to_blocked_hosts_are_blocked(spark):
                    "good.org": "allow", "fair.com": "allow"}
 
 
+def test_a_verdict_does_not_depend_on_unrelated_hosts(spark):
+    chain = [(f"c{k}.com", f"c{k + 1}.com") for k in range(8)]  # invented addresses; c8.com is blocked
+    others = [(f"from{k}.com", f"bad{k}.net") for k in range(10_000)]
+    links = [*chain, *others, ("c8.com", None), *((b, None) for _, b in others)]
+    pages = [(k, f"https://{a}/", f"<a href='//{b}/'>x</a>" if b else "") for k, (a, b) in enumerate(links)]
+    rules = [("c8.com", "/", "block"), ("net", "/", "block")]
+    rows = url_rules.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules)
+    got = {r.host: r for r in rows.filter("host like 'c%'").collect()}
+    for k in range(8):
+        assert got[f"c{k}.com"].verdict == "block" and abs(got[f"c{k}.com"].distrust - 0.85 ** (8 - k)) < 1e-9
+
+
+def test_hosts_in_a_cycle_get_all_that_reaches_them(spark):
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0)], "a string, b string, share double")
+    got = dict(url_rules.propagate(edges, spark.createDataFrame([("a", 1.0)], "host string, weight double")).collect())
+    assert abs(got["a"] - 0.85 ** 2 / (1 - 0.85 ** 2)) < 1e-4 and abs(got["b"] - 0.85 / (1 - 0.85 ** 2)) < 1e-4
+
+
 def test_pages(spark):
     for scale in ("sf0.01", "odd"):
         urls = spark.read.parquet(os.path.join(tables_dir(scale), "pages.parquet")).select("page_id", "url").collect()
