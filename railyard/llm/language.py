@@ -60,12 +60,12 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit_profiles(docs: DataFrame, languages: tuple[str, ...] = LANGUAGES, fit_rows: int = FIT_ROWS) -> np.ndarray:
-    """Log probability of every trigram cell in each language, from about ``fit_rows`` labelled rows.
+    """Log probability of every trigram cell in each language, from about ``fit_rows`` labelled rows of each.
 
     The last row is the unknown language, under which all cells are alike.
     """
     labelled = docs.select("doc_id", "text", "lang").filter(F.col("lang").isin(*languages) & F.col("text").isNotNull())
-    rows = spread_sample(labelled, fit_rows, "doc_id", "text").select("text", "lang")
+    rows = spread_sample(labelled, fit_rows, "doc_id", "text", each="lang").select("text", "lang")
     seen = (rows.mapInArrow(_count, "lang string, cell long, seen long")
             .groupBy("lang", "cell").agg(F.sum("seen").alias("seen")).toPandas())
     table = np.full((len(languages) + 1, _CELLS), 0.5)

@@ -30,10 +30,18 @@ def save_table(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def spread_sample(df: DataFrame, rows: int, *columns: str) -> DataFrame:
-    """About ``rows`` rows of ``df``, the same ones each time, chosen by a hash of ``columns``."""
-    share = min(1.0, rows / max(1, df.count()))
-    return df.filter(F.expr(f"pmod(xxhash64({', '.join(columns)}), 1000000)") < int(share * 1_000_000))
+def spread_sample(df: DataFrame, rows: int, *columns: str, each: str | None = None) -> DataFrame:
+    """About ``rows`` rows of ``df``, the same ones each time, chosen by a hash of ``columns``.
+
+    With ``each``, about as many of every value of that column, which should
+    have few values; where there are fewer, all of them.
+    """
+    place, chosen = F.xxhash64(*columns), F.lit(False)
+    for *value, count in df.groupBy(*[each] if each else []).count().filter("count > 0").collect():
+        last = (min(rows, count) << 64) // count - (1 << 63) - 1  # hashes spread over all signed 64-bit numbers
+        mine = F.col(each).eqNullSafe(F.lit(value[0])) if each else F.lit(True)
+        chosen = chosen | (mine & (place <= last))
+    return df.filter(chosen)
 
 
 def joined_bytes(texts: pa.Array, gap: bytes = b"\n") -> tuple[np.ndarray, np.ndarray]:

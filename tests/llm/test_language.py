@@ -1,6 +1,7 @@
 import os
 
 from railyard.llm import language
+from railyard.llm.tables import spread_sample
 from tests.conftest import tables_dir
 
 
@@ -16,6 +17,19 @@ def test_labelled_documents_not_fitted_on(spark):
     assert counts[True] > 0.99 * sum(counts.values())
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(k, "the river runs past old houses", "en") for k in range(5000)]  # invented texts
+    rows += [(k, "la rivière passe devant les maisons", "fr") for k in range(20)]
+    profiles = language.fit_profiles(spark.createDataFrame(rows, "doc_id long, text string, lang string"), fit_rows=20)
+    seen = [len(set(row[1:].tolist())) > 1 for row in profiles]
+    assert seen == [True, False, True, False, False]  # en, de, fr, es, und
+
+
+def test_samples_of_very_large_tables_are_not_empty(spark):
+    assert 5 < spread_sample(spark.range(30_000_000), 20, "id").count() < 45
+    assert spread_sample(spark.range(30), 30, "id").count() == 30 and spread_sample(spark.range(0), 9, "id").count() == 0
+
+
 def test_evidence_decides_where_text_cannot(spark):
     profiles = _profiles(spark)
     sample = {r.lang: r.text[:400] for r in spark.read.parquet(
