@@ -16,16 +16,20 @@ from railyard.llm.tables import read_table
 
 
 class Template(NamedTuple):
-    """Words of a notice; those from ``key_from`` to ``key_to`` must all be there."""
+    """Words of a notice; those from ``key_from`` to ``key_to`` must all be there.
+
+    The two words that follow them must match ``then``, a pattern, if there is one.
+    """
     label: str
     words: tuple[str, ...]
     key_from: int
     key_to: int
+    then: str
 
 
-def _template(label: str, before: str, key: str, after: str = "") -> Template:
+def _template(label: str, before: str, key: str, after: str = "", then: str = "") -> Template:
     start, middle = before.split(), key.split()
-    return Template(label, (*start, *middle, *after.split()), len(start), len(start) + len(middle))
+    return Template(label, (*start, *middle, *after.split()), len(start), len(start) + len(middle), then)
 
 
 #: A mention of a licence by name.
@@ -46,9 +50,11 @@ NOTICES = [
     _template("bsd", "", "redistribution and use in source and binary forms",
               "with or without modification are permitted provided that the following conditions are met"),
     _template("mpl", "this source code form is subject to the terms of the", "mozilla public license"),
-    _template("cc-by", "licensed under", "cc by 4 0"),
-    _template("cc-by-sa", "licensed under", "cc by sa 4 0"),
-    _template("cc-by-nc", "licensed under", "cc by nc 4 0"),
+    # "cc by" alone may be about mail: a version must follow, or "under" precede. More letters name other licences.
+    _template("cc-by", "licensed under", "cc by", "4 0", r"^[1-4] [0-9]$"),
+    _template("cc-by", "licensed", "under cc by", "4 0", r"^(?!(sa|nc|nd)\b)"),
+    _template("cc-by-sa", "licensed under", "cc by sa", "4 0"),
+    _template("cc-by-nc", "licensed under", "cc by nc", "4 0", r"^(?!(sa|nd)\b)"),
     _template("cc-by", "licensed under a", "creative commons attribution", "4 0 international license"),
 ]
 
@@ -90,8 +96,14 @@ def _starts(template: Template, seen: dict[str, int]) -> Column:
         mine = _places_of(word, place)
         agreed = mine if agreed is None else F.array_intersect(agreed, mine)
     key = template.words[template.key_from:template.key_to]
-    return F.filter(agreed, lambda s: (s + template.key_from >= 0) & (F.slice(
-        "words", F.greatest(s + template.key_from, F.lit(0)) + 1, len(key)) == _texts(key)))
+
+    def fits(start: Column) -> Column:
+        first = F.greatest(start + template.key_from, F.lit(0)) + 1
+        complete = (start + template.key_from >= 0) & (F.slice("words", first, len(key)) == _texts(key))
+        if not template.then:
+            return complete
+        return complete & F.concat_ws(" ", F.slice("words", first + len(key), 2)).rlike(template.then)
+    return F.filter(agreed, fits)
 
 
 def _share(template: Template, starts: str) -> Column:

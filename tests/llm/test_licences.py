@@ -37,3 +37,14 @@ def test_notices_and_odd_texts(spark):
     assert not rows[3].mentions and not rows[6].notices and rows[4].n_words == rows[5].n_words == 0 == rows[4].score
     assert rows[9].score >= 0.5 and rows[10].score == 0
     assert licences.find_licences(docs.limit(0)).count() == 0
+
+
+def test_creative_commons_notices_of_any_version(spark):
+    texts = {"Licensed under CC BY-SA 3.0": "cc-by-sa", "Licensed under CC BY-SA 4.0": "cc-by-sa", "CC BY-SA": "cc-by-sa",
+             "CC-BY-NC-2.5, see below": "cc-by-nc", "text under CC BY-NC": "cc-by-nc", "CC BY 2.0": "cc-by", "CC BY 4.0.": "cc-by",
+             "Licensed under CC BY": "cc-by", "Licensed under CC BY 3.0 by us": "cc-by", "CC BY-NC-SA 4.0": None,
+             "Licensed under CC BY-ND 4.0": None, "Send a cc by mail, or cc by 4 today": None}
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
+    rows = {r.doc_id: r for r in licences.find_licences(docs).collect()}
+    assert [rows[k].notices for k in range(len(texts))] == [[x] if x else [] for x in texts.values()]
+    assert rows[1].score == 1 and 0.5 < rows[0].score < 1
