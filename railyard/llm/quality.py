@@ -16,11 +16,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railyard.llm.tables import joined_bytes, read_table, spread_sample, text_slices
+from railyard.llm.tables import joined_bytes, read_table, save_table, spread_sample, text_slices
 
 FILTERS, WIDTH, HALF_CHUNK = 12, 5, 256
-#: The network is fitted on about this many labelled rows, of each at most FIT_BYTES from its middle.
-FIT_ROWS, FIT_BYTES, PASSES, BATCH = 1200, 4096, 12, 32
+#: The network is fitted on about this many labelled rows, fewer if their whole texts exceed FIT_BYTES together.
+FIT_ROWS, FIT_BYTES, PASSES, BATCH = 1200, 32 << 20, 12, 32
+#: Responses to a long text are held for this many bytes at a time.
+BLOCK = 256 * HALF_CHUNK
 
 
 class ByteNetwork:
@@ -63,10 +65,14 @@ class ByteNetwork:
 
     def gradients(self, text: np.ndarray, label: int) -> list[np.ndarray]:
         """How the log loss of one text changes with each parameter."""
-        response = self.responses(text)
-        edges = range(0, len(text), HALF_CHUNK)
-        peak = np.stack([a + response[a:a + 2 * HALF_CHUNK].argmax(0) for a in edges])
-        top = response[peak, np.arange(FILTERS)]
+        peaks, tops = [], []
+        for start in range(0, len(text), BLOCK):
+            response = self.responses(text[start:start + BLOCK + HALF_CHUNK + WIDTH - 1])
+            edges = range(0, min(BLOCK, len(text) - start), HALF_CHUNK)
+            peak = np.stack([a + response[a:a + 2 * HALF_CHUNK].argmax(0) for a in edges])
+            peaks.append(start + peak)
+            tops.append(response[peak, np.arange(FILTERS)])
+        peak, top = np.concatenate(peaks), np.concatenate(tops)
         active = np.maximum(top, 0)
         logit = float((active @ self.weights + self.bias).mean())
         error = (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - label) / len(peak)
@@ -110,9 +116,12 @@ def fit_network(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) ->
     known = labels.select("doc_id", "quality").filter(
         F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1) & ~held_out())
     chosen = spread_sample(known, fit_rows, "doc_id")
-    middle = F.greatest(F.expr(f"int((length(text) - {FIT_BYTES}) / 2)"), F.lit(0)) + 1
-    rows = docs.select("doc_id", "text").filter("length(text) > 0").join(F.broadcast(chosen), "doc_id").select(
-        "doc_id", "quality", F.substring("text", middle, F.lit(FIT_BYTES)).alias("text")).toPandas()
+    rows = save_table(docs.select("doc_id", "text").filter("length(text) > 0").join(
+        F.broadcast(chosen), "doc_id").select("doc_id", "quality", "text"), "fitted")
+    count, size = rows.agg(F.count("*"), F.sum(F.octet_length("text").cast("long"))).first()
+    if count and size > FIT_BYTES:  # by another hash than the first sample's, which these rows have in common
+        rows = spread_sample(rows, max(1, count * FIT_BYTES // size), "doc_id", "text")
+    rows = rows.toPandas()
     rows = rows.sort_values(["doc_id", "text"])
     network = ByteNetwork()
     if len(rows):

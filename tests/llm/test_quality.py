@@ -43,6 +43,22 @@ def test_gradients_match_differences():
         values[at] -= 1e-2
 
 
+def test_learns_from_whole_texts(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(quality.ByteNetwork, "fit", lambda self, texts, labels: seen.extend(bytes(t) for t in texts))
+    text = "start " + "x" * 9000 + " end"
+    docs = spark.createDataFrame([(k, text, k % 2) for k in range(30)], "doc_id long, text string, quality int")
+    quality.fit_network(docs.drop("quality"), docs.drop("text"))
+    assert len(seen) > 10 and set(seen) == {text.encode() + b"\n"}
+
+
+def test_gradients_do_not_depend_on_blocks(monkeypatch):
+    text = np.random.default_rng(2).integers(1, 256, 5000).astype(np.uint8)
+    whole = quality.ByteNetwork(1).gradients(text, 1)
+    monkeypatch.setattr(quality, "BLOCK", 2 * quality.HALF_CHUNK)
+    assert all(np.array_equal(a, b) for a, b in zip(whole, quality.ByteNetwork(1).gradients(text, 1)))
+
+
 def test_odd_table(spark):
     assert quality.run_quality(spark, tables_dir("odd")).count() == spark.read.parquet(
         os.path.join(tables_dir("odd"), "documents.parquet")).count()
