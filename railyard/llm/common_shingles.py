@@ -10,7 +10,9 @@ would add is counted on the two signatures, and the full sets decide.
 A list may hold a large family of near copies, of which not all pairs are
 compared. Every member meets one other, then those left over meet a few of the
 largest group found so far, for as long as this spares comparisons. In the end
-whatever is still outside that group meets every member of other groups.
+whatever is still outside that group meets every member of other groups. Sets
+with many shingles that few others have are spared this: they could only be
+linked to one of those few.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ from railyard.llm.tables import read_table, save_table, text_slices
 COORDINATES = 64  # a long holds one bit of each
 PLANES = [f"bits{p}" for p in range(4)]
 PIVOTS = 8
+FEW = 256
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, (2, COORDINATES), np.uint64) | np.uint64(1)
 
 
@@ -132,12 +135,31 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> Dat
     return texts.mapInArrow(run, "node long, shingles array<long>")
 
 
+def _seldom_shared(members: DataFrame, shingles: DataFrame, share: float) -> DataFrame:
+    """(node, own, rarest): how many shingles of each set at most ``FEW`` of ``members`` have, and which to meet under.
+
+    Two linked sets both have their rarest common shingle among the first of
+    each. Either few sets have it, or the two share no shingle that few have.
+    """
+    cells = shingles.join(members.select("node").distinct(), "node").select("node", F.explode("shingles").alias("shingle"))
+    held = cells.groupBy("shingle").agg(F.count("*").alias("held"))
+    ranked = cells.join(held, "shingle").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("held", "shingle"))).alias("all"))
+    first = F.expr(f"slice(all, 1, int(floor({1 - share + 1e-12} * size(all))) + 1)")
+    return save_table(ranked.select(
+        "node", F.size(F.filter("all", lambda c: c.held <= FEW)).cast("long").alias("own"),
+        F.filter(first, lambda c: (c.held > 1) & (c.held <= FEW)).shingle.alias("rarest")), "seldom")
+
+
 def _links(left: DataFrame, right: DataFrame, shingles: DataFrame, share: float) -> DataFrame:
-    """Pairs (a, b) of sets of different groups that meet in a list and have ``share`` in common."""
+    """Pairs (a, b) of sets of different groups that meet in a list and have ``share`` in common.
+
+    They have no more in common than either has besides the shingles that are its own.
+    """
     differ = " | ".join(f"(l.{p} ^ r.{p})" for p in PLANES)
+    most = "least(l.n_shingles - l.own, r.n_shingles - r.own)"
     met = left.alias("l").join(right.alias("r"), F.expr(f"""
         l.list = r.list and l.root <> r.root and bit_count({differ}) <= {COORDINATES - matches_needed(share)}
-        and least(l.n_shingles, r.n_shingles) >= {share - 1e-9} * greatest(l.n_shingles, r.n_shingles)"""))
+        and {most} >= {share - 1e-12} * (l.n_shingles + r.n_shingles - {most})"""))
     pairs = save_table(met.select(F.expr("least(l.node, r.node)").alias("a"),
                                   F.expr("greatest(l.node, r.node)").alias("b")).distinct(), "pairs")
     both = (pairs.join(shingles.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
@@ -148,30 +170,45 @@ def _links(left: DataFrame, right: DataFrame, shingles: DataFrame, share: float)
                       .select("a", "b"), "links")
 
 
+def _open_lists(posted: DataFrame, roots: DataFrame, own: DataFrame, share: float) -> DataFrame:
+    """The members of lists that hold several groups, with their group (``root``) and the list's largest (``main``)."""
+    members = posted.join(roots, "node", "left").join(own, "node", "left").withColumns(
+        {"root": F.coalesce("root", "node"), "own": F.coalesce("own", F.lit(0))}).filter(
+        F.col("n_shingles") - F.col("own") >= (share - 1e-12) * F.col("n_shingles"))
+    groups = members.groupBy("list", "root").agg(F.count("*").alias("size"))
+    largest = groups.groupBy("list").agg(
+        F.max_by("root", F.struct("size", "root")).alias("main"), F.sum("size").alias("held"),
+        F.max("size").alias("most")).filter("held > most")
+    return save_table(members.join(largest, "list"), "members")
+
+
 def linked_roots(posted: DataFrame, shingles: DataFrame, share: float) -> DataFrame:
     """(node, root): the posted sets that are linked to others, each with the smallest one reachable."""
     links = shingles.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     roots = links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-    before = last_round = None
+    own = links.select(F.col("a").alias("node"), F.lit(0).cast("long").alias("own"))
+    before = None
     while True:
-        members = posted.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        groups = members.groupBy("list", "root").agg(F.count("*").alias("size"))
-        largest = groups.groupBy("list").agg(
-            F.max_by("root", F.struct("size", "root")).alias("main"), F.sum("size").alias("held"),
-            F.max("size").alias("most")).filter("held > most")
-        members = save_table(members.join(largest, "list"), "members")
+        members = _open_lists(posted, roots, own, share)
         others = members.filter("root <> main")
         rows, ahead = others.agg(F.count("*"), F.coalesce(F.sum("held"), F.lit(0))).first()
         spared = before is None or before - ahead > 2 * PIVOTS * rows
-        if ahead > PIVOTS * rows and spared:
-            chosen = members.filter("root = main").groupBy("list", F.pmod(F.xxhash64("node"), F.lit(PIVOTS))).agg(
-                F.min_by(F.struct("node", "root", "n_shingles", *PLANES), F.xxhash64("node", F.lit(ahead))).alias("one"))
-            links = links.union(_links(others, chosen.select("list", "one.*"), shingles, share))
-        else:
-            links, last_round = links.union(_links(others, members, shingles, share)), True
+        if ahead <= PIVOTS * rows or not spared:
+            # The lists that one large group fills are one place to meet, so that its members are met once.
+            place = F.when(F.col("most") > FEW, F.xxhash64("main")).otherwise(F.col("list"))
+            members = members.select(place.alias("list"), "node", "root", "main", "n_shingles", "own", *PLANES).distinct()
+            return component_roots(links.union(_links(members.filter("root <> main"), members, shingles, share)))
+        pivots = members.filter("root = main").groupBy("list", F.pmod(F.xxhash64("node"), F.lit(PIVOTS))).agg(
+            F.min_by(F.struct("node", "root", "n_shingles", "own", *PLANES), F.xxhash64("node", F.lit(ahead))).alias("one"))
+        links = links.union(_links(others, pivots.select("list", "one.*"), shingles, share))
         roots = save_table(component_roots(links), "roots")
-        if last_round:
-            return roots
+        if before is None:
+            members = _open_lists(posted, roots, own, share)
+            seldom = _seldom_shared(members, shingles, share)
+            rare = members.select("node", "root", "n_shingles", "own", *PLANES).distinct().join(
+                seldom.select("node", F.explode("rarest").alias("list")), "node")
+            links = links.union(_links(rare, rare, shingles, share))
+            roots, own = save_table(component_roots(links), "roots"), seldom.select("node", "own")
         before = ahead
 
 
