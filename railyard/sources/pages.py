@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from railyard.sources.partitioned import gather
 from railyard.sources.tables import landed_pages
 
 PAGE_CAP = 10
@@ -232,7 +233,7 @@ def quarantine_pages(pages: DataFrame) -> DataFrame:
 
 def write_by_date(df: DataFrame, path: str, partition_col: str = "run_ymd") -> None:
     """Overwrite only the service-date partitions present in ``df``; a rerun gives the same table."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (gather(df, partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
 

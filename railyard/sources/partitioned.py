@@ -1,9 +1,13 @@
-"""Tables that are updated by replacing whole partitions.
+"""Tables that are updated by replacing whole partitions, safely at any point.
 
-An update reads the partitions it touches, merges its rows into them, and
-overwrites just those. Every written partition also holds one filler row, so
-that a partition whose rows are all gone is overwritten too instead of keeping
-its old files. Running an update again gives the same table.
+Each partition has two slots. An update writes the partitions it touches into
+the slots not in use and only then records, in one small file, which slots
+count. Stopped before that, it leaves the table as it was; run again, it gives
+the same table. Readers see the partitions of one finished update; a reader
+that is still at work when the second update after it begins must read again.
+
+Every written partition also holds one filler row, so that a partition whose
+rows are all gone has its slot overwritten too.
 """
 
 from __future__ import annotations
@@ -11,28 +15,75 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+SLOTS_SCHEMA = "columns string, place string, slot int, update long"
 
-def read_partitions(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table's rows; none when it has not been written yet. ``schema`` names the partition columns too."""
+
+def gather(rows: DataFrame, *by: str) -> DataFrame:
+    """``rows`` brought together by partition before a write, so that each gets few files.
+
+    Spark splits large partitions and joins small ones by their measured size.
+    """
+    return rows.hint("rebalance", *[F.col(c) for c in by])
+
+
+def _place(by: list[str]) -> Column:
+    return F.concat_ws("/", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in by])
+
+
+def _slots(spark: SparkSession, path: str) -> tuple[int, list[str], dict[str, int]]:
+    """The last finished update's number, the partition columns, and the slot of every partition."""
     try:
-        table = spark.read.schema(f"{schema}, filler boolean").parquet(path)
+        rows = spark.read.schema(SLOTS_SCHEMA).parquet(f"{path}/slots").collect()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
+        rows = []
+    last = max((r.update for r in rows), default=0)
+    now = [r for r in rows if r.update == last]
+    return last, now[0].columns.split(",") if now else [], {r.place: r.slot for r in now}
+
+
+def read_partitions(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table's rows; none when it has not been written yet. ``schema`` names the partition columns too."""
+    _, by, slots = _slots(spark, path)
+    if not slots:
         return spark.createDataFrame([], schema)
-    return table.where(~F.col("filler")).drop("filler")
+    table = spark.read.schema(f"{schema}, filler boolean, slot int").parquet(f"{path}/rows")
+    # Only partition columns decide, so the other slots are never listed or read.
+    in_use = F.concat_ws("/", "slot", _place(by)).isin([f"{slot}/{place}" for place, slot in slots.items()])
+    return table.where(in_use & ~F.col("filler")).drop("filler", "slot")
 
 
-def replace_partitions(rows: DataFrame, touched: DataFrame, path: str) -> None:
-    """Make ``rows`` all there is in the partitions that ``touched`` lists by its columns."""
+def _write_rows(rows: DataFrame, touched: DataFrame, path: str, second: list[str]) -> None:
+    """Write ``rows`` into the second slot of the partitions listed in ``second``, the first slot of others."""
     by = touched.columns
     filled = rows.withColumn("filler", F.lit(False)).unionByName(
         touched.distinct().withColumn("filler", F.lit(True)), allowMissingColumns=True)
-    (filled.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*by).parquet(path))
+    slot = F.when(_place(by).isin(second), 1).otherwise(0) if second else F.lit(0)
+    (gather(filled.withColumn("slot", slot), "slot", *by).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("slot", *by).parquet(f"{path}/rows"))
+
+
+def _switch(spark: SparkSession, path: str, by: list[str], slots: dict[str, int], update: int) -> None:
+    """Make ``slots`` count. The file of the update before stays until the next one."""
+    rows = [(",".join(by), place, slot, update) for place, slot in slots.items()]
+    (spark.createDataFrame(rows, SLOTS_SCHEMA).coalesce(1).write.mode("overwrite")
+     .parquet(f"{path}/slots/turn={update % 2}"))
+
+
+def replace_partitions(rows: DataFrame, touched: DataFrame, path: str) -> None:
+    """Make ``rows`` all there is in the partitions that ``touched`` lists by its columns."""
+    spark, by = rows.sparkSession, touched.columns
+    last, _, slots = _slots(spark, path)
+    places = [r[0] for r in touched.select(_place(by)).distinct().collect()]
+    if not places:
+        return
+    free = {place: 1 - slots.get(place, 1) for place in places}
+    _write_rows(rows, touched, path, [place for place, slot in free.items() if slot])
+    _switch(spark, path, by, slots | free, last + 1)
 
 
 def merge_partitions(rows: DataFrame, touched: DataFrame, path: str,
