@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,20 +26,45 @@ from railyard.llm.tables import read_table, text_slices, with_field
 #: How the vocabulary's texts are split into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space as that pattern's ``\s`` means it, in runs too long for it to look back over.
+LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{2048,}")
+
+
+class PieceEncoding:
+    """A byte-pair encoding that also takes texts with any number of blanks in a row.
+
+    The pattern makes one word of such a run, but for its last blank when
+    something follows. So the run is encoded as that word, and what lies
+    between long runs by the pattern.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.words = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.whole = tiktoken.Encoding("whole", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> np.ndarray:
+        parts, at = [], 0
+        for run in LONG_BLANKS.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            parts += [self.words.encode_to_numpy(text[at:run.start()], disallowed_special=()),
+                      self.whole.encode_to_numpy(text[run.start():end], disallowed_special=())]
+            at = end
+        return np.concatenate([*parts, self.words.encode_to_numpy(text[at:], disallowed_special=())]).astype(np.int64)
+
 
 @lru_cache(maxsize=1)
-def load_encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
+def load_encoding(path: str) -> tuple[PieceEncoding, np.ndarray]:
     """The encoding of a rank file and the length in bytes of each of its tokens."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     sizes = np.zeros(max(ranks.values()) + 1, np.int64)
     sizes[list(ranks.values())] = [len(token) for token in ranks]
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), sizes
+    return PieceEncoding(ranks), sizes
 
 
-def tokens_per_part(text: str, part_bytes: list[int], encoding: tiktoken.Encoding, sizes: np.ndarray) -> np.ndarray:
+def tokens_per_part(text: str, part_bytes: list[int], encoding: PieceEncoding, sizes: np.ndarray) -> np.ndarray:
     """How many of the text's tokens start in each of its parts."""
-    ids = encoding.encode_to_numpy(text, disallowed_special=())
+    ids = encoding.encode(text)
     starts = np.cumsum(sizes[ids]) - sizes[ids]
     return np.diff(np.searchsorted(starts, np.cumsum([0, *part_bytes])))
 
@@ -69,12 +95,10 @@ def count_part_tokens(docs: DataFrame, parts: str, rank_file: str) -> DataFrame:
 
 
 def run_token_counts(spark: SparkSession, tables_dir: str, rank_file: str | None = None) -> DataFrame:
-    """Tokens of every document, of its first line and of the rest."""
+    """Tokens of every document and of each of its lines, with the first line and the rest as totals."""
     path = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    text = F.coalesce("text", F.lit(""))
-    title = F.regexp_extract(text, r"^[^\n]*\n?", 0)
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", F.array(
-        title, F.substring(text, F.length(title) + 1, F.length(text))).alias("parts"))
-    counted = count_part_tokens(docs, "parts", path)
-    return counted.select("doc_id", F.expr("part_tokens[0] + part_tokens[1]").alias("n_tokens"),
-                          F.expr("part_tokens[0]").alias("title_tokens"), F.expr("part_tokens[1]").alias("body_tokens"))
+    lines = F.split(F.coalesce("text", F.lit("")), r"(?<=\n)")
+    counted = count_part_tokens(read_table(spark, tables_dir, "documents").select("doc_id", lines.alias("lines")), "lines", path)
+    total = F.aggregate("part_tokens", F.lit(0).cast("long"), lambda a, b: a + b)
+    return counted.select("doc_id", total.alias("n_tokens"), F.expr("part_tokens[0]").alias("title_tokens"),
+                          (total - F.expr("part_tokens[0]")).alias("body_tokens"), F.col("part_tokens").alias("line_tokens"))
