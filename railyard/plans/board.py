@@ -44,6 +44,15 @@ def departure_board(plans: DataFrame, instants: DataFrame, n: int = 5,
     the full planned instants for selection, order and status.
     """
     rows = board_top_n(plans, instants, n, lookback_min, time_mode)
+    return board_rows(rows, "src_seq", time_mode).select(
+        *BOARD_COLUMNS[:-2], F.lit(KIND_ESTIMATED).alias("data_type"), iso_text_col("as_of").alias("created_at"))
+
+
+def board_rows(rows: DataFrame, order: str, time_mode: str = "clock") -> DataFrame:
+    """Selected (poll, plan) rows with the texts, status and progress that a board shows.
+
+    ``order`` names the column that gives the plan rows' feed order.
+    """
     rows = rows.withColumns({
         "plan_dep": clock_text("trn_plan_dptre_dt", "--:--"),
         "plan_arr": clock_text("trn_plan_arvl_dt", "--:--"),
@@ -55,13 +64,11 @@ def departure_board(plans: DataFrame, instants: DataFrame, n: int = 5,
     else:
         rows = with_trip_state(rows, "as_of", "plan_dep", "plan_arr")
     return rows.select(
-        "instant_id", F.col("board_pos").cast("int"), "src_seq",
+        "instant_id", F.col("board_pos").cast("int"), order,
         board_default("trn_no").alias("trn_no"),
         board_default("dptre_stn_nm").alias("dptre_stn_nm"),
         board_default("arvl_stn_nm").alias("arvl_stn_nm"),
-        "plan_dep", "plan_arr", "status", "progress_pct",
-        F.lit(KIND_ESTIMATED).alias("data_type"),
-        iso_text_col("as_of").alias("created_at"))
+        "plan_dep", "plan_arr", "status", "progress_pct", "as_of")
 
 
 def board_accuracy(plans: DataFrame, instants: DataFrame, stops: DataFrame, n: int = 5,

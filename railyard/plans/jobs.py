@@ -17,9 +17,10 @@ from railyard.operators.stops import stop_order_check
 from railyard.plans.delay import DELAY_COLUMNS, REPORT_STAMP
 from railyard.plans.publishing import (JOB_DELAY, append_ledger, published_dates,
                                        read_ledger)
-from railyard.sources.pages import plan_ingest, quarantine_pages, stop_ingest, write_by_date
+from railyard.sources.pages import (STOP_ITEM_FIELDS, plan_ingest, quarantine_pages, stop_ingest,
+                                    write_by_date)
 from railyard.sources.partitioned import read_partitions, replace_partitions
-from railyard.sources.topics import publish_json, to_message
+from railyard.sources.topics import publish_dates, publish_json, to_message
 
 # Board message fields, in the status serving table's order.
 BOARD_MESSAGE_FIELDS = ["trn_no", "dptre_stn_nm", "arvl_stn_nm", "plan_dep", "plan_arr",
@@ -35,14 +36,15 @@ def publish_delay_rows(spark: SparkSession, delays: DataFrame, topic_path: str,
                        ledger_path: str, stamp=REPORT_STAMP, skip_published: bool = True) -> DataFrame:
     """Publish delay rows as JSON messages, then ledger the dates that produced rows.
 
-    Dates already in the ledger with rows are skipped when ``skip_published``.
+    Dates already in the ledger with rows are skipped when ``skip_published``;
+    otherwise their messages are replaced.
     Returns the per-date counts published.
     """
     rows = delays
     if skip_published:
         rows = rows.join(published_dates(read_ledger(spark, ledger_path), JOB_DELAY),
                          "run_ymd", "left_anti")
-    publish_json(rows.select(to_message(rows, DELAY_COLUMNS).alias("value")), topic_path)
+    publish_dates(rows, DELAY_COLUMNS, topic_path, "trn_no")
     counts = rows.groupBy("run_ymd").agg(F.count("*").alias("row_count"))
     append_ledger(counts, JOB_DELAY, ledger_path, stamp)
     return counts
@@ -89,6 +91,12 @@ def run_stop_ingest_job(pages: DataFrame, table_path: str, quarantine_path: str)
         .write.mode("overwrite").parquet(quarantine_path)
 
 
+def read_stop_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stop table that ``run_stop_ingest_job`` keeps."""
+    kinds = ["run_ymd string", "trn_no string", "stop_seq int", *[f"{f} string" for f in STOP_ITEM_FIELDS]]
+    return read_partitions(spark, table_path, ", ".join(kinds))
+
+
 def quarantine_stop_runs(stops: DataFrame, path: str) -> DataFrame:
     """Write the runs whose stop times are unreadable or go backwards; return the check."""
     checked = stop_order_check(stops)

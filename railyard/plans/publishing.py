@@ -21,8 +21,8 @@ from railyard.session import work_dir
 from railyard.sources.partitioned import read_partitions, replace_partitions
 from railyard.sources.tables import (publish_ledger, run_plans, stop_records, table_path,
                                      topic_messages)
-from railyard.sources.topics import (TOPIC_DELAY, TOPIC_SCHEDULE, decode, publish_json,
-                                     sql_decode, to_message)
+from railyard.sources.topics import (TOPIC_DELAY, TOPIC_SCHEDULE, decode, publish_dates,
+                                     sql_decode)
 
 JOB_SCHEDULE = "schedule"
 JOB_DELAY = "delay"
@@ -137,12 +137,12 @@ def run_schedule_publish_job(spark: SparkSession, plans: DataFrame, ledger: Data
     """Publish unpublished dates as JSON messages, then record them in the ledger.
 
     ``ledger`` is combined with the rows already at ``ledger_path``, so a
-    rerun publishes nothing more.  Returns the per-date counts published.
+    rerun publishes nothing more, and one after a crash between the messages
+    and the ledger replaces the dates' messages.  Returns the per-date counts published.
     """
     known = ledger.unionByName(read_ledger(spark, ledger_path))
     rows = schedule_publish(plans, known, dates, stamp)
-    msgs = rows.orderBy("src_seq").select(to_message(rows, SCHEDULE_MESSAGE_FIELDS).alias("value"))
-    publish_json(msgs, topic_path)
+    publish_dates(rows, SCHEDULE_MESSAGE_FIELDS, topic_path, "src_seq")
     counts = rows.groupBy("run_ymd").agg(F.count("*").alias("row_count"))
     append_ledger(counts, JOB_SCHEDULE, ledger_path, stamp)
     return counts

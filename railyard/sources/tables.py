@@ -21,6 +21,7 @@ RAIL_SCHEMAS = {
     "topic_messages": "msg_offset bigint, topic string, topic_partition int, "
                       "broker_ts timestamp_ntz, msg_key binary, value binary",
     "board_instants": "instant_id bigint, station_nm string, as_of timestamp_ntz",
+    "load_log": "topic string, topic_partition bigint, part_offset bigint, broker_ts timestamp_ntz, value binary",
     "publish_ledger": "job string, run_ymd string, row_count bigint, published_at timestamp_ntz",
 }
 RAIL_TABLES = {name: [c.split()[0] for c in ddl.split(", ")] for name, ddl in RAIL_SCHEMAS.items()}

@@ -183,6 +183,17 @@ def publish_json(df: DataFrame, path: str, value_col: str = "value") -> None:
     df.select(F.col(value_col).alias("value")).write.mode("append").text(path)
 
 
+def publish_dates(rows: DataFrame, fields: list[str], path: str, order: str) -> None:
+    """Write each service date's messages to a folder of its own, ``run_ymd=<date>``, in the order of a column.
+
+    A date's folder is replaced as a whole: publishing a date again, as after
+    a crash before it was recorded, leaves each of its messages once.
+    """
+    msgs = rows.select("run_ymd", order, to_message(rows, fields).alias("value"))
+    (msgs.repartitionByRange("run_ymd", order).sortWithinPartitions("run_ymd", order).select("run_ymd", "value")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_ymd").text(path))
+
+
 def publish_kafka(df: DataFrame, topic: str, bootstrap_servers: str,
                   value_col: str = "value") -> None:
     """Publish unkeyed messages to a Kafka topic (needs the Kafka connector on the classpath)."""

@@ -149,23 +149,29 @@ def run_delay_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_delays(spark, f"{root}/table")
 
 
-def board_batch(plans: DataFrame):
+def board_batch(read_plans: Callable[[SparkSession], DataFrame]):
     """``foreachBatch`` transform: the departure board of one batch of poll instants.
 
-    The batch's service dates (a handful per trigger) become a literal filter
-    that reaches the timetable scan, so a batch reads only its own days.
+    ``read_plans`` is called for every batch, so that a timetable that lands
+    while the stream runs is on the next boards. The batch's service dates (a
+    handful per trigger) become a literal filter that reaches the timetable
+    scan, so a batch reads only its own days.
     """
     def transform(batch: DataFrame, _batch_id: int) -> DataFrame:
         dates = [r[0] for r in batch.select(ymd("as_of")).distinct().collect()]
-        return departure_board(plans.where(F.col("run_ymd").isin(dates)), batch)
+        return departure_board(read_plans(batch.sparkSession).where(F.col("run_ymd").isin(dates)), batch)
     return transform
 
 
+def stream_boards(instants: DataFrame, read_plans: Callable[[SparkSession], DataFrame], root: str) -> DataFrame:
+    """Append the boards of all polls that have arrived to ``root/table``; returns all boards so far."""
+    _run_batches(instants, root, board_batch(read_plans))
+    return read_batches(instants.sparkSession, f"{root}/table").select(*BOARD_COLUMNS)
+
+
 def run_stream_board(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = work_dir(spark, "stream_board")
-    plans = run_plans(spark, tables_dir)
-    _run_batches(instant_stream(spark, tables_dir), root, board_batch(plans))
-    return read_batches(spark, f"{root}/table").select(*BOARD_COLUMNS)
+    return stream_boards(instant_stream(spark, tables_dir), lambda session: run_plans(session, tables_dir),
+                         work_dir(spark, "stream_board"))
 
 
 # ------------------------------------------- expected results as DuckDB SQL ---

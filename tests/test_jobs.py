@@ -47,7 +47,8 @@ def test_ingest_jobs_rerun_leave_same_tables(spark):
     pages = landed_pages(spark, tables_dir("odd"))
     for _ in range(2):
         J.run_stop_ingest_job(pages, f"{root}/stops", f"{root}/q")
-    t = spark.read.parquet(f"{root}/stops")
+    t = J.read_stop_table(spark, f"{root}/stops")
+    assert t.count() == J.stop_ingest(pages).count()
     assert t.count() == t.select("run_ymd", "trn_no", "stop_seq").distinct().count()
     assert spark.read.parquet(f"{root}/q").where(F.col("reason").isNull()).count() == 0
 
@@ -90,8 +91,8 @@ def test_refetching_one_run_keeps_the_other_runs_of_its_date(spark):
     root = work_dir(spark, "test-refetch")
     pages = landed_pages(spark, tables_dir("sf0.01"))
     J.run_stop_ingest_job(pages, f"{root}/stops", f"{root}/q")
-    before = sorted(map(str, spark.read.parquet(f"{root}/stops").where("not filler").collect()))
+    before = sorted(map(str, J.read_stop_table(spark, f"{root}/stops").collect()))
     one = pages.where("endpoint = 'runInfo' and trn_no is not null").agg(F.max("request_id")).first()[0]
     J.run_stop_ingest_job(pages.where(F.col("trn_no").isin(
         [r[0] for r in pages.where(F.col("request_id") == one).select("trn_no").distinct().collect()])), f"{root}/stops", f"{root}/q2")
-    assert sorted(map(str, spark.read.parquet(f"{root}/stops").where("not filler").collect())) == before
+    assert sorted(map(str, J.read_stop_table(spark, f"{root}/stops").collect())) == before

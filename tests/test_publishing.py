@@ -42,6 +42,27 @@ def test_schedule_publish_twice_adds_nothing(spark):
     assert led.count() == first.count()
 
 
+def test_crash_before_the_ledger_leaves_each_message_once(spark, monkeypatch):
+    d = tables_dir("odd")
+    root = work_dir(spark, "test-outbox")
+    plans, ledger = run_plans(spark, d), publish_ledger(spark, d)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+    with monkeypatch.context() as patch:
+        patch.setattr(P, "append_ledger", stop)
+        with pytest.raises(RuntimeError):
+            P.run_schedule_publish_job(spark, plans, ledger, f"{root}/topic", f"{root}/ledger")
+    for _ in range(2):
+        P.run_schedule_publish_job(spark, plans, ledger, f"{root}/topic", f"{root}/ledger")
+    want = P.schedule_publish(plans, ledger)
+    got = spark.read.text(f"{root}/topic")
+    assert got.count() == want.count()
+    rows = [json.loads(r.value) for r in got.where("run_ymd = '20260210'").collect()]
+    inputs = want.where("run_ymd = '20260210'").orderBy("src_seq").collect()
+    assert [r["trn_no"] for r in rows] == [r.trn_no for r in inputs]
+
+
 def test_backfill_in_pieces_any_order_equals_one_run(spark):
     d = tables_dir("odd")
     plans, stops = run_plans(spark, d), stop_records(spark, d)
