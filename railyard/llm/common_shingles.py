@@ -10,9 +10,9 @@ would add is counted on the two signatures, and the full sets decide.
 A list may hold a large family of near copies, of which not all pairs are
 compared. Every member meets one other, then those left over meet a few of the
 largest group found so far, for as long as this spares comparisons. In the end
-whatever is still outside that group meets every member of other groups. Sets
-with many shingles that few others have are spared this: they could only be
-linked to one of those few.
+whatever is still outside that group meets every member of other groups. In
+crowded lists, sets with many shingles that few others have are spared this:
+they could only be linked to one of those few.
 """
 
 from __future__ import annotations
@@ -170,10 +170,9 @@ def _links(left: DataFrame, right: DataFrame, shingles: DataFrame, share: float)
                       .select("a", "b"), "links")
 
 
-def _open_lists(posted: DataFrame, roots: DataFrame, own: DataFrame, share: float) -> DataFrame:
+def _open_lists(posted: DataFrame, roots: DataFrame, share: float) -> DataFrame:
     """The members of lists that hold several groups, with their group (``root``) and the list's largest (``main``)."""
-    members = posted.join(roots, "node", "left").join(own, "node", "left").withColumns(
-        {"root": F.coalesce("root", "node"), "own": F.coalesce("own", F.lit(0))}).filter(
+    members = posted.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).filter(
         F.col("n_shingles") - F.col("own") >= (share - 1e-12) * F.col("n_shingles"))
     groups = members.groupBy("list", "root").agg(F.count("*").alias("size"))
     largest = groups.groupBy("list").agg(
@@ -186,16 +185,15 @@ def linked_roots(posted: DataFrame, shingles: DataFrame, share: float) -> DataFr
     """(node, root): the posted sets that are linked to others, each with the smallest one reachable."""
     links = shingles.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     roots = links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-    own = links.select(F.col("a").alias("node"), F.lit(0).cast("long").alias("own"))
-    before = None
+    posted, before = posted.withColumn("own", F.lit(0).cast("long")), None
     while True:
-        members = _open_lists(posted, roots, own, share)
+        members = _open_lists(posted, roots, share)
         others = members.filter("root <> main")
         rows, ahead = others.agg(F.count("*"), F.coalesce(F.sum("held"), F.lit(0))).first()
         spared = before is None or before - ahead > 2 * PIVOTS * rows
         if ahead <= PIVOTS * rows or not spared:
-            # The lists that one large group fills are one place to meet, so that its members are met once.
-            place = F.when(F.col("most") > FEW, F.xxhash64("main")).otherwise(F.col("list"))
+            # The lists in which one group prevails are one place to meet, so that its members are met once.
+            place = F.when(F.col("most") > PIVOTS, F.xxhash64("main")).otherwise(F.col("list"))
             members = members.select(place.alias("list"), "node", "root", "main", "n_shingles", "own", *PLANES).distinct()
             return component_roots(links.union(_links(members.filter("root <> main"), members, shingles, share)))
         pivots = members.filter("root = main").groupBy("list", F.pmod(F.xxhash64("node"), F.lit(PIVOTS))).agg(
@@ -203,12 +201,16 @@ def linked_roots(posted: DataFrame, shingles: DataFrame, share: float) -> DataFr
         links = links.union(_links(others, pivots.select("list", "one.*"), shingles, share))
         roots = save_table(component_roots(links), "roots")
         if before is None:
-            members = _open_lists(posted, roots, own, share)
-            seldom = _seldom_shared(members, shingles, share)
-            rare = members.select("node", "root", "n_shingles", "own", *PLANES).distinct().join(
+            crowded = _open_lists(posted, roots, share).filter(F.col("held") > FEW)
+            seldom = _seldom_shared(crowded, shingles, share)
+            rare = crowded.select("node", "root", "n_shingles", "own", *PLANES).distinct().join(
                 seldom.select("node", F.explode("rarest").alias("list")), "node")
             links = links.union(_links(rare, rare, shingles, share))
-            roots, own = save_table(component_roots(links), "roots"), seldom.select("node", "own")
+            roots = save_table(component_roots(links), "roots")
+            # In these lists, and only there, the shingles that few have are dealt with.
+            dealt = crowded.select("list", "node").join(seldom.select("node", F.col("own").alias("dealt")), "node")
+            posted = save_table(posted.join(dealt, ["list", "node"], "left").withColumn(
+                "own", F.coalesce("dealt", "own")).drop("dealt"), "postings")
         before = ahead
 
 
