@@ -17,6 +17,7 @@ they could only be linked to one of those few.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from math import comb, log
 
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 
 from railyard.llm.components import component_roots
 from railyard.llm.tables import read_table, save_table, text_slices
+from railyard.session import work_dir
 
 COORDINATES = 64  # a long holds one bit of each
 PLANES = [f"bits{p}" for p in range(4)]
@@ -135,6 +137,14 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> Dat
     return texts.mapInArrow(run, "node long, shingles array<long>")
 
 
+def _in_buckets(shingles: DataFrame) -> str:
+    """Write the sets as a table in buckets by node, which later joins read without a shuffle; returns its name."""
+    spark, name = shingles.sparkSession, f"shingles_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shingles.write.bucketBy(buckets, "node").option("path", work_dir(spark, "shingles")).saveAsTable(name)
+    return name
+
+
 def _seldom_shared(members: DataFrame, shingles: DataFrame, share: float) -> DataFrame:
     """(node, own, rarest): how many shingles of each set at most ``FEW`` of ``members`` have, and which to meet under.
 
@@ -237,8 +247,9 @@ def shingle_groups(docs: DataFrame, shingle_words: int = 5, share: float = 0.8)
         F.monotonically_increasing_id().alias("node"), "set_key", "first.*"), "sets")
     posted = save_table(postings(sets, share), "postings")
     wanted = sets.join(posted.select("node").distinct(), "node").select("node", "doc_id", "text_key")
-    shingles = save_table(_shingle_sets(docs, wanted, shingle_words), "shingles")
-    roots = linked_roots(posted, shingles, share)
+    table = _in_buckets(_shingle_sets(docs, wanted, shingle_words))
+    roots = linked_roots(posted, rows.sparkSession.table(table), share)
+    rows.sparkSession.sql(f"DROP TABLE {table}")  # from the catalog; its files stay with the other working tables
     linked = sets.select("node", "set_key", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = linked.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     groups = save_table(linked.join(named, "root").select("set_key", "component_id"), "groups")
