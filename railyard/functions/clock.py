@@ -22,14 +22,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# \z ends a pattern only at the very end; $ would also let a last line feed pass.
 # Strict planned-time text: 4-digit year, 1-2 digit fields, fraction of 1-6 digits.
-CLOCK_SOURCE_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})\.(\d{1,6})$"
+CLOCK_SOURCE_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})\.(\d{1,6})\z"
 # Readable feed timestamps: space or T separator, optional fraction.
-FEED_TS_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})[ T](\d{1,2}):(\d{1,2}):(\d{1,2})(\.\d{1,6})?$"
+FEED_TS_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})[ T](\d{1,2}):(\d{1,2}):(\d{1,2})(\.\d{1,6})?\z"
 # Compact form yyyyMMddHHmmss.
-FEED_TS_COMPACT = r"^(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})(\d{2})$"
+FEED_TS_COMPACT = r"^(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})(\d{2})\z"
 # A clock text the board can anchor: h:m with one or two digits each.
-CLOCK_HM_PATTERN = r"^(\d{1,2}):(\d{1,2})$"
+CLOCK_HM_PATTERN = r"^(\d{1,2}):(\d{1,2})\z"
 
 
 def _c(col) -> Column:
@@ -134,7 +135,7 @@ def sql_clock_minute(e: str) -> str:
 
 
 # ISO local timestamp text: date, 'T' or space, time, optional fraction.
-ISO_TS_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?$"
+ISO_TS_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?\z"
 
 
 def iso_timestamp(col) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # Two decimal integers joined by one colon; ranges are not checked, so 24:10
 # counts as 1450 minutes.
-DELAY_HM_PATTERN = r"^(\d+):(\d+)$"
+DELAY_HM_PATTERN = r"^(\d+):(\d+)\z"
 
 # Band texts of the delay table, in band order: unknown, on time, minor
 # (1-5 min), delayed (6-30 min), major (over 30 min; the only one with a space).

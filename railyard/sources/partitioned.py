@@ -33,7 +33,7 @@ def _place(by: list[str]) -> Column:
     return F.concat_ws("/", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in by])
 
 
-def _slots(spark: SparkSession, path: str) -> tuple[int, list[str], dict[str, int]]:
+def slots_in_use(spark: SparkSession, path: str) -> tuple[int, list[str], dict[str, int]]:
     """The last finished update's number, the partition columns, and the slot of every partition."""
     try:
         rows = spark.read.schema(SLOTS_SCHEMA).parquet(f"{path}/slots").collect()
@@ -48,7 +48,12 @@ def _slots(spark: SparkSession, path: str) -> tuple[int, list[str], dict[str, in
 
 def read_partitions(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The table's rows; none when it has not been written yet. ``schema`` names the partition columns too."""
-    _, by, slots = _slots(spark, path)
+    _, by, slots = slots_in_use(spark, path)
+    return rows_in_slots(spark, path, schema, by, slots)
+
+
+def rows_in_slots(spark: SparkSession, path: str, schema: str, by: list[str], slots: dict[str, int]) -> DataFrame:
+    """The rows of the given slots, whatever updates come after they were looked up."""
     if not slots:
         return spark.createDataFrame([], schema)
     table = spark.read.schema(f"{schema}, filler boolean, slot int").parquet(f"{path}/rows")
@@ -77,7 +82,7 @@ def _switch(spark: SparkSession, path: str, by: list[str], slots: dict[str, int]
 def replace_partitions(rows: DataFrame, touched: DataFrame, path: str) -> None:
     """Make ``rows`` all there is in the partitions that ``touched`` lists by its columns."""
     spark, by = rows.sparkSession, touched.columns
-    last, _, slots = _slots(spark, path)
+    last, _, slots = slots_in_use(spark, path)
     places = [r[0] for r in touched.select(_place(by)).distinct().collect()]
     if not places:
         return
@@ -86,6 +91,16 @@ def replace_partitions(rows: DataFrame, touched: DataFrame, path: str) -> None:
     _switch(spark, path, by, slots | free, last + 1)
 
 
+def empty_old_slots(rows: DataFrame, touched: DataFrame, path: str) -> None:
+    """Empty the slots not in use of the partitions that ``touched`` lists; ``rows`` only gives the columns.
+
+    For partitions that get no more updates, whose old rows would otherwise stay for good.
+    """
+    _, _, slots = slots_in_use(rows.sparkSession, path)
+    places = [r[0] for r in touched.select(_place(touched.columns)).distinct().collect()]
+    _write_rows(rows.limit(0), touched, path, [place for place in places if slots.get(place) == 0])
+
+
 def merge_partitions(rows: DataFrame, touched: DataFrame, path: str,
                      reduce: Callable[[DataFrame], DataFrame]) -> None:
     """Merge ``rows`` into the partitions listed by the one column of ``touched``.

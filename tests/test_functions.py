@@ -19,6 +19,7 @@ CLOCK_CASES = [
     ("20260318051300", "--:--"),
     ("2026-02-30 05:13:00.0", "05:13"),
     ("2026-02-03 5:7:60.0", "5:7:6"),
+    ("2026-3-18 5:13:00.0\n", ":13:0"),
     (None, "--:--"),
     ("", "--:--"),
 ]
@@ -38,6 +39,8 @@ TS_CASES = [
     ("2026-02-30 05:13:00", None, "bad"),
     ("2026-03-18 24:10:00.0", None, "bad"),
     ("2026-03-18 05:13:60", None, "bad"),
+    ("2026-03-18 05:13:00\n", None, "bad"),
+    ("20260318051300\n", None, "bad"),
     ("미정", None, "bad"),
     ("", None, "missing"),
     (None, None, "missing"),
