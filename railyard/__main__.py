@@ -22,7 +22,7 @@ MODULES = [
     "railyard.plans.increments", "railyard.plans.serving", "railyard.sources.pages",
     "railyard.sources.topics", "railyard.streaming.ingest", "railyard.streaming.stateful",
     "railyard.plans.completeness", "railyard.plans.outlook", "railyard.plans.daily", "railyard.streaming.serving",
-    "railyard.streaming.live_board", "railyard.sources.deliveries",
+    "railyard.streaming.live_board", "railyard.sources.deliveries", "railyard.streaming.upkeep", "railyard.plans.headlines",
 ]
 
 
