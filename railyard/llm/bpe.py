@@ -1,17 +1,20 @@
 """Byte-pair encoding and decoding of whole texts with a public tokenizer file.
 
-White space ends every word of the vocabulary's split rule, so a text's words
-are encoded once each and put together again. A word that is itself long (a
-text without white space) is encoded as a tree: its halves, quarters and so on
-down to short leaves are encoded side by side, and neighbours are joined by
-encoding a window around the joint again, wider and wider, until it agrees
-with both sides on a whole token. From such a token on, both encodings of the
-same characters continue alike, so the joined result is the exact one.
+A long text is encoded as a tree: its halves, quarters and so on down to short
+leaves are encoded side by side without splitting it into words, and neighbours
+are joined by encoding a window around the joint again, wider and wider, until
+it agrees with both sides on a whole token. From such a token on, both
+encodings of the same characters continue alike, so the joined result is the
+exact one.
+
+White space ends every word of the vocabulary's split rule. Texts of a single
+leaf are therefore put together from words that are encoded once each.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,7 +28,10 @@ from tokenizers import Tokenizer
 
 from railyard.llm.tables import read_table, text_slices, with_field
 
-LEAF_CHARS = 4096
+#: Longer texts are encoded as a tree with leaves of at most this many characters.
+LEAF_CHARS = 16_384
+#: Very long texts are a row of trees of about this many leaves, parted at white space, to bound memory.
+TREE_LEAVES = 64
 KNOWN_WORDS = 300_000
 
 
@@ -89,6 +95,15 @@ def encode_long(tokenizer: Tokenizer, text: str, leaf_chars: int = LEAF_CHARS) -
     return [t[2] for t in parts[0]]
 
 
+def _stretches(text: str, chars: int) -> Iterator[str]:
+    """``text`` in pieces that end at the first white space after ``chars`` characters."""
+    start, space = 0, re.compile(r"[ \t-\r]")
+    while gap := space.search(text, start + chars):
+        yield text[start:gap.start()]
+        start = gap.start()
+    yield text[start:]
+
+
 class _Words:
     """Packed ids of the words met so far; emptied when full, so memory stays bounded."""
 
@@ -99,19 +114,27 @@ class _Words:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         new = [w for w in words if w not in self.known]
-        short = [w for w in new if len(w) <= self.leaf_chars]
-        for word, found in zip(short, self.tokenizer.encode_batch_fast(short, add_special_tokens=False)):
+        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
-        long = {w: np.array(encode_long(self.tokenizer, w, self.leaf_chars), "<u4").tobytes()
-                for w in new if len(w) > self.leaf_chars}
-        return [long[w] if w in long else self.known[w] for w in words]
+        return [self.known[w] for w in words]
+
+    def packed_long(self, text: str) -> bytes:
+        return b"".join(np.array(encode_long(self.tokenizer, part, self.leaf_chars), "<u4").tobytes()
+                        for part in _stretches(text, TREE_LEAVES * self.leaf_chars))
 
 
 def pack_ids(texts: pa.Array, words: _Words) -> pa.Array:
     """The ids of each text as little-endian unsigned 32-bit integers."""
+    texts = pc.fill_null(texts, "")
+    long = pc.greater(pc.utf8_length(texts), words.leaf_chars)
+    trees = pa.array([words.packed_long(t) for t in texts.filter(long).to_pylist()], pa.large_binary())
+    return pc.replace_with_mask(_pack_short(pc.if_else(long, "", texts), words), long, trees)
+
+
+def _pack_short(texts: pa.Array, words: _Words) -> pa.Array:
     # A comma or full stop after a letter is a word of its own with or without
     # a space before it; parted, far fewer different words are left.
-    parted = pc.replace_substring_regex(pc.fill_null(texts, ""), r"([A-Za-z])([.,])", r"\1 \2")
+    parted = pc.replace_substring_regex(texts, r"([A-Za-z])([.,])", r"\1 \2")
     split = pc.ascii_split_whitespace(parted)
     flat = split.flatten()
     # Case does not matter to this vocabulary, except in its special tokens.

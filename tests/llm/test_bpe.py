@@ -29,12 +29,13 @@ def _texts(n, longest):
 
 
 def test_tree_and_word_encoding_equal_the_library(tokenizer):
-    words = bpe._Words(tokenizer, 24)
+    by_word, by_tree = bpe._Words(tokenizer, 1000), bpe._Words(tokenizer, 2)
     for text in _texts(600, 500):
         want = tokenizer.encode(text, add_special_tokens=False).ids
         assert bpe.encode_long(tokenizer, text, 16) == want
-        packed = bpe.pack_ids(pa.array([text]), words)[0].as_py()
-        assert np.frombuffer(packed, "<u4").tolist() == want
+        for words in (by_word, by_tree):
+            packed = bpe.pack_ids(pa.array([text, None]), words).to_pylist()
+            assert np.frombuffer(packed[0], "<u4").tolist() == want and packed[1] == b""
 
 
 def test_long_unsplit_text(tokenizer):
@@ -43,6 +44,17 @@ def test_long_unsplit_text(tokenizer):
     assert bpe.encode_long(tokenizer, text) == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_long_documents_are_trees(spark, tokenizer, monkeypatch):
+    texts = [r.text for r in spark.read.parquet(os.path.join(tables_dir("sf0.01"), "documents.parquet")).collect()
+             if r.text and len(r.text) > bpe.LEAF_CHARS]
+    joined = "\n\n".join(texts)
+    monkeypatch.setattr(bpe, "TREE_LEAVES", 4)
+    packed = bpe.pack_ids(pa.array([*texts, joined]), bpe._Words(tokenizer, bpe.LEAF_CHARS)).to_pylist()
+    assert texts and len(list(bpe._stretches(joined, 4 * bpe.LEAF_CHARS))) > 1
+    for text, ids in zip([*texts, joined], packed):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_documents_round_trip(spark, tokenizer):
     texts = [None, "", " \n ", "a" * 30_000, "The cat. The  cat!", "The cat. The  cat!", *_texts(20, 300)]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)],
