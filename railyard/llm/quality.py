@@ -16,11 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railyard.llm.tables import joined_bytes, read_table, save_table, spread_sample, text_slices
+from railyard.llm.tables import joined_bytes, read_table, spread_sample, text_slices
 
 FILTERS, WIDTH, HALF_CHUNK = 12, 5, 256
-#: The network is fitted on about this many labelled rows, fewer if their whole texts exceed FIT_BYTES together.
-FIT_ROWS, FIT_BYTES, PASSES, BATCH = 1200, 32 << 20, 12, 32
+#: The network is fitted on about FIT_ROWS labelled rows. Of texts longer than FIT_CHARS it sees
+#: FIT_PIECES pieces, FIT_CHARS together, spread evenly from the first character to the last.
+FIT_ROWS, FIT_CHARS, FIT_PIECES, PASSES, BATCH = 1200, 1 << 16, 64, 12, 32
 #: Responses to a long text are held for this many bytes at a time.
 BLOCK = 256 * HALF_CHUNK
 
@@ -53,9 +54,14 @@ class ByteNetwork:
         halves = -(-(np.diff(starts) - WIDTH + 1) // HALF_CHUNK)
         first = np.cumsum(halves) - halves
         at = np.repeat(starts[:-1] - first * HALF_CHUNK, halves) + np.arange(halves.sum()) * HALF_CHUNK
-        response = self.responses(body)
-        response[starts[1:, None] - np.arange(1, WIDTH)] = -np.inf
-        best = np.maximum.reduceat(response, at, axis=0)
+        over = (starts[1:, None] - np.arange(1, WIDTH)).ravel()
+        edges, best = np.append(at, len(body)), np.empty((len(at), FILTERS), np.float32)
+        for i in range(0, len(at), BLOCK // HALF_CHUNK):  # so that a long text's responses are never held at once
+            j = min(i + BLOCK // HALF_CHUNK, len(at))
+            a, z = edges[i], edges[j]
+            response = self.responses(body[a:z + WIDTH - 1])[:z - a]
+            response[over[(over >= a) & (over < z)] - a] = -np.inf
+            best[i:j] = np.maximum.reduceat(response, at[i:j] - a, axis=0)
         chunk = np.maximum(best, np.concatenate([best[1:], best[-1:]]))
         last = first + halves - 1
         chunk[last] = best[last]  # a text's last half is a chunk of its own
@@ -107,21 +113,30 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
 
 
-def fit_network(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> ByteNetwork:
+def _spread_pieces(text: Column, chars: int) -> Column:
+    """Texts of up to ``chars`` characters whole, of longer ones as many characters in evenly spread pieces."""
+    size = chars // FIT_PIECES
+    starts = F.transform(F.sequence(F.lit(0), F.lit(FIT_PIECES - 1)),
+                         lambda k: (k * (F.length(text) - size).cast("long") / (FIT_PIECES - 1)).cast("int") + 1)
+    pieces = F.transform(starts, lambda at: F.substring(text, at, F.lit(size)))
+    return F.when(F.length(text) <= chars, text).otherwise(F.array_join(pieces, ""))
+
+
+def fit_network(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS, fit_chars: int = FIT_CHARS) -> ByteNetwork:
     """The network fitted on about ``fit_rows`` labelled documents that aren't held out.
 
+    Long texts count as many rows as short ones: of those over ``fit_chars``
+    characters it sees evenly spread pieces.
+
+
     The sample is drawn from the labels before they meet the texts. Without
     any labelled document the network is untrained, and its scores mean nothing.
     """
     known = labels.select("doc_id", "quality").filter(
         F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1) & ~held_out())
     chosen = spread_sample(known, fit_rows, "doc_id")
-    rows = save_table(docs.select("doc_id", "text").filter("length(text) > 0").join(
-        F.broadcast(chosen), "doc_id").select("doc_id", "quality", "text"), "fitted")
-    count, size = rows.agg(F.count("*"), F.sum(F.octet_length("text").cast("long"))).first()
-    if count and size > FIT_BYTES:  # by another hash than the first sample's, which these rows have in common
-        rows = spread_sample(rows, max(1, count * FIT_BYTES // size), "doc_id", "text")
-    rows = rows.toPandas()
+    rows = docs.select("doc_id", "text").filter("length(text) > 0").join(F.broadcast(chosen), "doc_id").select(
+        "doc_id", "quality", _spread_pieces(F.col("text"), fit_chars).alias("text")).toPandas()
     rows = rows.sort_values(["doc_id", "text"])
     network = ByteNetwork()
     if len(rows):

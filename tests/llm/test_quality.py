@@ -52,6 +52,30 @@ def test_learns_from_whole_texts(spark, monkeypatch):
     assert len(seen) > 10 and set(seen) == {text.encode() + b"\n"}
 
 
+def test_long_texts_are_learned_in_spread_pieces(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(quality.ByteNetwork, "fit", lambda self, texts, labels: seen.extend(bytes(t) for t in texts))
+    long = "start" + "é" * 300_000 + "end"
+    docs = spark.createDataFrame([(k, long if k % 5 else "short", k % 2) for k in range(60)], "doc_id long, text string, quality int")
+    quality.fit_network(docs.drop("quality"), docs.drop("text"))
+    assert len(seen) == docs.filter(~quality.held_out()).count()
+    pieces = {t.decode() for t in seen}
+    assert len(pieces) == 2 and "short\n" in pieces
+    piece = max(pieces, key=len)
+    assert len(piece) == quality.FIT_CHARS + 1 and piece.startswith("start") and piece.endswith("end\n")
+
+
+def test_scores_do_not_depend_on_blocks(monkeypatch):
+    network, rng = quality.ByteNetwork(2), np.random.default_rng(4)
+    gap = bytes(quality.WIDTH - 1)
+    texts = [rng.integers(1, 256, n).astype(np.uint8).tobytes() + gap for n in (1, 255, 256, 257, 5000, 70_000)]
+    starts = np.cumsum([0, *map(len, texts)])
+    body = np.frombuffer(b"".join(texts), np.uint8)
+    whole = network.scores(body, starts)
+    monkeypatch.setattr(quality, "BLOCK", 2 * quality.HALF_CHUNK)
+    assert np.array_equal(whole, network.scores(body, starts))
+
+
 def test_gradients_do_not_depend_on_blocks(monkeypatch):
     text = np.random.default_rng(2).integers(1, 256, 5000).astype(np.uint8)
     whole = quality.ByteNetwork(1).gradients(text, 1)
