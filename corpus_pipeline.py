@@ -44,9 +44,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents' token ids, packed as training files hold them."""
-    encoded = bpe.encode(docs, bpe.default_tokenizer())
-    return encoded.select("doc_id", "lang", "source", F.expr("octet_length(token_ids) div 4").alias("n_tokens"), "token_ids")
+    """The documents' token ids, packed as training files hold them, and a digest of the text they decode to.
+
+    Null and empty texts have no ids; repeated rows stay; no documents give no rows.
+    """
+    tokenizer = bpe.default_tokenizer()
+    decoded = bpe.decode(bpe.encode(docs, tokenizer).drop("text"), tokenizer)
+    return decoded.select("doc_id", "lang", "source", F.expr("octet_length(token_ids) div 4").alias("n_tokens"),
+                          "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
