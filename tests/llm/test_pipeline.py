@@ -1,9 +1,13 @@
 """The stages of the corpus pipeline on small rows made up for these tests."""
 
+import hashlib
 import os
 import random
 
+import numpy as np
+
 import corpus_pipeline
+from railyard.llm import bpe
 from tests.conftest import tables_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, name int"
@@ -50,6 +54,28 @@ def test_passages_of_the_benchmark_go(spark, tmp_path):
     assert _ids(corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))) == [3, 4, None]
 
 
+def test_token_ids_and_digest_of_the_decoded_text(spark):
+    texts = [_text(10), _text(10), "", None, _text(11, 6000)]
+    docs = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in enumerate(texts)], SCHEMA)
+    tokenizer = bpe.load_tokenizer(bpe.default_tokenizer())
+    rows = corpus_pipeline.encode_texts(spark, docs, "").collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        ids = tokenizer.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
+        assert np.frombuffer(row.token_ids, "<u4").tolist() == ids and row.n_tokens == len(ids)
+        decoded = tokenizer.decode(ids, skip_special_tokens=False)
+        assert row.decoded_sha256 == hashlib.sha256(decoded.encode()).hexdigest()
+    assert corpus_pipeline.encode_texts(spark, docs.limit(0), "").count() == 0
+
+
+def test_documents_in_no_known_language_go(spark):
+    rows = [(k, _text(20 + k), "en", "s", 1) for k in range(40)] + [(90, "0101 7788 ## 99", None, "t", 1)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and _ids(kept) == sorted(range(40), key=str)
+    assert corpus_pipeline.keep_known_languages(spark, docs.limit(0), "").count() == 0
+
+
 def test_all_stages_on_odd_tables(spark):
     tables = tables_dir("odd")
     given = spark.read.parquet(os.path.join(tables, "documents.parquet"))
