@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 from railyard.llm.tables import read_table, text_slices, with_field
 
 #: Longer texts are encoded as a tree with leaves of at most this many characters.
-LEAF_CHARS = 16_384
+LEAF_CHARS = 32_768
 #: Very long texts are a row of trees of about this many leaves, parted at white space, to bound memory.
 TREE_LEAVES = 64
 KNOWN_WORDS = 300_000

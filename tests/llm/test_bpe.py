@@ -45,12 +45,13 @@ def test_long_unsplit_text(tokenizer):
 
 
 def test_long_documents_are_trees(spark, tokenizer, monkeypatch):
+    leaf = 16_384
     texts = [r.text for r in spark.read.parquet(os.path.join(tables_dir("sf0.01"), "documents.parquet")).collect()
-             if r.text and len(r.text) > bpe.LEAF_CHARS]
+             if r.text and len(r.text) > leaf]
     joined = "\n\n".join(texts)
     monkeypatch.setattr(bpe, "TREE_LEAVES", 4)
-    packed = bpe.pack_ids(pa.array([*texts, joined]), bpe._Words(tokenizer, bpe.LEAF_CHARS)).to_pylist()
-    assert texts and len(list(bpe._stretches(joined, 4 * bpe.LEAF_CHARS))) > 1
+    packed = bpe.pack_ids(pa.array([*texts, joined]), bpe._Words(tokenizer, leaf)).to_pylist()
+    assert texts and len(list(bpe._stretches(joined, 4 * leaf))) > 1
     for text, ids in zip([*texts, joined], packed):
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
