@@ -1,8 +1,10 @@
 """Licence notices in texts, found by a positional index of rare words.
 
-Every template is looked up by its two rarest words, as the corpus has them.
-Where both stand at their distance, the template's key phrase is compared word
-by word, and the rest of the template gives the score.
+The index holds postings: which word stands where in which template. Every
+text looks up its own licence words from the rarest on, until each template
+whose key words it holds has been met by two. Where the postings of both agree
+on a place, the key phrase is compared word by word, and the rest of the
+template gives the score.
 """
 
 from __future__ import annotations
@@ -56,6 +58,11 @@ NOTICES = [
     _template("cc-by-sa", "licensed under", "cc by sa", "4 0"),
     _template("cc-by-nc", "licensed under", "cc by nc", "4 0", r"^(?!(sa|nd)\b)"),
     _template("cc-by", "licensed under a", "creative commons attribution", "4 0 international license"),
+    _template("cc0", "licensed under", "cc0 1 0", "universal"),
+    _template("isc", "", "permission to use copy modify and or distribute this software for any purpose with or without fee",
+              "is hereby granted"),
+    _template("lgpl", "under the terms of the", "gnu lesser general public license"),
+    _template("agpl", "under the terms of the", "gnu affero general public license"),
 ]
 
 
@@ -74,46 +81,62 @@ def word_frequencies(docs: DataFrame, words: list[str]) -> dict[str, int]:
     return {r[0]: r[1] for r in found.groupBy("word").count().collect()}
 
 
-def _rarest(template: Template, seen: dict[str, int]) -> list[tuple[str, int]]:
-    """The two rarest words of the key phrase, each with its place in the template."""
-    places = {w: k for k, w in enumerate(template.words) if template.key_from <= k < template.key_to}
-    return sorted(places.items(), key=lambda x: (seen.get(x[0], 0), x[1]))[:2]
+class Index:
+    """Templates and the postings of their rare words, as constant columns.
 
+    Templates are numbered. A meeting of a text and a template is one number
+    too: the word where the key phrase would start, times the number of
+    templates, plus the template's own.
+    """
 
-def _places_of(word: str, place: int) -> Column:
-    """Where a template would start for each place of a rare word that stands at ``place`` in it."""
-    return F.transform(F.filter("rare", lambda r: r["word"] == word), lambda r: r["at"] - place)
-
-
-def _labelled(starts: str, label: str) -> Column:
-    return F.transform(starts, lambda s: F.struct(F.lit(label).alias("label"), s.alias("word")))
-
-
-def _starts(template: Template, seen: dict[str, int]) -> Column:
-    """Where the template starts: its rare words agree on it and the key phrase is complete."""
-    agreed = None
-    for word, place in _rarest(template, seen):
-        mine = _places_of(word, place)
-        agreed = mine if agreed is None else F.array_intersect(agreed, mine)
-    key = template.words[template.key_from:template.key_to]
-
-    def fits(start: Column) -> Column:
-        first = F.greatest(start + template.key_from, F.lit(0)) + 1
-        complete = (start + template.key_from >= 0) & (F.slice("words", first, len(key)) == _texts(key))
-        if not template.then:
-            return complete
-        return complete & F.concat_ws(" ", F.slice("words", first + len(key), 2)).rlike(template.then)
-    return F.filter(agreed, fits)
-
-
-def _share(template: Template, starts: str) -> Column:
-    """The largest share of the template's words in place at any of its starts; 0 without one."""
-    here = [F.lit(w) for w in template.words]
-
-    def share(start: Column) -> Column:
-        return sum((F.coalesce(F.get("words", start + k) == w, F.lit(False)).cast("int") for k, w in enumerate(here)),
-                   F.lit(0)) / len(here)
-    return F.coalesce(F.array_max(F.transform(starts, share)), F.lit(0.0))
+    def __init__(self, known: list[Template], seen: dict[str, int]):
+        self.size = len(known)
+        rows, postings = [], ({}, {})
+        for no, t in enumerate(known):
+            key = t.words[t.key_from:t.key_to]
+            places = {w: k for k, w in enumerate(key)}
+            rare = sorted(places, key=lambda w: (seen.get(w, 0), places[w]))
+            for held, word in zip(postings, (rare * 2)[:2]):
+                held.setdefault(word, []).append(F.struct(F.lit(no).alias("no"), F.lit(places[word]).alias("place")))
+            rows.append(F.struct(
+                F.lit(t.label).alias("label"), _texts(t.words).alias("words"), _texts(key).alias("key"),
+                _texts(rare).alias("rare"), F.lit(t.key_from).alias("key_from"), F.lit(t.then).alias("then")))
+        self.templates = F.array(*rows)
+        self.postings = [F.map_from_entries(F.array(*[F.struct(F.lit(w), F.array(*p)) for w, p in held.items()]))
+                         for held in postings]
+
+    def rarest_of(self, held: Column) -> Column:
+        """Of a text's licence words, the two rarest of each template that may be in it."""
+        possible = F.filter(self.templates, lambda t: F.forall(t["rare"], lambda w: F.array_contains(held, w)))
+        return F.array_distinct(F.flatten(F.transform(possible, lambda t: F.slice(t["rare"], 1, 2))))
+
+    def meetings(self, placed: str) -> Column:
+        """Where the postings of both rare words agree, for the text's rare words and their places."""
+        def posted(postings: Column) -> Column:
+            here = F.filter(placed, lambda r: F.map_contains_key(postings, r["word"]))
+            return F.flatten(F.transform(here, lambda r: F.transform(
+                F.try_element_at(postings, r["word"]),
+                lambda p: (r["at"] - p["place"]).cast("long") * self.size + p["no"])))
+        return F.array_intersect(*map(posted, self.postings))
+
+    def template(self, meeting: Column) -> Column:
+        return F.get(self.templates, F.pmod(meeting, F.lit(self.size)).cast("int"))
+
+    def start(self, meeting: Column) -> Column:
+        return F.floor(meeting / self.size).cast("int")
+
+    def fits(self, meeting: Column) -> Column:
+        """Whether the key phrase is complete and what follows it is as it must be."""
+        t, start = self.template(meeting), self.start(meeting)
+        first, length = F.greatest(start, F.lit(0)) + 1, F.size(t["key"])
+        after = F.concat_ws(" ", F.slice("words", first + length, 2))
+        return (start >= 0) & (F.slice("words", first, length) == t["key"]) & F.regexp_like(after, t["then"])
+
+    def share(self, meeting: Column) -> Column:
+        """The share of the template's words that are in place."""
+        t, start = self.template(meeting), self.start(meeting)
+        there = F.filter(t["words"], lambda w, k: F.get("words", start - t["key_from"] + k).eqNullSafe(w))
+        return F.size(there) / F.size(t["words"])
 
 
 def find_licences(docs: DataFrame, mentions: list[Template] = MENTIONS, notices: list[Template] = NOTICES) -> DataFrame:
@@ -127,20 +150,24 @@ def find_licences(docs: DataFrame, mentions: list[Template] = MENTIONS, notices:
     empty texts have no words and score 0.
     """
     known = [*mentions, *notices]
-    seen = word_frequencies(docs, sorted({w for t in known for w in t.words[t.key_from:t.key_to]}))
-    anchors = _texts(sorted({w for t in known for w, _ in _rarest(t, seen)}))
+    vocabulary = sorted({w for t in known for w in t.words[t.key_from:t.key_to]})
+    index = Index(known, word_frequencies(docs, vocabulary))
     rows = docs.select("doc_id", _words("text").alias("words"))
-    placed = F.filter(F.transform("words", lambda w, k: F.when(F.array_contains(anchors, w), F.struct(
+    rows = rows.withColumn("rare", index.rarest_of(F.array_intersect("words", _texts(vocabulary))))
+    placed = F.filter(F.transform("words", lambda w, k: F.when(F.array_contains("rare", w), F.struct(
         w.alias("word"), k.alias("at")))), lambda r: r.isNotNull())
     none = F.expr("cast(array() as array<struct<word: string, at: int>>)")
-    rows = rows.withColumn("rare", F.when(F.arrays_overlap("words", anchors), placed).otherwise(none))
-    rows = rows.withColumns({f"at{k}": _starts(t, seen) for k, t in enumerate(known)})
-    named = [_labelled(f"at{k}", t.label) for k, t in enumerate(mentions)]
-    first = len(mentions)
-    held = F.array(*[F.when(F.size(f"at{first + k}") > 0, F.lit(t.label)) for k, t in enumerate(notices)])
-    shares = [_share(t, f"at{first + k}") for k, t in enumerate(notices)]
-    out = rows.select("doc_id", F.size("words").cast("long").alias("n_words"), F.concat(*named).alias("mentions"),
-                      F.array_distinct(F.array_compact(held)).alias("notices"), F.greatest(*shares).alias("best"))
+    rows = rows.withColumn("placed", F.when(F.size("rare") > 0, placed).otherwise(none))
+    rows = rows.withColumn("found", F.filter(index.meetings("placed"), index.fits))
+
+    def is_mention(meeting: Column) -> Column:
+        return F.pmod(meeting, F.lit(index.size)) < len(mentions)
+    named, held = F.filter("found", is_mention), F.filter("found", lambda m: ~is_mention(m))
+    out = rows.select(
+        "doc_id", F.size("words").cast("long").alias("n_words"),
+        F.transform(named, lambda m: F.struct(index.template(m)["label"].alias("label"), index.start(m).alias("word"))).alias("mentions"),
+        F.array_distinct(F.transform(held, lambda m: index.template(m)["label"])).alias("notices"),
+        F.coalesce(F.array_max(F.transform(held, index.share)), F.lit(0.0)).alias("best"))
     return out.select("doc_id", "n_words", "mentions", "notices", F.greatest(
         "best", F.when(F.size("mentions") > 0, 0.5).otherwise(0.0)).alias("score"))
 

@@ -1,4 +1,5 @@
 import os
+import random
 import re
 
 import pytest
@@ -48,3 +49,41 @@ def test_creative_commons_notices_of_any_version(spark):
     rows = {r.doc_id: r for r in licences.find_licences(docs).collect()}
     assert [rows[k].notices for k in range(len(texts))] == [[x] if x else [] for x in texts.values()]
     assert rows[1].score == 1 and 0.5 < rows[0].score < 1
+
+
+def _scanned(words):
+    """Labels and best score of all notices, by comparing every template at every place."""
+    labels, best = set(), 0.0
+    for t in licences.NOTICES:
+        key = list(t.words[t.key_from:t.key_to])
+        for i in range(len(words) - len(key) + 1):
+            after = " ".join(words[i + len(key):i + len(key) + 2])
+            if words[i:i + len(key)] == key and re.search(t.then, after):
+                first = i - t.key_from
+                there = sum(0 <= first + k < len(words) and words[first + k] == w for k, w in enumerate(t.words))
+                labels.add(t.label)
+                best = max(best, there / len(t.words))
+    return labels, best
+
+
+def test_notices_match_a_scan_of_every_place(spark):
+    # Texts made up for the test: whole and cut templates between other words.
+    rng, texts = random.Random(5), []
+    every = [list(t.words) for t in licences.NOTICES + licences.MENTIONS]
+    for _ in range(400):
+        words = []
+        for _ in range(rng.randint(0, 4)):
+            part = rng.choice(every)
+            a = rng.choice([0, 0, rng.randrange(len(part))])
+            words += part[a:rng.choice([len(part), len(part), rng.randrange(len(part)) + 1])]
+            words += rng.choices(["the", "license", "cc", "by", "x", "4", "public"], k=rng.choice([0, 0, 1, 3]))
+        texts.append(words)
+    docs = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(texts)], "doc_id long, text string")
+    rows = {r.doc_id: r for r in licences.find_licences(docs).collect()}
+    found = set()
+    for k, words in enumerate(texts):
+        labels, best = _scanned(words)
+        found |= labels
+        assert set(rows[k].notices) == labels
+        assert rows[k].score == pytest.approx(max(best, 0.5 if rows[k].mentions else 0))
+    assert found == {t.label for t in licences.NOTICES}
