@@ -2,8 +2,10 @@
 
 Of every nine consecutive five-word hashes the smallest is kept, on both
 sides. Thirteen shared words contain the same nine hashes, so they always
-share a kept one. Each meeting of kept hashes is extended word by word to the
-whole shared run, whose text is compared before it counts.
+share a kept one. Each meeting of kept hashes is extended to the windows of
+thirteen words around it, which are looked up among the benchmark's windows;
+their words are compared before they count. However often a text repeats
+itself, every window is looked up once.
 
 The benchmark is handled in blocks of bounded size. A block is sent to the
 tasks, which join its fingerprints with those of the documents where they are
@@ -108,41 +110,62 @@ class BenchmarkBlock:
         for size in {window, *lengths[(lengths > 0) & (lengths < window)].tolist()}:
             # Items of fewer words than a window are looked up whole.
             at, hashes = winnowed(self.words, self.row, size, gram if size == window else size)
-            mine = self.need[self.row[at]] == size
-            order = np.argsort(hashes[mine], kind="stable")
-            self.tables[size] = hashes[mine][order], at[mine][order]
-
-    def runs(self, body: np.ndarray, starts: np.ndarray, ends: np.ndarray, words: np.ndarray,
-             row: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(first word, end word, item) of every longest run of at least a window shared with an item."""
-        done: dict[tuple[int, int], int] = {}
-        for size, (hashes, places) in self.tables.items():
-            if not len(hashes):
+            whole = np.flatnonzero(self.need[self.row[:max(0, len(self.row) - size + 1)]] == size)
+            whole = whole[self.row[whole] == self.row[whole + size - 1]]
+            windows = self._windows(self.words, whole, size)
+            order = np.lexsort((self.row[whole], windows))
+            windows, whole = windows[order], whole[order]
+            again = (np.diff(windows) == 0) & (np.diff(self.row[whole]) == 0)
+            first = np.flatnonzero(~np.concatenate([np.zeros(min(1, len(whole)), bool), again]))
+            self.tables[size] = np.unique(hashes[self.need[self.row[at]] == size]), windows[first], whole[first]
+
+    @staticmethod
+    def _windows(words: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+        out = np.zeros(len(at), np.uint64)
+        for k in range(size):
+            out = out * np.uint64(_BASE) + words[at + k]
+        return _mixed(out)
+
+    def shared(self, body: np.ndarray, starts: np.ndarray, ends: np.ndarray, words: np.ndarray,
+               row: np.ndarray) -> tuple[np.ndarray, dict[int, set[int]]]:
+        """Which words lie in a window that an item has too, and the items met by each text."""
+        cover, items = np.zeros(len(words) + 1, np.int64), {}
+        for size, (kept, windows, places) in self.tables.items():
+            gram = self.gram if size == self.window else size
+            at, seen = winnowed(words, row, size, gram)
+            at = at[np.isin(seen, kept)]
+            near = np.zeros(len(words), bool)
+            for k in range(size - gram + 1):
+                near[at[at >= k] - k] = True
+            at = np.flatnonzero(near[:max(0, len(words) - size + 1)])
+            at = at[row[at] == row[at + size - 1]]
+            hashes = self._windows(words, at, size)
+            known = np.isin(hashes, windows)
+            at, (found, first, which) = at[known], np.unique(hashes[known], return_index=True, return_inverse=True)
+            if not len(at):
                 continue
-            at, seen = winnowed(words, row, size, self.gram if size == self.window else size)
-            lo = np.searchsorted(hashes, seen)
-            lo[lo == len(hashes)] = 0
-            for k in np.flatnonzero(hashes[lo] == seen).tolist():
-                j = int(lo[k])
-                while j < len(hashes) and hashes[j] == seen[k]:
-                    p, q, j = int(at[k]), int(places[j]), j + 1
-                    item, doc = int(self.row[q]), int(row[p])
-                    if done.get((item, p - q), -1) > p:
-                        continue
-                    back = min(p - int(first[doc]), q - int(self.first[item]))
-                    ahead = min(int(first[doc + 1]) - p, int(self.first[item + 1]) - q)
-                    equal = self.words[q - back:q + ahead] == words[p - back:p + ahead]
-                    apart = np.flatnonzero(~equal)
-                    a = int(apart[apart < back][-1]) + 1 if (apart < back).any() else 0
-                    z = int(apart[apart >= back][0]) if (apart >= back).any() else len(equal)
-                    done[item, p - q] = p - back + max(z, back + 1)
-                    if z - a >= self.need[item] and self._same(body, starts, ends, p - back + a, q - back + a, z - a):
-                        yield p - back + a, p - back + z, item
-
-    def _same(self, body, starts, ends, p: int, q: int, count: int) -> bool:
-        """Whether the words really are equal, not only their hashes."""
-        return all(body[starts[p + k]:ends[p + k]].tobytes() == self.body[self.starts[q + k]:self.ends[q + k]].tobytes()
-                   for k in range(count))
+            lo, hi = np.searchsorted(windows, found), np.searchsorted(windows, found, "right")
+            right = self._same(body, starts, ends, words, at[first], places[lo], size)[which]
+            at, which = at[right], which[right]
+            cover[at] += 1
+            cover[at + size] -= 1
+            texts, begin = np.unique(row[at], return_index=True)
+            for text, mine in zip(texts.tolist(), np.split(which, begin[1:])):
+                met = items.setdefault(text, set())
+                for k in np.unique(mine).tolist():
+                    met.update(self.row[places[lo[k]:hi[k]]].tolist())
+        return np.cumsum(cover[:-1]) > 0, items
+
+    def _same(self, body, starts, ends, words, at: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
+        """Whether the windows have the same words, not only the same hash; each different word is compared once."""
+        here, there = (x[:, None] + np.arange(size) for x in (at, places))
+        equal = (words[here] == self.words[there]).all(axis=1)
+        here, there = here[equal], there[equal]
+        _, first, which = np.unique(words[here].ravel(), return_index=True, return_inverse=True)
+        same = np.array([body[starts[p]:ends[p]].tobytes() == self.body[self.starts[q]:self.ends[q]].tobytes()
+                         for p, q in zip(here.ravel()[first].tolist(), there.ravel()[first].tolist())], bool)
+        equal[equal] = same[which].reshape(here.shape).all(axis=1)
+        return equal
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -168,11 +191,12 @@ def _mark(block, keep_text: bool):
             first = np.searchsorted(row, np.arange(len(part) + 1))
             spans, names = part["spans"].to_pylist(), part["items"].to_pylist()
             spans = [[(s["start"], s["end"]) for s in found] for found in spans]
-            for a, z, item in items.runs(body, starts, ends, words, row, first):
-                doc = int(row[a])
-                spans[doc].append((a - int(first[doc]), z - int(first[doc])))
-                if items.names[item] is not None:
-                    names[doc].append(items.names[item])
+            hit, met = items.shared(body, starts, ends, words, row)
+            for doc, found in met.items():
+                mine = hit[first[doc]:first[doc + 1]].astype(np.int8)
+                edges = np.flatnonzero(np.diff(mine, prepend=0, append=0)).tolist()
+                spans[doc] += zip(edges[::2], edges[1::2])
+                names[doc] += [items.names[k] for k in found if items.names[k] is not None]
             out = {"doc_id": part["doc_id"], "text_key": part["text_key"], "n_words": pa.array(np.diff(first)),
                    "spans": pa.array([[{"start": a, "end": z} for a, z in _merged(s)] if s else s for s in spans], _SPANS),
                    "items": pa.array([sorted(set(n)) if n else n for n in names], pa.list_(pa.string()))}

@@ -1,10 +1,12 @@
 import os
 import random
 import re
+import time
 
+import numpy as np
 import pytest
 
-from railyard.llm.decontaminate import benchmark_hits
+from railyard.llm.decontaminate import BenchmarkBlock, benchmark_hits, hashed_words
 from tests.conftest import tables_dir
 
 
@@ -56,6 +58,16 @@ def test_invented_passages(spark):
     assert not any(r[1] for r in _result(benchmark_hits(table, benchmark.limit(0))).values())
 
 
+def test_repeated_words_take_linear_time():
+    block = BenchmarkBlock([("long", "word " * 400), ("pair", "one two " * 30)])
+    body = np.frombuffer(b"word " * 1_000_000 + b"one two " * 20 + b"\n", np.uint8)
+    starts, ends, words = hashed_words(body)
+    begun = time.process_time()
+    hit, met = block.shared(body, starts, ends, words, np.zeros(len(words), np.int64))
+    assert time.process_time() - begun < 20  # comparing all pairs of places would take a quarter of an hour
+    assert hit.all() and met == {0: {0, 1}}
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_documents(spark, scale):
     docs, items = (spark.read.parquet(os.path.join(tables_dir(scale), f"{t}.parquet")) for t in ("documents", "benchmark"))
