@@ -23,7 +23,7 @@ MODULES = [
     "railyard.sources.topics", "railyard.streaming.ingest", "railyard.streaming.stateful",
     "railyard.plans.completeness", "railyard.plans.outlook", "railyard.plans.daily", "railyard.streaming.serving",
     "railyard.streaming.live_board", "railyard.sources.deliveries", "railyard.streaming.upkeep", "railyard.plans.headlines",
-    "railyard.sources.run_store",
+    "railyard.sources.run_store", "railyard.plans.calls",
 ]
 
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["run_plans", "stop_records", "landed_pages", "topic_messages",
-          "board_instants", "publish_ledger", "load_log"]
+          "board_instants", "publish_ledger", "load_log", "run_archive"]
 
 
 def data_root() -> str:
