@@ -123,15 +123,17 @@ def identify_languages(texts: DataFrame, profiles: np.ndarray, languages: tuple[
     address's host name, or whatever names the publisher) and key columns that
     pass through. Adds language, probability and posterior (in the order of
     ``languages``, then und). Missing evidence counts as no evidence; a text
-    without a letter is ``und``. Rows are independent of each other but for
+    without a letter is ``und``. Key columns may have any name; those named like
+    an added column are replaced. Rows are independent of each other but for
     the host priors, from which a row's own share is taken out.
     """
-    keys = [c for c in texts.columns if c not in ("text", "declared", "host")]
+    given = [c for c in texts.columns if c not in ("text", "declared", "host", "language", "probability", "posterior")]
+    keys = [f"_key{k}" for k in range(len(given))]
     size = len(languages) + 1
     declared = F.lower(F.substring(F.col("declared"), 1, 2))
     suffix = F.element_at(F.create_map(*[F.lit(x) for pair in SUFFIX_LANGUAGE.items() for x in pair]),
                           F.coalesce(F.element_at(F.split("host", r"\."), -1), F.lit("")))
-    rows = texts.select(*keys, "text", F.coalesce("host", F.lit("")).alias("host"),
+    rows = texts.select(*[texts[c].alias(key) for c, key in zip(given, keys)], "text", F.coalesce("host", F.lit("")).alias("host"),
                         F.col("text").rlike(r"\p{L}").alias("lettered"),
                         _told(declared, MARKUP_TRUST, languages).alias("told"),
                         _told(suffix, SUFFIX_TRUST, languages).alias("placed"))
@@ -161,7 +163,8 @@ def identify_languages(texts: DataFrame, profiles: np.ndarray, languages: tuple[
     names = F.array(*[F.lit(x) for x in (*languages, UNKNOWN)])
     best = F.array_position("posterior", F.array_max("posterior")).cast("int")
     return _posterior(joined, "fused", "posterior").select(
-        *keys, F.when(F.col("lettered"), F.element_at(names, best)).otherwise(UNKNOWN).alias("language"),
+        *[F.col(key).alias(c) for c, key in zip(given, keys)],
+        F.when(F.col("lettered"), F.element_at(names, best)).otherwise(UNKNOWN).alias("language"),
         F.when(F.col("lettered"), F.array_max("posterior")).otherwise(1.0).alias("probability"), "posterior")
 
 

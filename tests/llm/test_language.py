@@ -51,3 +51,12 @@ def test_pages_and_documents(spark):
     rows = language.run_languages(spark, tables_dir("odd")).collect()
     counts = [spark.read.parquet(os.path.join(tables_dir("odd"), f"{t}.parquet")).count() for t in ("documents", "pages")]
     assert len(rows) == sum(counts)
+
+
+def test_key_columns_may_have_any_name(spark):
+    names = ["fit", "own", "domain", "logs", "told", "prior", "lettered", "posterior"]
+    texts = spark.createDataFrame([("The house is on the hill and the river", None, "a.net", *range(8)), (None, None, None, *range(8))],
+                                  "text string, declared string, host string, " + ", ".join(f"{n} int" for n in names))
+    rows = language.identify_languages(texts, _profiles(spark)).collect()
+    assert [[r[n] for n in names[:-1]] for r in rows] == [list(range(7))] * 2
+    assert {r.language for r in rows} == {"en", "und"} and all(len(r.posterior) > 1 for r in rows)
