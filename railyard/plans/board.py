@@ -128,21 +128,24 @@ def train_trace(plans: DataFrame, instants: DataFrame, stops: DataFrame, n: int
 def live_board(plans: DataFrame, instants: DataFrame) -> DataFrame:
     """Live state, progress and countdown of each station's latest plans at each poll.
 
-    Second-of-day arithmetic: a difference below -43,200 s gains a day.
+    Second-of-day arithmetic: a difference below -43,200 s gains a day. Time
+    texts are read before plans meet polls, so each pair costs only arithmetic.
     """
-    latest = (plans.groupBy("dptre_stn_nm", "run_ymd", "trn_no")
-              .agg(F.max_by(F.struct("trn_plan_dptre_dt", "trn_plan_arvl_dt"), "src_seq").alias("p"))
+    timed = plans.select("dptre_stn_nm", "run_ymd", "trn_no", "src_seq",
+                         clock_text("trn_plan_dptre_dt", "--:--").alias("dep"),
+                         clock_text("trn_plan_arvl_dt", "--:--").alias("arr"))
+    times = F.struct((clock_minute("dep") * 60).alias("dep_s"), (clock_minute("arr") * 60).alias("arr_s"))
+    latest = (timed.groupBy("dptre_stn_nm", "run_ymd", "trn_no")
+              .agg(F.max_by(times, "src_seq").alias("p"))
               .select("dptre_stn_nm", "run_ymd", "trn_no", "p.*"))
-    pairs = plan_at_instants(latest, instants)
-    dep_s = clock_minute(clock_text("trn_plan_dptre_dt", "--:--")) * 60
-    arr_s = clock_minute(clock_text("trn_plan_arvl_dt", "--:--")) * 60
     now_s = F.hour("as_of") * 3600 + F.minute("as_of") * 60 + F.second("as_of")
+    pairs = plan_at_instants(latest, instants.withColumn("now_s", now_s))
 
     def wrap(x):
         return F.when(x < -43200, x + 86400).otherwise(x)
 
-    t = pairs.select("instant_id", "trn_no", wrap(dep_s - now_s).alias("to_dep"),
-                     wrap(arr_s - now_s).alias("to_arr"))
+    t = pairs.select("instant_id", "trn_no", wrap(F.col("dep_s") - F.col("now_s")).alias("to_dep"),
+                     wrap(F.col("arr_s") - F.col("now_s")).alias("to_arr"))
     state = (F.when(F.col("to_dep").isNull() | F.col("to_arr").isNull(), F.lit("unknown"))
              .when(F.col("to_dep") > 0, F.lit("waiting"))
              .when(F.col("to_arr") > 0, F.lit("running"))

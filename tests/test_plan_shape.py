@@ -62,7 +62,6 @@ def test_filters_and_pruning_reach_the_scan(spark):
 
 def test_backfill_range_reaches_the_scan(spark):
     from pyspark.sql import functions as F
-    from railyard.sources.tables import run_plans, stop_records
     d = tables_dir("sf0.001")
     in_range = F.col("run_ymd").between("20260205", "20260210")
     df = DL.delay_analysis(run_plans(spark, d).where(in_range), stop_records(spark, d).where(in_range))
@@ -88,3 +87,9 @@ def test_no_task_sorts_a_whole_date(spark):
     plan = _plan(P.run_plan_scan(spark, tables_dir("sf0.001")))
     assert "windowspecdefinition(_range#" in plan
     assert not re.search(r"windowspecdefinition\(run_ymd#\d+, src_seq", plan)
+
+
+def test_live_board_reads_time_texts_before_plans_meet_polls(spark):
+    plan = _plan(B.run_live_board(spark, tables_dir("sf0.001")))
+    pairing = plan[:plan.index("SortAggregate")]
+    assert "Join" in pairing and "RLIKE" not in pairing and "regexp" not in pairing
