@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railyard.operators.plans import DEFAULT_ORIGIN, latest_plan
@@ -15,10 +15,14 @@ def feed_readiness(stops: DataFrame) -> DataFrame:
 
     A run is complete once every one of its stops has landed for the first
     time. ``worst_share`` is the share of the least complete service date.
-    Records are reduced to runs and then to 25 counts a date, so the hours are
-    filled in on a tiny table.
+    Records go to their runs first: hardly any stop lands twice, so grouping
+    stops where they are read would hold nearly every record in memory. Runs
+    are then reduced to 25 counts a date, so the hours are filled in on a tiny
+    table.
     """
-    landed = stops.groupBy("run_ymd", "trn_no", "stop_seq").agg(F.min("fetched_at").alias("landed"))
+    parts = int(stops.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_run = stops.select("run_ymd", "trn_no", "stop_seq", "fetched_at").repartition(parts, "run_ymd", "trn_no")
+    landed = by_run.withColumn("landed", F.min("fetched_at").over(Window.partitionBy("run_ymd", "trn_no", "stop_seq")))
     runs = landed.groupBy("run_ymd", "trn_no").agg(F.max("landed").alias("done"))
     midnight = F.date_add(F.to_date("run_ymd", "yyyyMMdd"), 1).cast("timestamp_ntz")
     late = F.timestamp_diff("MICROSECOND", midnight, F.col("done"))

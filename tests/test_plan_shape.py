@@ -8,6 +8,7 @@ import pytest
 from railyard.operators import plans as P
 from railyard.operators import stops as S
 from railyard.plans import board as B
+from railyard.plans import completeness as C
 from railyard.plans import dashboard as D
 from railyard.plans import delay as DL
 from railyard.plans import publishing as PB
@@ -93,3 +94,8 @@ def test_live_board_reads_time_texts_before_plans_meet_polls(spark):
     plan = _plan(B.run_live_board(spark, tables_dir("sf0.001")))
     pairing = plan[:plan.index("SortAggregate")]
     assert "Join" in pairing and "RLIKE" not in pairing and "regexp" not in pairing
+
+
+def test_feed_readiness_groups_stops_only_within_their_runs(spark):
+    plan = _plan(C.run_feed_readiness(spark, tables_dir("sf0.001")))
+    assert "Aggregate" not in plan[plan.rindex("Exchange hashpartitioning(run_ymd"):]
