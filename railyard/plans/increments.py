@@ -44,8 +44,7 @@ def load_increment(spark: SparkSession, stops: DataFrame, table_path: str, mark_
     if mark is not None:
         inc = inc.where(F.col("fetched_at") > ntz_lit(mark))
     inc = inc.select(*INCREMENT_COLUMNS)
-    merge_partitions(inc, inc.select("run_ymd"), table_path,
-                     lambda t: latest_landing(t.dropDuplicates(["stop_rec_id"])))
+    merge_partitions(inc, inc.select("run_ymd"), table_path, newest_records)
     rows = inc.count()
     (spark.createDataFrame([(upto, rows)], "upto timestamp_ntz, rows bigint")
      .withColumn("marked_at", F.current_timestamp())
@@ -65,6 +64,15 @@ def latest_landing(stops: DataFrame) -> DataFrame:
             .where(F.col("fetched_at") == F.col("_latest")).drop("_latest"))
 
 
+def newest_records(stops: DataFrame) -> DataFrame:
+    """``latest_landing`` with each record once, also when an increment came twice.
+
+    Copies of a record belong to one run, so both steps work on the records of
+    a run and share one shuffle.
+    """
+    return latest_landing(stops).dropDuplicates(["run_ymd", "trn_no", "stop_rec_id"])
+
+
 def run_stop_feed_increment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the whole stop feed in two increments (split at the median landing day)."""
     stops = stop_records(spark, tables_dir)

@@ -11,9 +11,11 @@ from railyard.plans import board as B
 from railyard.plans import completeness as C
 from railyard.plans import dashboard as D
 from railyard.plans import delay as DL
+from railyard.plans import increments as I
 from railyard.plans import publishing as PB
 from railyard.sources import pages as PG
 from railyard.sources import topics as T
+from railyard.sources.tables import stop_records
 from tests.conftest import tables_dir
 
 BATCH_JOBS = [
@@ -99,3 +101,10 @@ def test_live_board_reads_time_texts_before_plans_meet_polls(spark):
 def test_feed_readiness_groups_stops_only_within_their_runs(spark):
     plan = _plan(C.run_feed_readiness(spark, tables_dir("sf0.001")))
     assert "Aggregate" not in plan[plan.rindex("Exchange hashpartitioning(run_ymd"):]
+
+
+def test_merging_an_increment_moves_records_once(spark):
+    stops = stop_records(spark, tables_dir("sf0.001"))
+    assert _plan(I.newest_records(stops)).count("Exchange") == 1
+    twice = I.newest_records(stops.unionByName(stops))
+    assert sorted(twice.collect()) == sorted(I.latest_landing(stops).collect())
