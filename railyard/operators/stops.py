@@ -41,16 +41,19 @@ def stop_scan(stops: DataFrame) -> DataFrame:
 def run_endpoints(stops: DataFrame) -> DataFrame:
     """Per run: first non-empty departure, last non-empty arrival, first record's line.
 
-    One grouped aggregation; ``min_by``/``max_by`` over ``(stop_seq, stop_rec_id)``
-    pick by position, skipping records whose time is null or empty.
+    Each run's records are read in listing order, skipping those whose time is
+    null or empty. Records go to their runs before they are sorted, so that no
+    task sorts more than its share of the runs, however much one file holds.
     """
-    order = F.struct("stop_seq", "stop_rec_id")
-    dep_ok, arr_ok = _nonempty("trn_dptre_dt"), _nonempty("trn_arvl_dt")
-    return stops.groupBy(*RUN_KEY).agg(
-        F.min_by(F.col("trn_dptre_dt"), F.when(dep_ok, order)).alias("first_dep"),
-        F.max_by(F.col("trn_arvl_dt"), F.when(arr_ok, order)).alias("last_arr"),
-        F.min_by(F.col("mrnt_nm"), order).alias("line"),
-        F.count("*").cast("int").alias("n_records"))
+    w = _listing_order()
+    run = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return stops.select(
+        *RUN_KEY,
+        F.first(F.when(_nonempty("trn_dptre_dt"), F.col("trn_dptre_dt")), ignorenulls=True).over(run).alias("first_dep"),
+        F.last(F.when(_nonempty("trn_arvl_dt"), F.col("trn_arvl_dt")), ignorenulls=True).over(run).alias("last_arr"),
+        F.first("mrnt_nm").over(run).alias("line"),
+        F.count("*").over(run).cast("int").alias("n_records"),
+        F.row_number().over(w).alias("_pos")).where(F.col("_pos") == 1).drop("_pos")
 
 
 def first_stops(stops: DataFrame, n: int = 5) -> DataFrame:

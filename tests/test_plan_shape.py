@@ -98,6 +98,19 @@ def test_live_board_reads_time_texts_before_plans_meet_polls(spark):
     assert "Join" in pairing and "RLIKE" not in pairing and "regexp" not in pairing
 
 
+RUN_ENDPOINT_JOBS = [
+    S.run_run_endpoints,
+    DL.run_delay_analysis,
+]
+
+
+@pytest.mark.parametrize("fn", RUN_ENDPOINT_JOBS, ids=["run_endpoints", "analysis"])
+def test_records_are_sorted_only_within_their_runs(spark, fn):
+    plan = _plan(fn(spark, tables_dir("sf0.001")))
+    to_runs = plan[:plan.rindex("FileScan parquet [stop_rec_id")]
+    assert "Sort" not in to_runs[to_runs.rindex("Exchange"):]
+
+
 def test_feed_readiness_groups_stops_only_within_their_runs(spark):
     plan = _plan(C.run_feed_readiness(spark, tables_dir("sf0.001")))
     assert "Aggregate" not in plan[plan.rindex("Exchange hashpartitioning(run_ymd"):]
