@@ -15,7 +15,7 @@ from railyard.plans import increments as I
 from railyard.plans import publishing as PB
 from railyard.sources import pages as PG
 from railyard.sources import topics as T
-from railyard.sources.tables import stop_records
+from railyard.sources.tables import run_plans, stop_records
 from tests.conftest import tables_dir
 
 BATCH_JOBS = [
@@ -101,10 +101,11 @@ def test_live_board_reads_time_texts_before_plans_meet_polls(spark):
 RUN_ENDPOINT_JOBS = [
     S.run_run_endpoints,
     DL.run_delay_analysis,
+    lambda spark, d: DL.delay_analysis(*[t(spark, d).where("run_ymd <= '20260210'") for t in (run_plans, stop_records)]),
 ]
 
 
-@pytest.mark.parametrize("fn", RUN_ENDPOINT_JOBS, ids=["run_endpoints", "analysis"])
+@pytest.mark.parametrize("fn", RUN_ENDPOINT_JOBS, ids=["run_endpoints", "analysis", "backfill"])
 def test_records_are_sorted_only_within_their_runs(spark, fn):
     plan = _plan(fn(spark, tables_dir("sf0.001")))
     to_runs = plan[:plan.rindex("FileScan parquet [stop_rec_id")]
