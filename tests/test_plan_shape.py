@@ -103,10 +103,11 @@ RUN_ENDPOINT_JOBS = [
     DL.run_delay_analysis,
     lambda spark, d: DL.delay_analysis(*[t(spark, d).where("run_ymd <= '20260210'") for t in (run_plans, stop_records)]),
     DL.run_delay_recovery,
+    T.run_topic_sink,
 ]
 
 
-@pytest.mark.parametrize("fn", RUN_ENDPOINT_JOBS, ids=["run_endpoints", "analysis", "backfill", "recovery"])
+@pytest.mark.parametrize("fn", RUN_ENDPOINT_JOBS, ids=["run_endpoints", "analysis", "backfill", "recovery", "sink"])
 def test_records_are_sorted_only_within_their_runs(spark, fn):
     plan = _plan(fn(spark, tables_dir("sf0.001")))
     to_runs = plan[:plan.rindex("FileScan parquet [stop_rec_id")]
