@@ -2,10 +2,10 @@
 
 Each text's set of shingles is summed up by a signature of minimum hashes, one
 per coordinate; two sets agree on a coordinate as often as they have shingles
-in common. Documents are posted under their (coordinate, value) pairs, but only
-under the rarest ones: whoever agrees with a document on the required number of
-coordinates meets it under one of them. The long lists are skipped; what they
-would add is counted on the two signatures, and the full sets decide.
+in common. Coordinates are taken together in bands, and documents are posted
+under the values of their bands: those with enough in common agree on a whole
+band somewhere, others hardly ever do. Who meets there is first compared by
+signature, and the full sets decide.
 
 A list may hold a large family of near copies, of which not all pairs are
 compared. Every member meets one other, then those left over meet a few of the
@@ -19,24 +19,24 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from math import comb, log
+from math import ceil, comb, log
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railyard.llm.components import component_roots
 from railyard.llm.tables import read_table, save_table, text_slices
 from railyard.session import work_dir
 
-COORDINATES = 64  # a long holds one bit of each
+COORDINATES = 64  # compared one by one; a long holds one bit of each
+MOST_COORDINATES = 320
 PLANES = [f"bits{p}" for p in range(4)]
 PIVOTS = 8
 FEW = 256
-_FACTORS = np.random.default_rng(7).integers(1, 1 << 63, (2, COORDINATES), np.uint64) | np.uint64(1)
 
 
 def matches_needed(share: float, loss: float = 1e-9) -> int:
@@ -48,6 +48,21 @@ def matches_needed(share: float, loss: float = 1e-9) -> int:
     return needed
 
 
+def bands(share: float, loss: float = 1e-9) -> tuple[int, int]:
+    """(bands, coordinates in each): sets with this share in common agree on a whole band, but for a chance of ``loss``.
+
+    The more coordinates a band has, the fewer other sets meet in it, so it has as many as the signature's length allows.
+    """
+    found = None
+    for width in range(1, 9):
+        agree = share ** width
+        count = 1 if agree == 1 else ceil(log(loss) / log(1 - agree))
+        if found and count * width > MOST_COORDINATES:
+            break
+        found = count, width
+    return found
+
+
 def _shingles(text: bytes, shingle_words: int) -> np.ndarray:
     """Hashes of the different shingles of a lower-cased text."""
     words = text.split()
@@ -67,60 +82,61 @@ def _sets(part: pa.RecordBatch, shingle_words: int) -> list[np.ndarray]:
     return [_shingles(t.as_py(), shingle_words) for t in texts]
 
 
-def _signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """The smallest hash of each set for every coordinate; zeros for an empty set."""
-    out = np.zeros((len(sets), COORDINATES), np.uint32)
+def _signatures(sets: list[np.ndarray], coordinates: int) -> np.ndarray:
+    """The smallest hash of each set for every coordinate (one row each); zeros for an empty set."""
+    out = np.zeros((coordinates, len(sets)), np.uint32)
     filled = [k for k, s in enumerate(sets) if len(s)]
     if filled:
-        hashes = np.concatenate([sets[k] for k in filled])
+        hashes = (np.concatenate([sets[k] for k in filled]) >> np.uint64(32)).astype(np.uint32)
         starts = np.cumsum([0, *[len(sets[k]) for k in filled[:-1]]])
-        for c in range(COORDINATES):
-            out[filled, c] = np.minimum.reduceat((hashes * _FACTORS[0, c] + _FACTORS[1, c]) >> np.uint64(32), starts)
+        factors = np.random.default_rng(7).integers(0, 1 << 32, (coordinates, 2), np.uint32)
+        for c, (factor, shift) in enumerate(factors):
+            out[c, filled] = np.minimum.reduceat(hashes * (factor | np.uint32(1)) + shift, starts)
     return out
 
 
+def _band_values(signatures: np.ndarray, count: int, width: int) -> np.ndarray:
+    """One number for the coordinates of each band, set by set."""
+    mixed = np.zeros((count, signatures.shape[1]), np.uint64)
+    for k in range(width):
+        mixed = (mixed + signatures[k:count * width:width]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(29)
+    return (mixed >> np.uint64(32)).astype(np.uint32).T.ravel()
+
+
 def _lists(values: np.ndarray, lengths: list[int]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths]), pa.int32()), pa.array(values))
 
 
-def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """Every row's number of different shingles, a key of the whole set, and its signature."""
+def sketches(docs: DataFrame, shingle_words: int, share: float) -> DataFrame:
+    """Every row's number of different shingles, a key of the whole set, and its signature in bands and bits."""
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     kind = rows.schema["doc_id"].dataType.simpleString()
-    names = ["doc_id", "text_key", "n_shingles", "set_key", "signature", *PLANES]
+    names = ["doc_id", "text_key", "n_shingles", "set_key", "bands", *PLANES]
+    count, width = bands(share)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
             sets = _sets(part, shingle_words)
-            signatures = _signatures(sets)
-            planes = [np.packbits(signatures >> p & 1, axis=1, bitorder="little").view(np.int64).ravel()
+            signatures = _signatures(sets, max(COORDINATES, count * width))
+            compared = np.ascontiguousarray(signatures[:COORDINATES].T)
+            planes = [np.packbits(compared >> p & 1, axis=1, bitorder="little").view(np.int64).ravel()
                       for p in range(len(PLANES))]
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"], part["text_key"], pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                 _lists(signatures.view(np.int32).ravel(), [COORDINATES] * len(sets)), *map(pa.array, planes)], names)
-    return rows.mapInArrow(run, f"doc_id {kind}, text_key long, n_shingles long, set_key binary, signature array<int>, "
+                 _lists(_band_values(signatures, count, width).view(np.int32), [count] * len(sets)),
+                 *map(pa.array, planes)], names)
+    return rows.mapInArrow(run, f"doc_id {kind}, text_key long, n_shingles long, set_key binary, bands array<int>, "
                            + ", ".join(f"{p} long" for p in PLANES))
 
 
-def postings(sets: DataFrame, share: float) -> DataFrame:
-    """The lists (``list``) under which each set that may have a partner is posted.
-
-    A coordinate-value pair that no other set has takes up a place among the
-    rarest but needs no posting. Lists are parted by size: sets with ``share``
-    in common lie in the same or in neighbouring classes of size.
-    """
-    needed = matches_needed(share)
-    pairs = sets.select("node", F.posexplode("signature").alias("coordinate", "value")).select(
-        "node", F.expr(f"value * {COORDINATES}L + coordinate").alias("pair"))
-    shared = pairs.groupBy("pair").agg(F.count("*").alias("held")).filter("held > 1")
-    found = pairs.join(shared, "pair").groupBy("node").agg(
-        F.sort_array(F.collect_list(F.struct("held", "pair"))).alias("pairs")).filter(F.size("pairs") >= needed)
-    rarest = found.select("node", F.explode(F.expr(f"slice(pairs, 1, size(pairs) - {needed - 1}).pair")).alias("pair"))
-    size_class = F.floor(F.log("n_shingles") / -log(share))
-    return rarest.join(sets.drop("signature"), "node").withColumn(
-        "size_class", F.explode(F.array(size_class, size_class + 1))).select(
-        F.xxhash64("pair", "size_class").alias("list"), "node", "n_shingles", *PLANES)
+def postings(sets: DataFrame) -> DataFrame:
+    """The lists (``list``) in which a set meets others: one for every value of a band that several sets have."""
+    entries = sets.select("node", F.posexplode("bands").alias("band", "value")).select(
+        F.expr("shiftleft(CAST(band AS LONG), 32) + value").alias("list"), "node")
+    held = entries.withColumn("held", F.count("*").over(Window.partitionBy("list")))
+    return held.filter("held > 1").drop("held").join(sets.drop("bands"), "node").select("list", "node", "n_shingles", *PLANES)
 
 
 def _shingle_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
@@ -186,7 +202,7 @@ def _open_lists(posted: DataFrame, roots: DataFrame, share: float) -> DataFrame:
         F.col("n_shingles") - F.col("own") >= (share - 1e-12) * F.col("n_shingles"))
     groups = members.groupBy("list", "root").agg(F.count("*").alias("size"))
     largest = groups.groupBy("list").agg(
-        F.max_by("root", F.struct("size", "root")).alias("main"), F.sum("size").alias("held"),
+        F.max_by("root", F.struct("size", -F.col("root"))).alias("main"), F.sum("size").alias("held"),
         F.max("size").alias("most")).filter("held > most")
     return save_table(members.join(largest, "list"), "members")
 
@@ -210,13 +226,13 @@ def linked_roots(posted: DataFrame, shingles: DataFrame, share: float) -> DataFr
             F.min_by(F.struct("node", "root", "n_shingles", "own", *PLANES), F.xxhash64("node", F.lit(ahead))).alias("one"))
         links = links.union(_links(others, pivots.select("list", "one.*"), shingles, share))
         roots = save_table(component_roots(links), "roots")
+        links = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))  # says the same in fewer rows
         if before is None:
             crowded = _open_lists(posted, roots, share).filter(F.col("held") > FEW)
             seldom = _seldom_shared(crowded, shingles, share)
             rare = crowded.select("node", "root", "n_shingles", "own", *PLANES).distinct().join(
                 seldom.select("node", F.explode("rarest").alias("list")), "node")
             links = links.union(_links(rare, rare, shingles, share))
-            roots = save_table(component_roots(links), "roots")
             # In these lists, and only there, the shingles that few have are dealt with.
             dealt = crowded.select("list", "node").join(seldom.select("node", F.col("own").alias("dealt")), "node")
             posted = save_table(posted.join(dealt, ["list", "node"], "left").withColumn(
@@ -240,12 +256,12 @@ def shingle_groups(docs: DataFrame, shingle_words: int = 5, share: float = 0.8)
     table gives no rows; other columns are not looked at. The chance that a link at
     the very limit is missed is one in a thousand million, less above it.
     """
-    rows = save_table(sketches(docs, shingle_words), "sketches")
-    first = F.min_by(F.struct("doc_id", "text_key", "n_shingles", "signature", *PLANES), F.struct(
+    rows = save_table(sketches(docs, shingle_words, share), "sketches")
+    first = F.min_by(F.struct("doc_id", "text_key", "n_shingles", "bands", *PLANES), F.struct(
         F.col("doc_id").isNull(), "doc_id", "text_key"))
     sets = save_table(rows.filter("n_shingles > 0").groupBy("set_key").agg(first.alias("first")).select(
         F.monotonically_increasing_id().alias("node"), "set_key", "first.*"), "sets")
-    posted = save_table(postings(sets, share), "postings")
+    posted = save_table(postings(sets), "postings")
     wanted = sets.join(posted.select("node").distinct(), "node").select("node", "doc_id", "text_key")
     table = _in_buckets(_shingle_sets(docs, wanted, shingle_words))
     roots = linked_roots(posted, rows.sparkSession.table(table), share)

@@ -19,7 +19,7 @@ def _link_to_smallest(links: DataFrame, smaller_only: bool) -> DataFrame:
     else:
         seen = (links.select(F.col("a").alias("node"), F.col("b").alias("near"))
                 .union(links.select("b", "a")))
-    least = save_table(seen.groupBy("node").agg(F.least("node", F.min("near")).alias("root")), "least")
+    least = seen.groupBy("node").agg(F.least("node", F.min("near")).alias("root"))
     moved = seen.join(least, "node")
     if smaller_only:
         out = moved.select(F.col("near").alias("a"), F.col("root").alias("b")).union(
@@ -29,6 +29,14 @@ def _link_to_smallest(links: DataFrame, smaller_only: bool) -> DataFrame:
     return save_table(out.filter("a <> b").distinct(), "links")
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every node that has a smaller neighbour has only that one, and no larger ones."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("smaller"), F.lit(0).alias("larger")).union(
+        links.select("b", F.lit(0), F.lit(1)))
+    seen = ends.groupBy("node").agg(F.sum("smaller").alias("smaller"), F.max("larger").alias("larger"))
+    return seen.filter("smaller > 1 OR smaller = 1 AND larger = 1").isEmpty()
+
+
 def component_roots(links: DataFrame) -> DataFrame:
     """Each linked node with the smallest node reachable from it.
 
@@ -38,13 +46,9 @@ def component_roots(links: DataFrame) -> DataFrame:
     component is ever gathered in one place. The number of passes grows with
     the logarithm of the longest chain; an empty table gives an empty result.
     """
-    links = save_table(links.select("a", "b").filter("a <> b").distinct(), "links")
-    state = None
-    while True:
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state or now[0] == 0:
-            break
-        state = now
+    links = save_table(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                       .filter("a <> b").distinct(), "links")
+    while not _settled(links):
         links = _link_to_smallest(_link_to_smallest(links, False), True)
     return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
         links.select("b", "b").distinct())

@@ -4,6 +4,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from railyard.llm import common_shingles as C
 from tests.conftest import tables_dir
@@ -80,3 +81,18 @@ def test_odd_rows(spark):
 def test_matches_needed():
     assert C.matches_needed(0.8) == 30
     assert C.matches_needed(1.0) == C.COORDINATES
+
+
+def test_unrelated_documents_hardly_meet(spark):
+    rng = random.Random(5)
+    words = [f"w{k}" for k in range(30)]  # few words, so that all texts share some pairs
+    docs = spark.createDataFrame([(k, " ".join(rng.choices(words, k=120))) for k in range(300)], "doc_id long, text string")
+    sets = C.sketches(docs, 2, 0.8).withColumn("node", F.col("doc_id"))
+    assert C.postings(sets).count() < 300
+    assert C.postings(sets.union(sets.withColumn("node", F.col("node") + 300))).count() >= 600 * C.bands(0.8)[0]
+
+
+def test_bands():
+    count, width = C.bands(0.8)
+    assert (1 - 0.8 ** width) ** count <= 1e-9 and count * width <= C.MOST_COORDINATES
+    assert C.bands(1.0)[0] == 1
