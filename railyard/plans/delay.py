@@ -52,7 +52,10 @@ def delay_analysis(plans: DataFrame, stops: DataFrame, origin=DEFAULT_ORIGIN,
     latest = latest_plan(plans, origin).select(
         "run_ymd", "trn_no", "dptre_stn_nm", "arvl_stn_nm",
         "trn_plan_dptre_dt", "trn_plan_arvl_dt")
-    ends = run_endpoints(stops).select("run_ymd", "trn_no", "first_dep", "last_arr", "line")
+    # Only the records of these runs are sorted; the hash join that picks them sorts nothing.
+    planned = latest.select("run_ymd", "trn_no").hint("shuffle_hash")
+    ends = run_endpoints(stops.join(planned, ["run_ymd", "trn_no"], "left_semi")).select(
+        "run_ymd", "trn_no", "first_dep", "last_arr", "line")
     joined = latest.join(ends, ["run_ymd", "trn_no"], "inner")
     timed = joined.select(
         "run_ymd", "trn_no",

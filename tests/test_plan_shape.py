@@ -124,3 +124,10 @@ def test_merging_an_increment_moves_records_once(spark):
     assert _plan(I.newest_records(stops)).count("Exchange") == 1
     twice = I.newest_records(stops.unionByName(stops))
     assert sorted(twice.collect()) == sorted(I.latest_landing(stops).collect())
+
+
+@pytest.mark.parametrize("fn", [DL.run_delay_recovery], ids=lambda f: f.__name__)
+def test_only_records_of_planned_runs_are_sorted(spark, fn):
+    plan = _plan(fn(spark, tables_dir("sf0.001")))
+    sorted_from = plan[plan.rindex("Window ["):]
+    assert re.search(r"ShuffledHashJoin .*LeftSemi, BuildRight", sorted_from)
