@@ -126,7 +126,7 @@ def test_merging_an_increment_moves_records_once(spark):
     assert sorted(twice.collect()) == sorted(I.latest_landing(stops).collect())
 
 
-@pytest.mark.parametrize("fn", [DL.run_delay_recovery, T.run_topic_sink], ids=lambda f: f.__name__)
+@pytest.mark.parametrize("fn", RUN_ENDPOINT_JOBS[1:], ids=lambda f: f.__name__)
 def test_only_records_of_planned_runs_are_sorted(spark, fn):
     plan = _plan(fn(spark, tables_dir("sf0.001")))
     sorted_from = plan[plan.rindex("Window ["):]
