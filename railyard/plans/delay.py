@@ -4,8 +4,8 @@
 latest plan of each run leaving a station is joined to that run's recorded
 endpoints, and both ends get clock texts, signed delays and delay labels.
 
-Plan: stop records are shuffled once to their runs and reduced to one row per
-run there (``run_endpoints``), so that no task sorts more than its share of the
+Plan: stop records are shuffled once to their runs, those of runs without a plan
+are dropped, and the rest is reduced to one row per run (``run_endpoints``), so that no task sorts more than its share of the
 runs; the origin's plans are filtered at the scan and deduplicated by
 ``(run_ymd, trn_no)``; the two sides then join on the same keys, so Catalyst
 reuses one hash partitioning.  No Python runs per row.
