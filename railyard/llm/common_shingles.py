@@ -10,9 +10,10 @@ signature, and the full sets decide.
 A list may hold a large family of near copies, of which not all pairs are
 compared. Every member meets one other, then those left over meet a few of the
 largest group found so far, for as long as this spares comparisons. In the end
-whatever is still outside that group meets every member of other groups. In
-crowded lists, sets with many shingles that few others have are spared this:
-they could only be linked to one of those few.
+whatever is still outside that group meets every member of other groups. Before
+that, members of crowded lists meet under the shingles that few of them have.
+From then on two of them can only be linked by shingles that many have, which
+rules out most pairs in a family without comparing them.
 """
 
 from __future__ import annotations
@@ -179,10 +180,12 @@ def _seldom_shared(members: DataFrame, shingles: DataFrame, share: float) -> Dat
 def _links(left: DataFrame, right: DataFrame, shingles: DataFrame, share: float) -> DataFrame:
     """Pairs (a, b) of sets of different groups that meet in a list and have ``share`` in common.
 
-    They have no more in common than either has besides the shingles that are its own.
+    Two sets that both met others under their seldom shared shingles already have no more
+    in common than either has besides these (``own``, null for sets that did not).
     """
     differ = " | ".join(f"(l.{p} ^ r.{p})" for p in PLANES)
-    most = "least(l.n_shingles - l.own, r.n_shingles - r.own)"
+    most = """if(l.own is null or r.own is null, least(l.n_shingles, r.n_shingles),
+                 least(l.n_shingles - l.own, r.n_shingles - r.own))"""
     met = left.alias("l").join(right.alias("r"), F.expr(f"""
         l.list = r.list and l.root <> r.root and bit_count({differ}) <= {COORDINATES - matches_needed(share)}
         and {most} >= {share - 1e-12} * (l.n_shingles + r.n_shingles - {most})"""))
@@ -196,10 +199,9 @@ def _links(left: DataFrame, right: DataFrame, shingles: DataFrame, share: float)
                       .select("a", "b"), "links")
 
 
-def _open_lists(posted: DataFrame, roots: DataFrame, share: float) -> DataFrame:
+def _open_lists(posted: DataFrame, roots: DataFrame) -> DataFrame:
     """The members of lists that hold several groups, with their group (``root``) and the list's largest (``main``)."""
-    members = posted.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).filter(
-        F.col("n_shingles") - F.col("own") >= (share - 1e-12) * F.col("n_shingles"))
+    members = posted.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     groups = members.groupBy("list", "root").agg(F.count("*").alias("size"))
     largest = groups.groupBy("list").agg(
         F.max_by("root", F.struct("size", -F.col("root"))).alias("main"), F.sum("size").alias("held"),
@@ -211,9 +213,9 @@ def linked_roots(posted: DataFrame, shingles: DataFrame, share: float) -> DataFr
     """(node, root): the posted sets that are linked to others, each with the smallest one reachable."""
     links = shingles.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     roots = links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-    posted, before = posted.withColumn("own", F.lit(0).cast("long")), None
+    posted, before = posted.withColumn("own", F.lit(None).cast("long")), None
     while True:
-        members = _open_lists(posted, roots, share)
+        members = _open_lists(posted, roots)
         others = members.filter("root <> main")
         rows, ahead = others.agg(F.count("*"), F.coalesce(F.sum("held"), F.lit(0))).first()
         spared = before is None or before - ahead > 2 * PIVOTS * rows
@@ -228,15 +230,16 @@ def linked_roots(posted: DataFrame, shingles: DataFrame, share: float) -> DataFr
         roots = save_table(component_roots(links), "roots")
         links = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))  # says the same in fewer rows
         if before is None:
-            crowded = _open_lists(posted, roots, share).filter(F.col("held") > FEW)
+            crowded = _open_lists(posted, roots).filter(F.col("held") > FEW)
             seldom = _seldom_shared(crowded, shingles, share)
             rare = crowded.select("node", "root", "n_shingles", "own", *PLANES).distinct().join(
                 seldom.select("node", F.explode("rarest").alias("list")), "node")
             links = links.union(_links(rare, rare, shingles, share))
-            # In these lists, and only there, the shingles that few have are dealt with.
-            dealt = crowded.select("list", "node").join(seldom.select("node", F.col("own").alias("dealt")), "node")
-            posted = save_table(posted.join(dealt, ["list", "node"], "left").withColumn(
-                "own", F.coalesce("dealt", "own")).drop("dealt"), "postings")
+            # All members of these lists have met; those with too few other shingles for a link need not meet there again.
+            own = seldom.select("node", "own")
+            done = crowded.drop("own").join(own, "node").filter(
+                F.col("n_shingles") - F.col("own") < (share - 1e-12) * F.col("n_shingles")).select("list", "node")
+            posted = save_table(posted.drop("own").join(own, "node", "left").join(done, ["list", "node"], "left_anti"), "postings")
         before = ahead
 
 

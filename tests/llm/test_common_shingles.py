@@ -67,6 +67,27 @@ def test_crowded_lists_lose_no_link(spark, monkeypatch):
     assert _check(spark, rows, 2) > 43
 
 
+def test_loose_members_of_a_family_are_not_compared_with_all_others(spark, monkeypatch):
+    monkeypatch.setattr(C, "FEW", 40)
+    rng, pairs, save = random.Random(11), [], C.save_table
+    base = [f"b{k}" for k in range(150)]
+    texts = []
+    for k in range(500):
+        text = list(base)
+        for at in rng.sample(range(150), 4 if k < 350 else 17):  # the last ones are linked with nothing
+            text[at] = f"x{rng.randrange(10 ** 6)}"
+        texts.append((k, " ".join(text)))
+
+    def counted(df, name):
+        saved = save(df, name)
+        if name == "pairs":
+            pairs.append(saved.count())
+        return saved
+    monkeypatch.setattr(C, "save_table", counted)
+    assert _check(spark, texts, 2) > 100
+    assert sum(pairs) < 20 * len(texts)
+
+
 def test_odd_rows(spark):
     rows = [(5, None, 1), (2, "", 1), (7, " \n", 1), (9, "One", 1), (4, "one", 1), (3, "one two", 1), (6, "É a b", 1),
             (None, "one", 1), (9, "One", 1), (8, "x " * 50_000, 1), (1, "x x", 1)]
