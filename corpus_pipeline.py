@@ -49,7 +49,9 @@ def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     Null and empty texts have no ids; repeated rows stay; no documents give no rows.
     """
     tokenizer = bpe.default_tokenizer()
-    decoded = bpe.decode(bpe.encode(docs, tokenizer).drop("text"), tokenizer)
+    # Written first, so that no executor holds the processes that encode and those that decode at once.
+    encoded = save_table(bpe.encode(docs, tokenizer).drop("text"), "encoded")
+    decoded = bpe.decode(encoded, tokenizer)
     return decoded.select("doc_id", "lang", "source", F.expr("octet_length(token_ids) div 4").alias("n_tokens"),
                           "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 

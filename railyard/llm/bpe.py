@@ -1,7 +1,7 @@
 """Byte-pair encoding and decoding of whole texts with a public tokenizer file.
 
 A long text is encoded as a tree: its halves, quarters and so on down to short
-leaves are encoded side by side without splitting it into words, and neighbours
+leaves are encoded on their own without splitting it into words, and neighbours
 are joined by encoding a window around the joint again, wider and wider, until
 it agrees with both sides on a whole token. From such a token on, both
 encodings of the same characters continue alike, so the joined result is the
@@ -33,6 +33,8 @@ LEAF_CHARS = 32_768
 #: Very long texts are a row of trees of about this many leaves, parted at white space, to bound memory.
 TREE_LEAVES = 64
 KNOWN_WORDS = 300_000
+#: The library's answer for a word takes far more memory than its ids, so only so many are held.
+WORDS_AT_ONCE = 2_000
 
 
 @lru_cache(maxsize=1)
@@ -44,7 +46,7 @@ def load_tokenizer(path: str) -> Tokenizer:
 
 
 def _tokens(tokenizer: Tokenizer, texts: list[str], starts: list[int]) -> list[list[tuple[int, int, int]]]:
-    """(first char, end char, id) of every token; the library encodes the texts in parallel."""
+    """(first char, end char, id) of every token of each text."""
     return [[(a + at, z + at, i) for (a, z), i in zip(e.offsets, e.ids)]
             for at, e in zip(starts, tokenizer.encode_batch(texts, add_special_tokens=False))]
 
@@ -114,8 +116,10 @@ class _Words:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         new = [w for w in words if w not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            some = new[at:at + WORDS_AT_ONCE]
+            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[word] = np.array(found.ids, "<u4").tobytes()
         return [self.known[w] for w in words]
 
     def packed_long(self, text: str) -> bytes:
@@ -146,6 +150,8 @@ def _pack_short(texts: pa.Array, words: _Words) -> pa.Array:
 
 def _encode(path: str, leaf_chars: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark has a task for every core; threads inside each would mostly add memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         words = _Words(load_tokenizer(path), leaf_chars)
         for part in text_slices(batches, "text", 2 << 20):
             ids = pack_ids(part["text"], words).cast(pa.binary())

@@ -68,6 +68,12 @@ def test_token_ids_and_digest_of_the_decoded_text(spark):
     assert corpus_pipeline.encode_texts(spark, docs.limit(0), "").count() == 0
 
 
+def test_encoding_and_decoding_take_turns(spark):
+    docs = spark.createDataFrame([(1, _text(12), "en", "s", 1)], SCHEMA)
+    plan = corpus_pipeline.encode_texts(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1  # two in one stage would hold twice as many Python processes
+
+
 def test_documents_in_no_known_language_go(spark):
     rows = [(k, _text(20 + k), "en", "s", 1) for k in range(40)] + [(90, "0101 7788 ## 99", None, "t", 1)]
     docs = spark.createDataFrame(rows, SCHEMA)
